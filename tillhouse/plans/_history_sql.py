@@ -1,0 +1,76 @@
+"""The steps of a type-2 merge as SQL, for either dimension."""
+
+from dataclasses import dataclass, replace
+
+from tillhouse.plans import _sql as sql
+
+
+@dataclass(frozen=True)
+class HistorySql:
+    """`dimension` and `staging` are table names or subqueries; in the statements they are called d and s."""
+
+    dimension: str
+    staging: str
+    key: str
+    attributes: tuple[str, ...]
+    differs: str = "<>"
+    today: str = sql.TODAY
+
+    def expire(self) -> str:
+        return f"""
+        SELECT * EXCLUDE (closes) REPLACE (
+            if(closes, {self.today}, expiration_date) AS expiration_date, if(closes, false, is_current) AS is_current
+        )
+        FROM (
+            SELECT *, is_current AND EXISTS (FROM {self.staging} AS s WHERE {self._contradicts()}) AS closes
+            FROM {self.dimension} AS d
+        )"""
+
+    def new_versions(self) -> str:
+        staged = ", ".join(f"s.{name} AS {name}" for name in self.attributes)
+        return f"""
+        SELECT d.* REPLACE ({staged}, {self.today} AS effective_date, NULL::DATE AS expiration_date)
+        FROM {self.dimension} AS d JOIN {self._latest()} AS s ON {self._contradicts()} WHERE is_current"""
+
+    def new_members(self) -> str:
+        return f"""
+        (FROM {self.dimension} WHERE false) UNION ALL BY NAME
+        SELECT {self.key}, {", ".join(self.attributes)}, {self.today} AS effective_date, true AS is_current
+        FROM {self._latest()} ANTI JOIN {self.dimension} USING ({self.key})"""
+
+    def merge(self) -> str:
+        steps = replace(self, staging=self._latest()).expire(), self.new_versions(), self.new_members()
+        return " UNION ALL ".join(f"SELECT * FROM ({step})" for step in steps)
+
+    def merge_by_day(self) -> str:
+        """One whole merge per day of arrival, each starting from the dimension that the one before left."""
+        next_day = "(SELECT min(day) FROM days WHERE day > (SELECT max(merged_on) FROM states))"
+        one_day = replace(
+            self,
+            dimension="(SELECT * EXCLUDE (merged_on) FROM states)",
+            staging=f"(FROM {self.staging} WHERE load_date::DATE = {next_day})",
+            today=next_day,
+        )
+        return f"""
+        WITH RECURSIVE days AS (SELECT DISTINCT load_date::DATE AS day FROM {self.staging}),
+        states AS (
+            SELECT DATE '-infinity' AS merged_on, * FROM {self.dimension}
+            UNION ALL
+            SELECT {next_day}, * FROM ({one_day.merge()}) WHERE {next_day} IS NOT NULL
+        )
+        SELECT * EXCLUDE (merged_on) FROM states QUALIFY merged_on = max(merged_on) OVER ()"""
+
+    def _latest(self) -> str:
+        greatest = sql.keep_greatest(self.key, "load_date", *self.attributes)
+        return f"(SELECT * FROM {self.staging} WHERE {self.key} IS NOT NULL {greatest})"
+
+    def _contradicts(self) -> str:
+        sides = [[sql.folded(f"{table}.{name}::TEXT") for table in "ds"] for name in self.attributes]
+        changes = " OR ".join(f"({old} {self.differs} {new})" for old, new in sides)
+        return f"s.{self.key} = d.{self.key} AND ({changes})"
+
+
+PRODUCTS = HistorySql("dim_product", "stg_products", "product_id", ("product_name", "category", "supplier_id"))
+SUPPLIERS = HistorySql(
+    "dim_supplier", "stg_suppliers", "supplier_id", ("supplier_name", "contact_person", "phone", "email")
+)

@@ -1,0 +1,39 @@
+"""What the plans have in common: their default clock, and a temporary warehouse to write to."""
+
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import midnight
+from tillhouse.functions.values import literal
+from tillhouse.jobs.sales import Sales
+from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.specs import TableSpec
+from tillhouse.sources.warehouse import Warehouse
+
+# The business time of a plan that isn't given one, and the first day on which a sale can be genuine.
+AS_OF = datetime(2025, 6, 30, 23)
+TRADING_SINCE = date(2024, 1, 1)
+
+
+def trial(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> tuple[Inputs, Warehouse]:
+    return Inputs(spark, data_dir), Warehouse.temporary(spark, as_of)
+
+
+def staged_sales(inputs: Inputs) -> Sales:
+    return Sales.staged(inputs.stg_sales, inputs.dim_product)
+
+
+def read_back(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """A stored table without the columns that storing it added."""
+    return warehouse.read(spec).select(*spec.data_columns)
+
+
+def month_start(as_of: datetime, months_later: int = 0) -> date:
+    year, month = divmod(as_of.year * 12 + as_of.month - 1 + months_later, 12)
+    return date(year, month + 1, 1)
+
+
+def staged_before(day: date) -> Column:
+    return F.col("load_date") < literal(midnight(day))

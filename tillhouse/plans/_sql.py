@@ -1,0 +1,40 @@
+"""Fragments shared by the SQL statements of the plans, which assume the default clock."""
+
+CLOCK = "TIMESTAMP '2025-06-30 23:00:00'"
+TODAY = "DATE '2025-06-30'"
+IS_KNOWN = "coalesce(product_id IN (SELECT product_id FROM dim_product), false)"
+IS_FRESH = "load_date <= sale_date + INTERVAL 1 HOUR"
+IS_IN_TRADING_PERIOD = f"sale_date::DATE BETWEEN DATE '2024-01-01' AND {TODAY}"
+AMOUNT = "(price::DECIMAL(24,2) * quantity)"
+FACT_COLUMNS = f"""transaction_id, product_id, store_id, sale_date::DATE AS sale_date,
+    {AMOUNT}::DECIMAL(10,2) AS total_amount, quantity"""
+SALES = f"(SELECT *, sale_date::DATE AS day, {AMOUNT} AS amount FROM stg_sales WHERE {IS_KNOWN}) AS sales"
+SALES_TOTALS = "count(*) AS sales_rows, sum(amount)::DECIMAL(20,2) AS revenue, sum(quantity)::BIGINT AS units"
+DAY_TOTALS = "sum(amount)::DECIMAL(12,2) AS total_sales, sum(quantity)::BIGINT AS total_quantity"
+SALE_ORDER = ("load_date", "product_id", "sale_date", "quantity", "price", "store_id", "customer_id")
+STATUS = """CASE WHEN threshold_value IS NULL THEN 'N/A'
+    WHEN metric_value >= threshold_value THEN 'Passed' ELSE 'Failed' END"""
+
+
+def folded(text: str) -> str:
+    return f"lower(rtrim({text}, ' '))"
+
+
+IS_SUCCESSFUL_LOAD = f"{folded('job_name')} = 'sales etl' AND {folded('status')} = 'success'"
+
+
+def keep_greatest(per: str, *columns: str) -> str:
+    """A clause that keeps each group's greatest row, with nulls lowest."""
+    order = ", ".join(f"{column} DESC NULLS LAST" for column in columns)
+    return f"QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY {order}) = 1"
+
+
+def ascending(*columns: str) -> str:
+    return ", ".join(f"{column} NULLS FIRST" for column in columns)
+
+
+def quotient(numerator: str, denominator: str, precision: int, scale: int) -> str:
+    """A quotient of amounts or counts, rounded half away from zero. DuckDB's own division would give a double."""
+    top, bottom = f"(({numerator}) * 100)::HUGEINT", f"nullif((({denominator}) * 100)::HUGEINT, 0)"
+    units = f"sign({top}) * sign({bottom}) * ((2 * abs({top}) * {10**scale} + abs({bottom})) // (2 * abs({bottom})))"
+    return f"TRY_CAST(({units})::DECIMAL(30,0) * {10**-scale:.{scale}f} AS DECIMAL({precision},{scale}))"
