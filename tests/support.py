@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -11,11 +12,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.sources import catalog
+from tillhouse.sources.manifests import Manifest
 from tillhouse.sources.specs import TableSpec
 
 INPUT_TABLES = (
@@ -33,6 +37,7 @@ INPUT_TABLES = (
     catalog.RECORDED_METRICS,
 )
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
@@ -52,6 +57,31 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def crash_once(monkeypatch: pytest.MonkeyPatch, after_writing: TableSpec) -> Iterator[None]:
+    """Make a job fail just after its write to a table became visible."""
+    publish = Manifest.publish
+
+    def publish_and_fail(manifest, log):
+        publish(manifest, log)
+        if Path(log.path).parent.name == after_writing.name:
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Manifest, "publish", publish_and_fail)
+        yield
+
+
+def sale(transaction_id: int | None, **changes: object) -> dict:
+    """A staged sale that is valid unless changed."""
+    ordinary = (transaction_id, 1, "2025-06-30 12:00:00", 1, "2.50", 1, None, "2025-06-30 12:05:00")
+    return {**dict(zip(catalog.STG_SALES.columns, ordinary)), **changes}
+
+
+def products(spark: SparkSession, *product_ids: int) -> DataFrame:
+    return table(spark, catalog.DIM_PRODUCT, [{"product_id": product_id} for product_id in product_ids])
+
+
 def arrow_table(schema: TableSpec | str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows are tuples, or dictionaries that leave out the nulls. Dates, times and decimals may be given as text."""
     fields = to_arrow_schema(StructType.fromDDL(schema if isinstance(schema, str) else schema.ddl))
@@ -87,6 +117,21 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
+    assert rows_of(actual) == rows_of(expected)
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def largest_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    with settings(result.sparkSession, NO_COALESCING):
+        tasks = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for spec in INPUT_TABLES:

@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SAMPLED_SHARE = 0.01
-# A key seen less often than this in the sample is too small to slow a task, whatever its share.
+# A key seen less often than this in the sample, or in a table smaller than this, can't slow a task.
 _MIN_SAMPLED_ROWS = 10
+_MIN_TABLE_BYTES = 128 * 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, derived from its files, is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return _size_in_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -27,10 +26,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     Keys are measured on a sample of the key columns, and at most two per shuffle partition can qualify. The answer
     only steers how work is split: a key judged wrongly either way never changes a result.
     """
+    if _size_in_bytes(rows) < _MIN_TABLE_BYTES:
+        return None
     # The cast makes the condition agree on another table that holds the keys in a wider or narrower type.
     fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    sampled = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0)
-    counts = sampled.groupBy(fingerprint.alias("fingerprint")).count()
-    half_partition = counts.agg(F.sum("count") / (2 * shuffle_width(rows))).scalar()
-    hot = counts.where(F.col("count") >= F.greatest(half_partition, F.lit(_MIN_SAMPLED_ROWS))).collect()
-    return fingerprint.isin([row.fingerprint for row in hot]) if hot else None
+    sampled = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).select(fingerprint.alias("fingerprint"))
+    half_partitions = 2 * shuffle_width(rows)
+    counts = dict(sampled.rollup("fingerprint").count().orderBy(F.desc("count")).take(half_partitions + 1))
+    threshold = max(counts.pop(None, 0) / half_partitions, _MIN_SAMPLED_ROWS)
+    hot = [key for key, count in counts.items() if count >= threshold]
+    return fingerprint.isin(hot) if hot else None
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """The planner's estimate. It starts from file sizes and assumes that no filter or aggregation removes a row."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

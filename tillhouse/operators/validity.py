@@ -68,19 +68,14 @@ def history_faults(versions: DataFrame, key: str) -> DataFrame:
 
 
 def _timeline(versions: DataFrame, key: str, attribute: str) -> DataFrame:
-    """For each day on which one of a member's versions starts or ends, the winning version from then on.
+    """For each day on which one of a member's ranges starts or ends, the winning value from then on.
 
-    A member's days are numbered, and each distinct range competes for the numbers that it spans: just one, unless
-    it overlaps others. The number of its end is entered without a version, which leaves a gap without a value.
+    A member's days are numbered, and each range competes for the numbers that it spans: just one, unless it overlaps
+    others. The number of its end is entered without a version, which leaves a gap without a value.
     """
-    start = F.coalesce("effective_date", literal(date.min))
-    ranges = (
-        versions.where(F.col("expiration_date").isNull() | (start < F.col("expiration_date")))
-        .groupBy(key, "effective_date", "expiration_date")
-        .agg(F.max(attribute).alias("value"))
-    )
+    ranges = _distinct_ranges(versions, key, attribute)
     numbered = (
-        ranges.withColumn("_day", F.explode(F.array(start, "expiration_date")))
+        ranges.withColumn("_day", F.explode(F.array("start", "end")))
         .withColumn("_number", F.dense_rank().over(Window.partitionBy(key).orderBy(F.asc_nulls_last("_day"))))
         .groupBy(*ranges.columns)
         .agg(F.min("_number").alias("_first"), F.max("_number").alias("_last"))
@@ -91,9 +86,26 @@ def _timeline(versions: DataFrame, key: str, attribute: str) -> DataFrame:
         numbered.withColumn("_number", F.explode(F.sequence("_first", "_last")))
         .groupBy(key, "_number")
         .agg(
-            F.max(F.when(at_start, start).when(at_end, F.col("expiration_date"))).alias("_day"),
+            F.max(F.when(at_start, F.col("start")).when(at_end, F.col("end"))).alias("_day"),
             F.struct(winner["value"].alias("value")).alias("_valid"),
         )
         .where(F.col("_day").isNotNull())
         .drop("_number")
     )
+
+
+def _distinct_ranges(versions: DataFrame, key: str, attribute: str) -> DataFrame:
+    """The non-empty ranges in which a version can win, each with its greatest value.
+
+    Of versions that expire together, each gives way to the next. A day is then covered at most once per expiration
+    date, so the calendar bounds a member's work however many versions it has.
+    """
+    start = F.coalesce("effective_date", literal(date.min))
+    next_start = F.lead("effective_date").over(Window.partitionBy(key, "expiration_date").orderBy("effective_date"))
+    return (
+        versions.where(F.col("expiration_date").isNull() | (start < F.col("expiration_date")))
+        .groupBy(key, "effective_date", "expiration_date")
+        .agg(F.max(attribute).alias("value"))
+        .withColumns({"start": start, "end": F.coalesce(next_start, "expiration_date")})
+        .drop("expiration_date")
+    )

@@ -175,6 +175,7 @@ FACT_SALES_CHANGES = TableSpec(
         *_SALE,
     ),
     partition_by="version",
+    gather=False,
 )
 SALES_REPLICA = TableSpec(
     "sales_replica",
@@ -310,6 +311,7 @@ DQ_METRICS = TableSpec(
     ),
     surrogate_key="metric_id",
     partition_by="metric_month",
+    gather=False,
     sort_by=("metric_category", "status", "metric_date"),
 )
 QUALITY_MONITOR = TableSpec(

@@ -15,6 +15,9 @@ from tillhouse.sources.warehouse import Warehouse
 
 # Comma-separated with a header line. Quotes are doubled inside quoted text, and an empty field is null.
 CSV_FORMAT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Quoted text may hold line breaks, at the price of one task per file. With Spark's default marker for nulls, quoted
+# empty text would be read as a null too.
+_WITH_TEXT = {"multiLine": "true", "nullValue": "\0"}
 
 
 class Ingested(NamedTuple):
@@ -27,12 +30,11 @@ def read_delivery(spark: SparkSession, folder: str, spec: TableSpec) -> DataFram
 
     A file whose header doesn't name the table's columns in order fails the read.
     """
-    # Quoted text may hold line breaks, but allowing for them stops Spark from splitting a large file.
     has_text = any(field.type == "string" for field in spec.fields)
     return (
         spark.read.schema(f"{spec.ddl}, raw_text string")
-        .options(**CSV_FORMAT, multiLine=has_text, enforceSchema=False)
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord="raw_text")
+        .options(**CSV_FORMAT, **(_WITH_TEXT if has_text else {}))
+        .options(enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord="raw_text")
         .csv(folder)
         .select("*", "_metadata.file_path")
     )

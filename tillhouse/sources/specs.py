@@ -39,13 +39,15 @@ class TableSpec:
     """A table's columns and layout.
 
     `surrogate_key` is numbered on write. `partition_by` names a non-null integer column that gets one folder per
-    value, and `sort_by` orders the rows within files so that lookups skip most pages.
+    value. Rows are shuffled to their folders so that files don't come out small, unless `gather` is off because a
+    write only ever fills a few folders. `sort_by` orders the rows within files so that lookups skip most pages.
     """
 
     name: str
     fields: tuple[Field, ...]
     surrogate_key: str | None = None
     partition_by: str | None = None
+    gather: bool = True
     sort_by: tuple[str, ...] = ()
 
     @property

@@ -23,6 +23,9 @@ Partitions = Collection[int | None]
 
 # Folders are named like a partition column, which lets Spark read any number of them in one scan.
 _WRITE = "write"
+# Most rows of a write often belong to one partition. Each is therefore written in this many slices, which adaptive
+# execution cuts further, or merges, to files of the advisory size.
+_SLICES = 4
 
 
 class Table:
@@ -135,9 +138,10 @@ class Table:
         rows, key = self.conform(rows), self.spec.surrogate_key
         if key_order:
             rows = number_rows(rows.drop(key), key, key_order, next_key)
-        if self.spec.partition_by:
-            # Gathers each partition into files of the advisory size, splitting one that is far larger than the rest.
-            rows = rows.hint("rebalance", self.spec.partition_by)
+        if self.spec.partition_by and self.spec.gather:
+            slice_number = F.pmod(F.xxhash64(*(self.spec.sort_by[:2] or rows.columns)), F.lit(_SLICES))
+            rows = rows.withColumn("_slice", slice_number).hint("rebalance", self.spec.partition_by, "_slice")
+            rows = rows.drop("_slice")
         if key:
             # Numbering in the writing task keeps keys unique when a task is retried.
             rows = rows.withColumn(key, F.coalesce(key, F.monotonically_increasing_id() + next_key))
