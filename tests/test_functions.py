@@ -59,13 +59,10 @@ def test_times_in_a_daylight_saving_gap_stay_where_they_are(spark):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         derived = spark.range(1).select(
             dates.hour_start(in_gap),
-            dates.minute_start(in_gap),
             dates.add_days(in_gap, -1),
             dates.seconds_between(literal(datetime(2024, 3, 10, 4)), in_gap),
         )
-        assert texts_of(derived) == [
-            ("2024-03-10 02:00:00", "2024-03-10 02:30:00", "2024-03-09 02:30:15.000500", "-5384.999500")
-        ]
+        assert texts_of(derived) == [("2024-03-10 02:00:00", "2024-03-09 02:30:15.000500", "-5384.999500")]
 
 
 def test_calendar_attributes(spark):

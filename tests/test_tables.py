@@ -15,7 +15,7 @@ from tillhouse.scratch import materialize, shared_folder
 from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import literal_rows
 from tillhouse.sources.manifests import Batch, Manifest
-from tillhouse.sources.merging import add_totals, replace_where, upsert
+from tillhouse.sources.merging import add_totals, replace_keys, replace_where
 from tillhouse.sources.specs import NOW, Field, TableSpec
 
 NOTES = TableSpec(
@@ -138,13 +138,13 @@ def test_rows_are_sorted_within_files(spark, warehouse):
 
 def test_upsert_moves_a_row_between_partitions_and_leaves_the_others_alone(spark, counts):
     untouched = counts.read([2, 3]).inputFiles()
-    upsert(counts, table(spark, COUNTS, [(2, 1, 11), (4, 5, 50)]), ["key"])
+    replace_keys(counts, counts.read().where("key = 1"), table(spark, COUNTS, [(2, 1, 11), (4, 5, 50)]), ["key"])
     assert rows_of(counts.read()) == [(1, 2, 20), (2, 1, 11), (2, 3, 30), (3, 4, 40), (4, 5, 50)]
     assert set(untouched) <= set(counts.read().inputFiles())
 
 
 def test_upsert_can_delete(spark, counts):
-    upsert(counts, table(spark, COUNTS), ["key"], replacing=table(spark, "key int", [(1,), (4,)]))
+    replace_keys(counts, counts.read().where("key IN (1, 4)"), table(spark, COUNTS), ["key"])
     assert rows_of(counts.read(), "key") == [(2,), (3,)]
     assert counts.partitions() == {1, 2}
 

@@ -71,10 +71,6 @@ def hour_start(moment: ColumnOrName) -> Column:
     return at_time(moment, F.hour(moment))
 
 
-def minute_start(moment: ColumnOrName) -> Column:
-    return at_time(moment, F.hour(moment), F.minute(moment))
-
-
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact, signed number of seconds from one timestamp to another."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")

@@ -17,7 +17,6 @@ from tillhouse.jobs.reports import monthly_totals, year_and_month
 from tillhouse.jobs.sales import PRODUCT, TRANSACTION, Sales, as_fact_rows, fact_values
 from tillhouse.operators.changes import (
     BEFORE_UPDATE,
-    INSERT,
     as_inserts,
     capture_changes,
     change_images,
@@ -28,7 +27,7 @@ from tillhouse.operators.lookups import flag_matching
 from tillhouse.operators.picking import latest_per_key
 from tillhouse.sources.catalog import FACT_SALES, FACT_SALES_CHANGES, MONTHLY_REPORT, SALES_REPLICA
 from tillhouse.sources.manifests import Batch, Write
-from tillhouse.sources.merging import upsert
+from tillhouse.sources.merging import replace_keys
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -87,7 +86,7 @@ def update_replica(warehouse: Warehouse, version: int) -> Write:
     outcomes = images.where(F.col("operation") != BEFORE_UPDATE).drop("changed_columns")
     final = latest_per_key(outcomes, TRANSACTION, ["version"]) if len(versions) > 1 else outcomes
     rows = final.where(is_new_image()).select(*FACT_SALES.data_columns, F.col("version").alias("last_version"))
-    return upsert(replica, rows, TRANSACTION, batch, replacing=outcomes.where(F.col("operation") != INSERT))
+    return replace_keys(replica, images.where(~is_new_image()), rows, TRANSACTION, batch)
 
 
 def start_monthly_report(warehouse: Warehouse, fact_sales: DataFrame, version: int) -> Write:

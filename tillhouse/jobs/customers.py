@@ -44,15 +44,12 @@ def identity_groups(dim_customer: DataFrame) -> DataFrame:
     `group_id` is the group's smallest customer id. Blank values link nothing. Customers who share a value are tied to
     the first of them, never to each other, and only those first customers enter the search for chains.
     """
-    blank_as_null = {name: F.nullif(fold(name), F.lit("")) for name in ("email", "customer_name", "postal_code")}
-    customers = dim_customer.withColumns(blank_as_null)
-    tied = customers
-    for first, shared in (("first_by_email", ["email"]), ("first_by_name", ["customer_name", "postal_code"])):
-        tied = lookup(tied, _first_sharing(customers, shared, first), shared).drop(*shared)
-    tied = materialize(tied.withColumn("node", F.coalesce("first_by_email", "first_by_name")).dropna(subset=["node"]))
+    traits = _identifying_traits(dim_customer)
+    holders = traits.groupBy("trait").agg(F.min("customer_id").alias("first"), F.count("*").alias("size"))
+    ties = lookup(traits, holders.where("size > 1"), ["trait"], "inner")
+    tied = materialize(ties.groupBy("customer_id").agg(F.min("first").alias("node"), F.max("first").alias("other")))
 
-    roots = connected_components(tied.select("first_by_email", "first_by_name"))
-    rooted = lookup(tied.select("customer_id", "node"), roots, ["node"])
+    rooted = lookup(tied.select("customer_id", "node"), connected_components(tied.select("node", "other")), ["node"])
     members = materialize(rooted.select("customer_id", F.coalesce("root", "node").alias("group_id")))
     sized = lookup(members, members.groupBy("group_id").count(), ["group_id"])
     return dim_customer.join(sized, "customer_id", "left").select(
@@ -62,7 +59,9 @@ def identity_groups(dim_customer: DataFrame) -> DataFrame:
     )
 
 
-def _first_sharing(customers: DataFrame, columns: list[str], name: str) -> DataFrame:
-    """For each value that several customers share, the smallest id among them."""
-    groups = customers.dropna(subset=columns).groupBy(*columns)
-    return groups.agg(F.min("customer_id").alias(name), F.count("*").alias("size")).where("size > 1").drop("size")
+def _identifying_traits(dim_customer: DataFrame) -> DataFrame:
+    """Up to two rows per customer: a `trait` is the email address, or the name together with the postal code."""
+    traits = F.array(F.array(fold("email")), F.array(fold("customer_name"), fold("postal_code")))
+    rows = dim_customer.select("customer_id", F.explode(traits).alias("trait"))
+    # With a null in the trait the condition is unknown, which drops the row too.
+    return rows.where(~F.array_contains("trait", ""))

@@ -41,7 +41,7 @@ def dashboard(metrics: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
 def failure_streaks(metrics: DataFrame) -> DataFrame:
     """Incidents: each unbroken run of failed measurements of one metric in one system, and when it passed again."""
     scored = with_status(metrics).where(F.col("threshold_value").isNotNull())
-    series = Series(("source_system", "metric_name"), "metric_date", tiebreak=("metric_id",))
+    series = Series(["source_system", "metric_name"], "metric_date", tiebreak=["metric_id"])
     return (
         group_runs(scored, series, F.col("status") == "Failed", ended_at="recovered_at")
         .agg(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import minute_start
+from tillhouse.functions.dates import hour_start
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.lookups import flag_matching
 from tillhouse.operators.ordering import TotalOrder
@@ -19,7 +19,7 @@ def totals_within(
     The rows of `intervals` must be distinct. One with a missing bound or no positive length gets zeros.
 
     Each total is the running total at the interval's end less the one at its start, so the cost does not depend on
-    how long intervals are or how many overlap. Events in a minute without any bound are merged before the shuffle.
+    how long intervals are or how many overlap. Events in an hour without any bound are merged before the shuffle.
     """
     has_length = F.col(start) < F.col(end)
     signed_bounds = [
@@ -28,10 +28,10 @@ def totals_within(
     ]
     bounds = intervals.select("*", F.inline(F.array(*signed_bounds)))
 
-    timed = events.where(F.col(time).isNotNull()).select(time, *measures, minute_start(time).alias("_minute"))
+    timed = events.where(F.col(time).isNotNull()).select(time, *measures, hour_start(time).alias("_hour"))
     merged_events = (
-        flag_matching(timed, bounds.select(minute_start("_moment").alias("_minute")), ["_minute"], "_near_bound")
-        .groupBy(F.when(F.col("_near_bound"), F.col(time)).otherwise(F.col("_minute")).alias("_moment"))
+        flag_matching(timed, bounds.select(hour_start("_moment").alias("_hour")), ["_hour"], "_near_bound")
+        .groupBy(F.when(F.col("_near_bound"), F.col(time)).otherwise(F.col("_hour")).alias("_moment"))
         .agg(*[F.sum(name).alias(name) for name in measures])
     )
 

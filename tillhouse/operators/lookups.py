@@ -28,7 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
         joined = rows.join(_for_shuffle(table, how), list(on), how)
     else:
         joined = _salted_join(rows, _for_shuffle(table, how), on, how, is_hot)
-    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+    return _in_order_of(rows, joined)
 
 
 def lookup_for_sums(
@@ -39,10 +39,10 @@ def lookup_for_sums(
     The remaining columns should be coarse, like a day or a store: they bound how many rows a key brings to the join.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
+        return _in_order_of(rows, rows.join(F.broadcast(table), list(on), how))
     grain = [name for name in rows.columns if name not in measures]
     merged = rows.groupBy(*grain).agg(*[F.sum(name).alias(name) for name in measures])
-    return merged.join(_for_shuffle(table, how), list(on), how)
+    return _in_order_of(rows, merged.join(_for_shuffle(table, how), list(on), how))
 
 
 def key_set(table: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
@@ -78,6 +78,11 @@ def not_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return not_matching(rows.where(F.col(key).isNotNull()), table, [key])
 
 
+def _in_order_of(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """Undo a join's moving of its keys to the front."""
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
 def _for_shuffle(table: DataFrame, how: str) -> DataFrame:
     """A join that only filters needs each key once, which also tames a key that is hot in the table."""
     return table.distinct() if how in _FILTERING_JOINS else table

@@ -12,60 +12,72 @@ from tillhouse.operators.skew import hot_keys
 
 @dataclass(frozen=True)
 class Series:
-    """Events with the same `keys`, ordered by the non-null timestamp `time` and then by `tiebreak`."""
+    """Events with the same `keys`, ordered by the non-null timestamp `time` and then by `tiebreak`.
 
-    keys: tuple[str, ...]
+    If events can tie even so, the aggregates in `merge_ties` make one event of them.
+    """
+
+    keys: Sequence[str]
     time: str
-    tiebreak: tuple[str, ...] = ()
+    tiebreak: Sequence[str] = ()
+    merge_ties: Sequence[Column] = ()
 
     @property
     def order(self) -> tuple[str, ...]:
         return (self.time, *self.tiebreak)
 
+    def without_ties(self, events: DataFrame) -> DataFrame:
+        return events.groupBy(*self.keys, *self.order).agg(*self.merge_ties) if self.merge_ties else events
 
-def with_next(
-    events: DataFrame, series: Series, name: str, value: Column, measured_on: DataFrame | None = None
-) -> DataFrame:
-    """Add a column with the first non-null `value` among the later events of the same series.
 
-    A hot series is split by the hour. Each hour's first value is found by aggregation and handed to the hours before
-    it as one extra row, so no task sees more of the series than one hour, or one row per hour.
+def with_next(events: DataFrame, series: Series, name: str, value: Column) -> DataFrame:
+    """Add a column with the first non-null `value` among the later events of the same series.
 
-    Hot series are looked for in `measured_on`, if `events` is costly to compute and derives from that table.
+    Ordinary series take one shuffle. Hot ones have their ties merged before they are shuffled, and are split by the
+    hour.
     """
-    backwards = [F.desc_nulls_first(column) for column in series.order]
-    is_hot = hot_keys(events if measured_on is None else measured_on, series.keys)
+    is_hot = hot_keys(events, series.keys)
     if is_hot is None:
-        return events.withColumn(name, _nearest_before(value, series.keys, backwards))
+        return _next_in_whole_series(events, series, name, value)
+    ordinary = _next_in_whole_series(events.where(~is_hot), series, name, value)
+    return ordinary.unionByName(_next_hour_by_hour(events.where(is_hot), series, name, value))
+
+
+def group_runs(events: DataFrame, series: Series, condition: Column, ended_at: str) -> GroupedData:
+    """Group each unbroken run of events that meet a condition, ready to be aggregated.
+
+    The groups carry the series' keys and, as `ended_at`, the time of the event that broke the run, or null.
+    """
+    marked = with_next(events, series, "_breaker", F.when(~condition, F.struct(*series.order))).where(condition)
+    return marked.groupBy(*series.keys, "_breaker", F.col("_breaker")[series.time].alias(ended_at))
+
 
-    hourly = events.withColumns({"_hour": F.when(is_hot, hour_start(series.time)), "_value": value})
+def _next_in_whole_series(events: DataFrame, series: Series, name: str, value: Column) -> DataFrame:
+    gathered = series.without_ties(events.repartition(*series.keys))
+    return gathered.withColumn(name, _first_after(value, series.keys, series.order))
+
+
+def _next_hour_by_hour(events: DataFrame, series: Series, name: str, value: Column) -> DataFrame:
+    """Each hour gets one extra, timeless event that holds the first value of the hours after it.
+
+    No task then sees more of a series than one hour of it, or one row per hour.
+    """
+    hourly = series.without_ties(events).withColumns({"_hour": hour_start(series.time), "_value": value})
     first_value = F.min_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*series.order)))
-    handed_back = (
-        hourly.where(is_hot)
-        .groupBy(*series.keys, "_hour")
+    from_later_hours = (
+        hourly.groupBy(*series.keys, "_hour")
         .agg(first_value.alias("_value"))
-        .withColumn("_value", _nearest_before(F.col("_value"), series.keys, [F.desc("_hour")]))
+        .withColumn("_value", _first_after(F.col("_value"), series.keys, ["_hour"]))
     )
     return (
-        hourly.unionByName(handed_back, allowMissingColumns=True)
-        .withColumn(name, _nearest_before(F.col("_value"), [*series.keys, "_hour"], backwards))
+        hourly.unionByName(from_later_hours, allowMissingColumns=True)
+        .withColumn(name, _first_after(F.col("_value"), [*series.keys, "_hour"], series.order))
         .where(F.col(series.time).isNotNull())
         .drop("_hour", "_value")
     )
 
 
-def group_runs(
-    events: DataFrame, series: Series, condition: Column, ended_at: str, measured_on: DataFrame | None = None
-) -> GroupedData:
-    """Group each unbroken run of events that meet a condition, ready to be aggregated.
-
-    The groups carry the series' keys and, as `ended_at`, the time of the event that broke the run, or null.
-    """
-    breaker = F.when(~condition, F.struct(*series.order))
-    marked = with_next(events, series, "_breaker", breaker, measured_on).where(condition)
-    return marked.groupBy(*series.keys, "_breaker", F.col("_breaker")[series.time].alias(ended_at))
-
-
-def _nearest_before(value: Column, partition: Sequence[str], order: Sequence[Column]) -> Column:
-    before = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.last(value, ignorenulls=True).over(before)
+def _first_after(value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+    """Null times count as latest. The window runs backwards, as Spark takes quadratic time for a shrinking frame."""
+    backwards = Window.partitionBy(*partition).orderBy(*[F.desc_nulls_first(column) for column in order])
+    return F.last(value, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import ColumnOrName, as_column
+from tillhouse.operators.skew import heavy_values
 
 # 2^14 HyperLogLog registers: at most 16 KiB per sketch, with a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -36,16 +37,18 @@ def frequent_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     rows in a fixed number of hash buckets. A frequent key makes all its buckets heavy, so the second pass need only
     count the keys for which that is so. Nothing is missed, and the counts are exact.
     """
-    keys = rows.select(key).where(F.col(key).isNotNull())
     width = math.ceil(_BUCKETS_PER_FREQUENT_KEY / min_share)
-    buckets = [F.pmod(F.xxhash64(F.lit(stage), key), F.lit(width)) + stage * width for stage in range(_HASH_STAGES)]
-
-    counts = keys.select(F.explode(F.array(*buckets)).alias("bucket")).groupBy("bucket").count()
-    total_rows = counts.agg(F.expr(f"sum(count) DIV {_HASH_STAGES}")).scalar()
-    heavy = counts.where(F.col("count") / total_rows >= min_share).select("bucket")
-
-    for bucket in buckets:
-        # At most 1 / min_share buckets per stage are heavy, whatever the input.
-        keys = keys.join(F.broadcast(heavy), bucket == F.col("bucket"), "left_semi")
-    candidates = keys.groupBy(key).agg(F.count("*").alias("key_rows")).withColumn("total_rows", total_rows)
-    return candidates.where(F.col("key_rows") / F.col("total_rows") >= min_share)
+    buckets = {
+        f"_bucket_{stage}": F.pmod(F.xxhash64(F.lit(stage), key), F.lit(width)) + stage * width
+        for stage in range(_HASH_STAGES)
+    }
+    hashed = rows.select(key).where(F.col(key).isNotNull()).withColumns(buckets)
+    heavy, total = heavy_values(hashed.select(F.explode(F.array(*buckets))), min_share)
+
+    heavy_list = ", ".join(map(str, heavy)) or "NULL"
+    return (
+        hashed.where(" AND ".join(f"{bucket} IN ({heavy_list})" for bucket in buckets))
+        .groupBy(key)
+        .agg(F.count("*").alias("key_rows"), F.lit(total).cast("bigint").alias("total_rows"))
+        .where(F.col("key_rows") / F.col("total_rows") >= min_share)
+    )

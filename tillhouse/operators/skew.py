@@ -1,5 +1,6 @@
-"""The two measurements that decide how a join or window is spread over the cluster."""
+"""The measurements that decide how a join or window is spread over the cluster."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,14 +31,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     # The cast makes the condition agree on another table that holds the keys in a wider or narrower type.
     fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    sampled = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).select(fingerprint.alias("fingerprint"))
-    half_partitions = 2 * shuffle_width(rows)
-    counts = dict(sampled.rollup("fingerprint").count().orderBy(F.desc("count")).take(half_partitions + 1))
-    threshold = max(counts.pop(None, 0) / half_partitions, _MIN_SAMPLED_ROWS)
-    hot = [key for key, count in counts.items() if count >= threshold]
+    sampled = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0)
+    counts, _ = heavy_values(sampled.select(fingerprint), min_share=0.5 / shuffle_width(rows))
+    hot = [value for value, count in counts.items() if count >= _MIN_SAMPLED_ROWS]
     return fingerprint.isin(hot) if hot else None
 
 
+def heavy_values(values: DataFrame, min_share: float) -> tuple[dict[int, int], int]:
+    """For a single column without nulls: the counts of values with at least `min_share` of the rows, and the total.
+
+    There can be no more than 1 / `min_share` such values, which bounds what is collected.
+    """
+    largest_first = values.toDF("value").rollup("value").count().orderBy(F.desc("count"))
+    counts = dict(largest_first.take(math.ceil(1 / min_share) + 1))
+    total = counts.pop(None, 0)
+    return {value: count for value, count in counts.items() if count / total >= min_share}, total
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """The planner's estimate. It starts from file sizes and assumes that no filter or aggregation removes a row."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import checks
-from tillhouse.plans import _sql as sql
-from tillhouse.plans._setup import AS_OF, TRADING_SINCE, read_back, trial
+from tillhouse.plans.common import sql
+from tillhouse.plans.common.trials import AS_OF, TRADING_SINCE, read_back, trial
 from tillhouse.sources.catalog import ETL_AUDIT, QUARANTINED_SALES
 from tillhouse.sources.inputs import Inputs
 
@@ -60,7 +60,9 @@ def dq_sales_audit_checks(spark: SparkSession, data_dir: str, as_of: datetime =
     return read_back(warehouse, ETL_AUDIT)
 
 
-DQ_SALES_AUDIT_CHECKS_SQL = " UNION ALL ".join([DQ_REJECTED_SALES_SQL, DQ_MISSING_REFERENCES_SQL, DQ_INVALID_VALUES_SQL])
+DQ_SALES_AUDIT_CHECKS_SQL = f"""
+{DQ_REJECTED_SALES_SQL} UNION ALL {DQ_MISSING_REFERENCES_SQL} UNION ALL {DQ_INVALID_VALUES_SQL}
+"""
 
 
 def dq_orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:

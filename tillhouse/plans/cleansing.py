@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs import cleansing
 from tillhouse.operators.updates import update_where
-from tillhouse.plans import _sql as sql
-from tillhouse.plans._setup import AS_OF, trial
+from tillhouse.plans.common import sql
+from tillhouse.plans.common.trials import AS_OF, trial
 from tillhouse.sources.catalog import CLEANSED_PRODUCTS, CLEANSED_SALES, REPAIRED_SALES
 
 

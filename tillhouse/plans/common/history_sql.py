@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from tillhouse.plans import _sql as sql
+from tillhouse.plans.common import sql
 
 
 @dataclass(frozen=True)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import customers
-from tillhouse.plans import _sql as sql
-from tillhouse.plans._setup import staged_sales, trial
+from tillhouse.plans.common import sql
+from tillhouse.plans.common.trials import staged_sales, trial
 from tillhouse.sources.catalog import CUSTOMER_SPEND
 from tillhouse.sources.inputs import Inputs
 

@@ -11,8 +11,8 @@ from tillhouse.functions.numbers import MONEY, percentage, ratio
 from tillhouse.functions.text import text_is
 from tillhouse.functions.values import checked_cast, literal
 from tillhouse.jobs.audit import SALES_JOB
-from tillhouse.plans import _sql as sql
-from tillhouse.plans._setup import AS_OF
+from tillhouse.plans.common import sql
+from tillhouse.plans.common.trials import AS_OF
 from tillhouse.sources.inputs import Inputs
 
 # Text

@@ -12,10 +12,10 @@ from tillhouse.jobs.dimensions import PRODUCT_TRACKING, SUPPLIER_TRACKING
 from tillhouse.operators.history import History
 from tillhouse.operators.stacking import labelled, stack
 from tillhouse.operators.validity import history_faults
-from tillhouse.plans import _sql as sql
-from tillhouse.plans._history_sql import PRODUCTS, SUPPLIERS
-from tillhouse.plans._setup import AS_OF, trial
 from tillhouse.plans.cleansing import CATEGORY_BY_ENDING_SQL, CLEAN_CATEGORY_ALIASES_SQL
+from tillhouse.plans.common import sql
+from tillhouse.plans.common.history_sql import PRODUCTS, SUPPLIERS
+from tillhouse.plans.common.trials import AS_OF, trial
 from tillhouse.sources.catalog import DIM_DATE, DIM_PRODUCT, DIM_SUPPLIER
 from tillhouse.sources.inputs import Inputs
 

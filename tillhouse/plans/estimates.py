@@ -8,7 +8,7 @@ from tillhouse.jobs import profiling
 from tillhouse.models import anomalies, categories, demand
 from tillhouse.models.scores import report_scores
 from tillhouse.operators.stacking import labelled, stack
-from tillhouse.plans._setup import AS_OF, TRADING_SINCE, staged_sales, trial
+from tillhouse.plans.common.trials import AS_OF, TRADING_SINCE, staged_sales, trial
 from tillhouse.sources.catalog import CUSTOMER_SKETCHES, DIM_CUSTOMER, PRODUCT_CATALOG, STG_SALES
 from tillhouse.sources.inputs import Inputs
 

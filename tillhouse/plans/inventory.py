@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import inventory
-from tillhouse.plans import _sql as sql
-from tillhouse.plans._setup import AS_OF, TRADING_SINCE
+from tillhouse.plans.common import sql
+from tillhouse.plans.common.trials import AS_OF, TRADING_SINCE
 from tillhouse.sources.inputs import Inputs
 
 _LATEST_COUNTS_SQL = f"""(

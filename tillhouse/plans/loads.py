@@ -8,8 +8,8 @@ from tillhouse.functions.dates import later_than
 from tillhouse.jobs import inventory, sales_loads
 from tillhouse.jobs.audit import last_success
 from tillhouse.jobs.sales import TRANSACTION
-from tillhouse.plans import _sql as sql
-from tillhouse.plans._setup import AS_OF, month_start, read_back, staged_before, trial
+from tillhouse.plans.common import sql
+from tillhouse.plans.common.trials import AS_OF, month_start, read_back, staged_before, trial
 from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import ETL_AUDIT, FACT_INVENTORY, FACT_SALES
 

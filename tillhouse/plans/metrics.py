@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import metrics
-from tillhouse.plans import _sql as sql
-from tillhouse.plans._setup import AS_OF, TRADING_SINCE, trial
+from tillhouse.plans.common import sql
+from tillhouse.plans.common.trials import AS_OF, TRADING_SINCE, trial
 from tillhouse.sources.catalog import DQ_METRICS
 from tillhouse.sources.warehouse import Warehouse
 

@@ -15,8 +15,8 @@ from tillhouse.jobs.inventory import SHELF, current_stock
 from tillhouse.jobs.sales import PRODUCT, line_amount
 from tillhouse.operators.lookups import lookup, matching, not_in, not_matching
 from tillhouse.operators.picking import latest_per_key
-from tillhouse.plans import _sql as sql
-from tillhouse.plans._setup import AS_OF
+from tillhouse.plans.common import sql
+from tillhouse.plans.common.trials import AS_OF
 from tillhouse.sources.inputs import Inputs, literal_rows
 
 # Projections and filters

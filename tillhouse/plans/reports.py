@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import reports
-from tillhouse.plans import _sql as sql
-from tillhouse.plans._setup import staged_sales
+from tillhouse.plans.common import sql
+from tillhouse.plans.common.trials import staged_sales
 from tillhouse.sources.inputs import Inputs
 
 

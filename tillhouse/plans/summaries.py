@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import midnight
 from tillhouse.jobs import summaries
-from tillhouse.plans import _sql as sql
-from tillhouse.plans._setup import AS_OF, staged_before, staged_sales, trial
+from tillhouse.plans.common import sql
+from tillhouse.plans.common.trials import AS_OF, staged_before, staged_sales, trial
 from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import DAILY_TOTALS, DQ_METRICS, FACT_DAILY_SUMMARY
 from tillhouse.sources.inputs import Inputs

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import on_days
 from tillhouse.functions.values import holds
-from tillhouse.plans import _sql as sql
-from tillhouse.plans._setup import AS_OF, month_start, read_back, staged_before, trial
+from tillhouse.plans.common import sql
+from tillhouse.plans.common.trials import AS_OF, month_start, read_back, staged_before, trial
 from tillhouse.sources.catalog import DIM_PRODUCT, DIM_SUPPLIER, DQ_METRICS, FACT_INVENTORY, STG_SALES
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.specs import Field

@@ -8,6 +8,8 @@ from tillhouse.functions.numbers import DAILY_MONEY, MONEY, RATE, TOTAL_MONEY, r
 from tillhouse.sources.specs import NOW, Field, TableSpec
 
 TIME = "timestamp_ntz"
+# Stock levels are kept in this many folders, so that one store's count doesn't rewrite those of all stores.
+_STORE_GROUPS = 8
 
 
 def _month_of(column: str, name: str) -> Field:
@@ -233,14 +235,16 @@ MONTHLY_REPORT = TableSpec(
 STOCK_LEVELS = TableSpec(
     "stock_levels",
     (
-        Field("product_id", "bigint"),
-        Field("store_id", "bigint"),
+        Field("product_id", "bigint", required=True),
+        Field("store_id", "bigint", required=True),
         Field("counted_at", TIME),
         Field("inventory_id", "bigint"),
         Field("quantity_on_hand", "int"),
         Field("counts_seen", "bigint"),
         Field("needs_reorder", "boolean"),
+        Field("store_group", "int", computed=lambda: F.pmod("store_id", F.lit(_STORE_GROUPS)).cast("int")),
     ),
+    partition_by="store_group",
 )
 CUSTOMER_SPEND = TableSpec(
     "customer_spend",

@@ -30,7 +30,8 @@ class Manifest:
     version: int = 0
     # The folders to read, each with the partition that it holds; None in a table without partitions.
     folders: dict[str, int | None] = field(default_factory=dict)
-    last_key: int = 0
+    # The highest surrogate key that the table has ever held.
+    last_key: int | None = None
     # For each batch source, its latest number followed by the fields of that batch's write.
     batches: dict[str, list] = field(default_factory=dict)
     # For each column added later, the version that added it and the value that it has in older rows.

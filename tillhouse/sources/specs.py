@@ -70,6 +70,11 @@ class TableSpec:
     def extended(self, *fields: Field, name: str | None = None) -> "TableSpec":
         return replace(self, name=name or self.name, fields=(*self.fields, *fields))
 
+    def partition_of_row(self) -> Column:
+        """The partition in which a row belongs, whether or not the row has been conformed."""
+        field = self.fields[self.columns.index(self.partition_by)]
+        return field.computed() if field.computed else F.col(field.name)
+
     def column_rules(self) -> list[ColumnRule]:
         """The not-null and length rules that rows bound for this table should meet."""
         required = [not_null(field.name) for field in self.fields if field.required]

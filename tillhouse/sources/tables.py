@@ -94,7 +94,8 @@ class Table:
 
     def _scan(self, folders: Sequence[str], manifest: Manifest) -> DataFrame:
         if not folders:
-            return self.spark.range(0).selectExpr(*[f"CAST(NULL AS {f.type}) AS {f.name}" for f in self.spec.fields])
+            nulls = [f"CAST(NULL AS {field.type}) AS {field.name}" for field in self.spec.fields]
+            return self.spark.range(0).where("false").selectExpr(*nulls)
         reader = self.spark.read.schema(f"{self.spec.ddl}, {_WRITE} string").option("basePath", self.path)
         rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
         for field in self.spec.fields:
@@ -117,7 +118,7 @@ class Table:
                 return done
             version = before.version + 1
             folder = f"{_WRITE}={version_label(version)}-{uuid4().hex[:12]}"
-            stats = self._save(self._arrange(rows, before.last_key + 1, key_order), folder)
+            stats = self._save(self._arrange(rows, (before.last_key or 0) + 1, key_order), folder)
 
             write = Write(version, folder, stats["rows"])
             kept = {name: partition for name, partition in before.folders.items() if not is_replaced(partition)}
@@ -129,7 +130,7 @@ class Table:
                 before,
                 version=version,
                 folders={**kept, **added},
-                last_key=max(before.last_key, stats.get("last_key") or 0),
+                last_key=max({before.last_key, stats.get("last_key")} - {None}, default=None),
                 batches={**before.batches, batch.source: [batch.number, *write]} if batch else before.batches,
             ).publish(self._log)
             return write

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import hour_start
 from tillhouse.functions.values import holds, one_if
-from tillhouse.jobs.checks import has_unknown_product, records_where, tally_sales
+from tillhouse.jobs.checks import has_unknown_product, tally_sales
 from tillhouse.jobs.sales import Sales, has_valid_values, is_fresh
 from tillhouse.jobs.sales_loads import NO_TRANSACTION_ID, loadable_sales
 from tillhouse.jobs.summaries import GROUP, store_day_totals
@@ -55,7 +55,7 @@ def keep_daily_totals(warehouse: Warehouse, stg_sales: DataFrame, dim_product: D
     table = warehouse.table(DAILY_TOTALS)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        add_totals(table, store_day_totals(Sales.staged(rows, dim_product)), GROUP, batch)
+        add_totals(table, store_day_totals(Sales.staged(rows, dim_product), partial=True), GROUP, batch)
 
     return into_table(stg_sales.select("product_id", "store_id", "sale_date", "quantity", "price"), table, store)
 
@@ -65,23 +65,24 @@ def monitor_quality(warehouse: Warehouse, stg_sales: DataFrame, dim_product: Dat
     table = warehouse.table(QUALITY_MONITOR)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        add_totals(table, hourly_quality(rows, dim_product), ["hour_start"], batch)
+        add_totals(table, _hourly_counts(rows, dim_product), ["hour_start"], batch)
 
     return into_table(stg_sales.select("product_id", "sale_date", "quantity", "price", "load_date"), table, store)
 
 
-def hourly_quality(stg_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """The monitor's counts for one batch. An undated sale counts as stale; rows without an arrival time are skipped."""
+def _hourly_counts(stg_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Rows that add up to the monitor's counts. An undated sale is stale; one without an arrival time is skipped."""
     tallies = tally_sales(
         stg_sales.where("load_date IS NOT NULL"),
         dim_product,
         hour_start("load_date").alias("hour_start"),
-        invalid=one_if(~has_valid_values()),
-        stale=one_if(~holds(is_fresh())),
+        invalid_values=one_if(~has_valid_values()),
+        stale_rows=one_if(~holds(is_fresh())),
     )
-    return tallies.groupBy("hour_start").agg(
-        F.sum("records").alias("records_tested"),
-        records_where(has_unknown_product()).alias("unknown_products"),
-        F.sum("invalid").alias("invalid_values"),
-        F.sum("stale").alias("stale_rows"),
+    return tallies.select(
+        "hour_start",
+        F.col("records").alias("records_tested"),
+        (F.col("records") * one_if(has_unknown_product())).alias("unknown_products"),
+        "invalid_values",
+        "stale_rows",
     )

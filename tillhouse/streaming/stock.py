@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.jobs.inventory import COUNT_ORDER, SHELF, needs_reorder, reorder_levels, stock_counts
 from tillhouse.jobs.sales import PRODUCT
 from tillhouse.sources.catalog import STOCK_LEVELS
-from tillhouse.sources.manifests import Batch
+from tillhouse.sources.merging import fold_into
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import into_table
 
@@ -16,18 +16,16 @@ def keep_stock_levels(warehouse: Warehouse, stg_inventory: DataFrame, dim_produc
     """Keep each product and store's latest count and reorder flag. An older count never replaces a newer one."""
     table = warehouse.table(STOCK_LEVELS)
 
-    def store(rows: DataFrame, batch: Batch) -> None:
-        arrived = stock_counts(rows).withColumn("counts_seen", F.lit(1))
+    def summarize(counts: DataFrame) -> DataFrame:
         latest = F.max(F.struct(*COUNT_ORDER, "quantity_on_hand"))
-        levels = (
-            table.read()
-            .select(*arrived.columns)
-            .unionByName(arrived)
-            .groupBy(*SHELF)
+        return (
+            counts.groupBy(*SHELF)
             .agg(latest.alias("latest"), F.sum("counts_seen").alias("counts_seen"))
-            .select(*SHELF, "latest.*", "counts_seen")
             .join(reorder_levels(dim_product), PRODUCT, "left")
+            .select(*SHELF, "latest.*", "counts_seen", "reorder_level")
+            .withColumn("needs_reorder", needs_reorder())
+            .drop("reorder_level")
         )
-        table.replace(levels.withColumn("needs_reorder", needs_reorder()).drop("reorder_level"), batch)
 
-    return into_table(stg_inventory.drop("load_date"), table, store)
+    arriving = stock_counts(stg_inventory).withColumn("counts_seen", F.lit(1))
+    return into_table(arriving, table, lambda counts, batch: fold_into(table, counts, summarize, batch))
