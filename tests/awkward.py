@@ -5,7 +5,7 @@ All names, addresses and phone numbers are made up for the tests.
 
 import random
 
-from tests.support import INPUT_TABLES
+from tillhouse.sources.catalog import INPUT_TABLES
 
 TIMES = [
     "2000-01-01 00:00:00",

@@ -7,11 +7,17 @@ from tillhouse import Warehouse, build_session
 pytest.register_assert_rewrite("tests.support")
 
 CLOCK = datetime(2025, 6, 30, 23)
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.memory": "6g",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -22,20 +22,6 @@ from tillhouse.sources import catalog
 from tillhouse.sources.manifests import Manifest
 from tillhouse.sources.specs import TableSpec
 
-INPUT_TABLES = (
-    catalog.STG_SALES,
-    catalog.STG_INVENTORY,
-    catalog.STG_PRODUCTS,
-    catalog.STG_SUPPLIERS,
-    catalog.DIM_PRODUCT,
-    catalog.DIM_SUPPLIER,
-    catalog.DIM_CUSTOMER,
-    catalog.DIM_STORE,
-    catalog.PRODUCT_CATALOG,
-    catalog.MASTER_CODES,
-    catalog.ETL_AUDIT,
-    catalog.RECORDED_METRICS,
-)
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
@@ -97,7 +83,7 @@ def table(spark: SparkSession, schema: TableSpec | str, rows: Iterable[Sequence
 def write_inputs(folder: Path, **rows: Iterable[Sequence | Mapping]) -> str:
     """Write a folder of input tables; those that aren't named are empty."""
     folder.mkdir(exist_ok=True)
-    for spec in INPUT_TABLES:
+    for spec in catalog.INPUT_TABLES:
         pq.write_table(arrow_table(spec, rows.get(spec.name, ())), folder / f"{spec.name}.parquet")
     return str(folder)
 
@@ -134,7 +120,7 @@ def largest_share(result: DataFrame) -> float:
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for spec in INPUT_TABLES:
+    for spec in catalog.INPUT_TABLES:
         connection.execute(f"CREATE VIEW {spec.name} AS FROM '{data_dir}/{spec.name}.parquet'")
     return connection
 

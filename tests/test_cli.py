@@ -13,3 +13,10 @@ def test_run_saves_a_result_as_of_the_given_time(spark, tmp_path):
     output = str(tmp_path / "out")
     main(["run", "daily_sales_summary", "--data", data_dir, "--as-of", "2020-02-02T12:00", "--output", output])
     assert texts_of(spark.read.parquet(output)) == [("2020-02-02", 1, "2.50", 1)]
+
+
+def test_sql_sees_only_masked_addresses(spark, tmp_path, capsys):
+    # The customer is made up for the test.
+    data_dir = write_inputs(tmp_path, dim_customer=[(1, "Ann", "ann@shop.example", None)])
+    main(["sql", "SELECT email FROM dim_customer", "--data", data_dir])
+    assert "|aXXX@XXXX.com|" in capsys.readouterr().out

@@ -14,6 +14,10 @@ from tillhouse.sources.catalog import DIM_PRODUCT, MASTER_CODES, MODEL_SCORES, S
 HISTORY_FROM, FIRST_WEEK = date(2024, 1, 1), date(2025, 5, 26)
 
 
+def unusual_records(stg_sales, stg_inventory):
+    return anomalies.unusual_records(anomalies.observations(stg_sales, stg_inventory, HISTORY_FROM, date(2025, 6, 30)))
+
+
 def forecast(spark, sold):
     sales = Sales.staged(table(spark, STG_SALES, sold), products(spark, 1, 2, 3))
     return demand.forecast_demand(sales, HISTORY_FROM, FIRST_WEEK)
@@ -90,7 +94,7 @@ def test_planted_anomalies_are_flagged_and_nothing_else(spark):
     sales += [sale(-1, quantity=200), sale(-2, price="250.00"), sale(-3, product_id=2, price="9.00")]
     sales += [sale(-4, quantity=-200), sale(-5, quantity=200, price=None), sale(-6, quantity=200, product_id=None)]
     counts.append((-7, 1, 1, "2025-06-01", 3000, None))
-    flagged = anomalies.unusual_records(table(spark, STG_SALES, sales), table(spark, STG_INVENTORY, counts))
+    flagged = unusual_records(table(spark, STG_SALES, sales), table(spark, STG_INVENTORY, counts))
     assert rows_of(flagged, "record_id", "measure") == [
         (-7, "stock_counted"),
         (-3, "unit_price"),
@@ -101,7 +105,7 @@ def test_planted_anomalies_are_flagged_and_nothing_else(spark):
 
 def test_few_ordinary_records_are_flagged_but_all_huge_counts(spark):
     inputs = Inputs(spark, data_folder("sf0.01"))
-    flagged = rows_of(anomalies.unusual_records(inputs.stg_sales, inputs.stg_inventory), "table_name", "record_id")
+    flagged = rows_of(unusual_records(inputs.stg_sales, inputs.stg_inventory), "table_name", "record_id")
     huge = rows_of(inputs.stg_inventory.where("quantity >= 1000").selectExpr("'stg_inventory'", "inventory_id"))
     assert huge and set(huge) <= set(flagged)
     assert len(flagged) < 0.01 * (inputs.stg_sales.count() + inputs.stg_inventory.count())

@@ -74,6 +74,12 @@ def test_checks_see_raw_sales_and_metrics_cleansed_ones(unbroken):
     assert rows_of(unbroken.read(catalog.DQ_METRICS), "invalid_records") == [(0,), (0,)]
 
 
+def test_stored_tables_can_be_queried_with_sql(inputs, unbroken, capsys):
+    question = "SELECT sum(total_amount) FROM fact_sales JOIN dim_product USING (product_id) WHERE category = 'Kitchen'"
+    main(["sql", question, "--data", inputs.folder, "--warehouse", unbroken.root])
+    assert "10.00" in capsys.readouterr().out
+
+
 def test_starting_a_finished_run_again_writes_nothing(inputs, unbroken):
     before = versions(unbroken)
     NightlyRun(unbroken.reopened(), inputs, FIRST_NIGHT).run()
@@ -84,6 +90,8 @@ def test_a_run_that_crashes_in_every_phase_ends_like_an_unbroken_one(inputs, unb
     for spec in (catalog.DIM_PRODUCT, catalog.FACT_SALES, catalog.FACT_SALES_CHANGES):
         with crash_once(monkeypatch, after_writing=spec), pytest.raises(OSError, match="power cut"):
             NightlyRun(warehouse.reopened(), inputs, FIRST_NIGHT).run()
+    with pytest.raises(RuntimeError, match="the run of 2025-06-30 is unfinished"):
+        NightlyRun(warehouse.reopened(), inputs, SECOND_NIGHT).run()
     run = NightlyRun(warehouse.reopened(), inputs, FIRST_NIGHT)
     run.run()
     assert contents(warehouse) == contents(unbroken)

@@ -97,7 +97,7 @@ def test_a_batch_is_taken_once_per_source(spark, warehouse):
 
 def test_keys_are_unique_across_tasks_and_never_reused(spark, warehouse):
     stored, rows = warehouse.table(NOTES), spark.range(100, numPartitions=5).selectExpr("'a' AS text")
-    first, second = (rows_of(stored.read_write(stored.replace(rows)), "note_id") for _ in range(2))
+    first, second = (rows_of(stored.read_written(stored.replace(rows)), "note_id") for _ in range(2))
     assert len({*first, *second}) == 200 and max(first) < min(second)
 
 

@@ -1,4 +1,4 @@
-"""The command line: `python -m tillhouse list | run | nightly`."""
+"""The command line: `python -m tillhouse list | run | nightly | sql`."""
 
 import argparse
 import inspect
@@ -6,11 +6,14 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from tillhouse.jobs.nightly import NightlyRun
 from tillhouse.plans import all_plans
 from tillhouse.session import build_session
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.views import create_views
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -24,21 +27,27 @@ def _parser() -> argparse.ArgumentParser:
     on_spark = argparse.ArgumentParser(add_help=False)
     on_spark.add_argument("--data", required=True, help="the folder with the input tables")
     on_spark.add_argument("--master", help="the Spark master, if spark-submit doesn't set one")
+    with_result = argparse.ArgumentParser(add_help=False)
+    with_result.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
 
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales and stock warehouse on Spark.")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the plans").set_defaults(command=_list_plans)
 
-    run = commands.add_parser("run", parents=[on_spark], help="run one plan and show or save its result")
+    run = commands.add_parser("run", parents=[on_spark, with_result], help="run one plan")
     run.add_argument("plan", choices=all_plans(), metavar="plan")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="the business time, for plans that have one")
-    run.add_argument("--output", help="a new folder for the result as Parquet")
     run.set_defaults(command=_run_plan)
 
     nightly = commands.add_parser("nightly", parents=[on_spark], help="start or resume a nightly run")
     nightly.add_argument("--warehouse", required=True, help="the folder with the stored tables")
     nightly.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="the run's business time")
     nightly.set_defaults(command=_run_nightly)
+
+    sql = commands.add_parser("sql", parents=[on_spark, with_result], help="query the tables with Spark SQL")
+    sql.add_argument("statement")
+    sql.add_argument("--warehouse", help="the folder with the stored tables")
+    sql.set_defaults(command=_run_sql)
     return parser
 
 
@@ -50,13 +59,23 @@ def _list_plans(options: argparse.Namespace) -> None:
 def _run_plan(options: argparse.Namespace) -> None:
     plan = all_plans()[options.plan].run
     has_clock = options.as_of and "as_of" in inspect.signature(plan).parameters
-    result = plan(build_session(options.master), options.data, **({"as_of": options.as_of} if has_clock else {}))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    clock = {"as_of": options.as_of} if has_clock else {}
+    _deliver(plan(build_session(options.master), options.data, **clock), options.output)
 
 
 def _run_nightly(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     NightlyRun(Warehouse(spark, options.warehouse), Inputs(spark, options.data), options.as_of).run()
+
+
+def _run_sql(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    create_views(Inputs(spark, options.data), Warehouse(spark, options.warehouse) if options.warehouse else None)
+    _deliver(spark.sql(options.statement), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)

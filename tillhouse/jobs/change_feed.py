@@ -1,7 +1,7 @@
 """The change feed of the sales fact: recording it, reading it, and keeping other tables current from it alone.
 
-The feed holds row images, one folder per version. Each consumer stores the last version that it applied in the same
-step as the result, so a version that is delivered again, also after a restart, changes nothing.
+The feed holds row images, one folder per version from 1 on. Each consumer stores the last version that it applied in
+the same step as the result, so a version that is delivered again, also after a restart, changes nothing.
 """
 
 from collections.abc import Sequence
@@ -48,7 +48,7 @@ def record_changes(warehouse: Warehouse, before: DataFrame, after: DataFrame, ve
 
 def record_append(warehouse: Warehouse, append: Write) -> Write:
     """Record the rows of an append to the stored fact as inserts, under the fact's own version number."""
-    rows = warehouse.table(FACT_SALES).read_write(append).select(*FACT_SALES.data_columns)
+    rows = warehouse.table(FACT_SALES).read_written(append).select(*FACT_SALES.data_columns)
     images = as_inserts(rows, TRANSACTION).withColumn("version", F.lit(append.version))
     return _record(warehouse, images, append.version)
 
@@ -122,13 +122,20 @@ def _staged_before(stg_sales: DataFrame, dim_product: DataFrame, day: date) -> D
 
 
 def _record(warehouse: Warehouse, images: DataFrame, last_version: int) -> Write:
-    return warehouse.table(FACT_SALES_CHANGES).append(images, Batch(_FEED, last_version))
+    """Append the images of those versions that the feed doesn't have yet."""
+    feed = warehouse.table(FACT_SALES_CHANGES)
+    return feed.append(images.where(F.col("version") > _last_version(feed)), Batch(_FEED, last_version))
+
+
+def _last_version(table: Table) -> int:
+    """How far the feed itself, or one of its consumers, has got."""
+    return table.manifest().last_batch(_FEED) or 0
 
 
 def _pending(warehouse: Warehouse, consumer: Table, version: int) -> tuple[DataFrame, range]:
     """The images that a consumer has yet to apply to reach a version, and the versions that they span."""
     feed = warehouse.table(FACT_SALES_CHANGES)
-    if not feed.write_of(Batch(_FEED, version)):
+    if version > _last_version(feed):
         raise ValueError(f"the change feed has not reached version {version}")
-    versions = range((consumer.manifest().last_batch(_FEED) or 0) + 1, version + 1)
+    versions = range(_last_version(consumer) + 1, version + 1)
     return feed.read(versions), versions

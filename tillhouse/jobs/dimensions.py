@@ -13,7 +13,6 @@ from tillhouse.operators.constraints import key_violations
 from tillhouse.operators.history import History, Tracking
 from tillhouse.operators.lookups import flag_matching
 from tillhouse.scratch import materialize
-from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import DIM_PRODUCT, DIM_SUPPLIER, QUARANTINED_PRODUCTS
 from tillhouse.sources.manifests import Batch, Write
 from tillhouse.sources.warehouse import Warehouse
@@ -44,12 +43,8 @@ def load_products(warehouse: Warehouse, stg_products: DataFrame) -> Write:
     reason = F.when(F.col("product_id").isNull(), "null_key").when(F.col("in_conflict"), "conflicting_key")
     checked = flag_matching(records, key_violations(records, PRODUCT), PRODUCT, "in_conflict")
     checked = checked.select(*records.columns, reason.alias("reasons"))
-    loaded, _ = side_by_side(
-        warehouse.spark,
-        lambda: dimension.replace(checked.where("reasons IS NULL").drop("reasons")),
-        lambda: warehouse.table(QUARANTINED_PRODUCTS).replace(checked.where("reasons IS NOT NULL")),
-    )
-    return loaded
+    warehouse.table(QUARANTINED_PRODUCTS).replace(checked.where("reasons IS NOT NULL"))
+    return dimension.replace(checked.where("reasons IS NULL").drop("reasons"))
 
 
 def refresh_products(

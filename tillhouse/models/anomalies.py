@@ -6,10 +6,12 @@ Both come from a histogram with fixed bins, so a product's share of the training
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import on_days
 from tillhouse.jobs.sales import has_valid_values
 from tillhouse.operators.lookups import lookup
 from tillhouse.operators.stacking import labelled
@@ -61,19 +63,18 @@ class AnomalyModel:
         )
 
 
-def observations(stg_sales: DataFrame, stg_inventory: DataFrame) -> DataFrame:
-    """One row per `measure` and `value` of each sale and count that has a product, a time and positive values."""
-    sales = stg_sales.where(has_valid_values()).where("product_id IS NOT NULL AND sale_date IS NOT NULL")
+def observations(stg_sales: DataFrame, stg_inventory: DataFrame, first: date, last: date) -> DataFrame:
+    """One row per `measure` and `value` of each sale and count of those days that has a product and positive values."""
+    sales = stg_sales.where(has_valid_values() & F.col("product_id").isNotNull() & on_days("sale_date", first, last))
     sales = sales.withColumnsRenamed({"transaction_id": "record_id", "sale_date": "recorded_at"})
-    counts = stg_inventory.where("quantity > 0")
+    counts = stg_inventory.where((F.col("quantity") > 0) & on_days("inventory_date", first, last))
     counts = counts.withColumnsRenamed({"inventory_id": "record_id", "inventory_date": "recorded_at"})
     of_sales = _measured(labelled(sales, table_name="stg_sales"), {QUANTITY_SOLD: "quantity", UNIT_PRICE: "price"})
     return of_sales.unionByName(_measured(labelled(counts, table_name="stg_inventory"), {STOCK_COUNTED: "quantity"}))
 
 
-def unusual_records(stg_sales: DataFrame, stg_inventory: DataFrame, min_score: float = 1.5) -> DataFrame:
+def unusual_records(observed: DataFrame, min_score: float = 1.5) -> DataFrame:
     """Bulk sales, prices far from a product's usual one and implausibly high stock counts, with their scores."""
-    observed = observations(stg_sales, stg_inventory)
     return AnomalyModel.train(observed).score(observed).where(F.col("anomaly_score") >= min_score)
 
 

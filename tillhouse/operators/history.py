@@ -113,7 +113,8 @@ class History:
         replayed = (
             known.unionByName(unknown, allowMissingColumns=True)
             .withColumn("_states", states)
-            .select("*", F.posexplode("_states").alias("_number", "_state"))
+            # The list is never empty, but a plain explode would replay it once more just to check that.
+            .select("*", F.posexplode_outer("_states").alias("_number", "_state"))
             .withColumns(version)
         )
         return self._past.unionByName(replayed.select(*self._types))

@@ -43,7 +43,8 @@ def frequent_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
         for stage in range(_HASH_STAGES)
     }
     hashed = rows.select(key).where(F.col(key).isNotNull()).withColumns(buckets)
-    heavy, total = heavy_values(hashed.select(F.explode(F.array(*buckets))), min_share)
+    heavy, entries = heavy_values(hashed.select(F.explode(F.array(*buckets))), min_share / _HASH_STAGES)
+    total = entries // _HASH_STAGES
 
     heavy_list = ", ".join(map(str, heavy)) or "NULL"
     return (

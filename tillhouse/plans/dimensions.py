@@ -173,7 +173,7 @@ def scd2_supplier_new_members(spark: SparkSession, data_dir: str, as_of: datetim
     inputs, warehouse = trial(spark, data_dir, as_of)
     dimension = warehouse.table(DIM_SUPPLIER)
     dimension.append(inputs.dim_supplier)
-    return dimension.read_write(dimensions.add_new_suppliers(warehouse, inputs.stg_suppliers, as_of.date()))
+    return dimension.read_written(dimensions.add_new_suppliers(warehouse, inputs.stg_suppliers, as_of.date()))
 
 
 SCD2_SUPPLIER_NEW_MEMBERS_SQL = SUPPLIERS.new_members()

@@ -61,7 +61,8 @@ def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return proposals
 
 
-def staging_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_anomaly_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Flag staged sales and stock counts whose values are valid but far from usual for their product."""
     inputs = Inputs(spark, data_dir)
-    return anomalies.unusual_records(inputs.stg_sales, inputs.stg_inventory)
+    observed = anomalies.observations(inputs.stg_sales, inputs.stg_inventory, TRADING_SINCE, as_of.date())
+    return anomalies.unusual_records(observed)

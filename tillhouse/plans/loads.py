@@ -53,7 +53,7 @@ def load_sales_incremental(spark: SparkSession, data_dir: str, as_of: datetime =
         lambda: fact.append(sales_loads.loadable_sales(already_loaded, products)),
     )
     appended = sales_loads.load_new_sales(warehouse, staged, products)
-    return fact.read_write(appended).select(*FACT_SALES.data_columns)
+    return fact.read_written(appended).select(*FACT_SALES.data_columns)
 
 
 LOAD_SALES_INCREMENTAL_SQL = f"""

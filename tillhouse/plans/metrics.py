@@ -14,7 +14,7 @@ from tillhouse.sources.warehouse import Warehouse
 def _recorded(warehouse: Warehouse, measurements: DataFrame, *further_columns: str) -> DataFrame:
     table = warehouse.table(DQ_METRICS)
     scores = ["metric_name", "metric_category", "metric_value", "threshold_value", "status"]
-    stored = table.read_write(table.append(measurements))
+    stored = table.read_written(table.append(measurements))
     return stored.select(*scores, "records_tested", "invalid_records", *further_columns)
 
 

@@ -346,3 +346,52 @@ QUARANTINED_PRODUCTS = _quarantine("products", (Field("product_id", "bigint"), *
 QUARANTINED_RECORDS = _quarantine(
     "records", (Field("table_name", "string"), Field("file_path", "string"), Field("raw_text", "string"))
 )
+
+INPUT_TABLES = (
+    STG_SALES,
+    STG_INVENTORY,
+    STG_PRODUCTS,
+    STG_SUPPLIERS,
+    DIM_PRODUCT,
+    DIM_SUPPLIER,
+    DIM_CUSTOMER,
+    DIM_STORE,
+    PRODUCT_CATALOG,
+    MASTER_CODES,
+    ETL_AUDIT,
+    RECORDED_METRICS,
+)
+STORED_TABLES = (
+    STG_SALES,
+    STG_INVENTORY,
+    STG_PRODUCTS,
+    STG_SUPPLIERS,
+    CLEANSED_SALES,
+    CLEANSED_PRODUCTS,
+    ACCEPTED_SALES,
+    REPAIRED_SALES,
+    DISTINCT_SALES,
+    DIM_PRODUCT,
+    DIM_SUPPLIER,
+    DIM_DATE,
+    FACT_SALES,
+    FACT_INVENTORY,
+    FACT_SALES_CHANGES,
+    SALES_REPLICA,
+    FACT_SALES_TREND,
+    FACT_DAILY_SUMMARY,
+    DAILY_TOTALS,
+    MONTHLY_REPORT,
+    STOCK_LEVELS,
+    CUSTOMER_SPEND,
+    CUSTOMER_SKETCHES,
+    ETL_AUDIT,
+    DQ_METRICS,
+    QUALITY_MONITOR,
+    MODEL_SCORES,
+    QUARANTINED_SALES,
+    QUARANTINED_FACT_SALES,
+    QUARANTINED_COUNTS,
+    QUARANTINED_PRODUCTS,
+    QUARANTINED_RECORDS,
+)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.folders import Folder
 from tillhouse.functions.values import literal
 from tillhouse.sources import catalog
 from tillhouse.sources.specs import TableSpec
@@ -35,6 +36,9 @@ class Inputs:
     etl_audit = _input_table(catalog.ETL_AUDIT)
     dq_metrics = _input_table(catalog.RECORDED_METRICS)
 
+    def has(self, spec: TableSpec) -> bool:
+        return Folder(self.spark, self.folder).exists(f"{spec.name}.parquet")
+
     def read(self, spec: TableSpec) -> DataFrame:
         """Read a table under its declared schema; nothing is inferred."""
         return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{spec.name}.parquet")

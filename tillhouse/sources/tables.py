@@ -59,7 +59,7 @@ class Table:
         folders = [name for name, held in manifest.folders.items() if partitions is None or held in partitions]
         return self._scan(folders, manifest)
 
-    def read_write(self, write: Write) -> DataFrame:
+    def read_written(self, write: Write) -> DataFrame:
         """The rows that one write stored, whether or not they have been replaced since."""
         return self._scan([write.folder] if write.rows else [], self.manifest())
 
