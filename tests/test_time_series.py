@@ -18,8 +18,14 @@ SERIES = Series(("key",), "time", tiebreak=("id",))
 EVENT = "key int, time timestamp_ntz, id int, value int"
 
 
+@pytest.fixture(autouse=True)
+def several_ranges(spark):
+    with settings(spark, NO_COALESCING):
+        yield
+
+
 def make_events(count):
-    """Half belong to key 0. Times tie often, and most values are null, so that runs of nulls span many hours."""
+    """Half belong to key 0. Times tie often, and most values are null, so that runs cross from range to range."""
     draw = random.Random(count)
     return sorted(
         (
@@ -49,12 +55,12 @@ def test_next_value(spark, count):
     assert rows_of(with_next(table(spark, EVENT, events), SERIES, "next", F.col("value"))) == expected
 
 
-def test_a_hot_series_is_spread_over_all_tasks(spark):
-    events = table(spark, EVENT, make_events(12_000))
+def test_a_hot_series_is_spread_over_tasks_even_if_it_happens_all_at_once(spark):
+    events = table(spark, EVENT, [(key, START, *rest) for key, _, *rest in make_events(12_000)])
     assert largest_share(with_next(events, SERIES, "next", F.col("value"))) < 0.25
 
 
-def test_runs_continue_across_the_hours_of_a_hot_series(spark):
+def test_runs_continue_across_the_ranges_of_a_hot_series(spark):
     events = make_events(12_000)
     gaps = [(event[0], following) for event, following in add_next_values(events) if event[3] is None]
     expected = [(key, following and following[1], len(list(run))) for (key, following), run in groupby(gaps)]
@@ -64,17 +70,16 @@ def test_runs_continue_across_the_hours_of_a_hot_series(spark):
 
 def test_totals_within_overlapping_reversed_and_open_intervals(spark):
     draw = random.Random(0)
-    moments = [None, *[START + timedelta(seconds=20 * n) for n in range(300)]]
+    moments = [None, *[START + timedelta(minutes=20 * n) for n in range(300)]]
     events = [(draw.choice(moments), draw.choice([None, -2, 1, 5])) for _ in range(1000)]
     intervals = [(n, draw.choice(moments[::8]), draw.choice(moments[::8])) for n in range(120)]
     expected = [
         (n, start, end, sum(value or 0 for time, value in events if start and end and time and start < time <= end))
         for n, start, end in intervals
     ]
-    with settings(spark, NO_COALESCING):
-        spans = table(spark, "n int, start timestamp_ntz, end timestamp_ntz", intervals)
-        totals = totals_within(spans, "start", "end", table(spark, "t timestamp_ntz, v int", events), "t", ["v"])
-        assert rows_of(totals) == expected
+    spans = table(spark, "n int, start timestamp_ntz, end timestamp_ntz", intervals)
+    totals = totals_within(spans, "start", "end", table(spark, "t timestamp_ntz, v int", events), "t", ["v"])
+    assert rows_of(totals) == expected
 
 
 def test_moving_sums_count_rows_or_days(spark):

@@ -12,23 +12,27 @@ from tillhouse.functions.values import ColumnOrName
 from tillhouse.scratch import materialize
 
 
+def cut_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort rows into ranges of about equal size, adding `_range` and a unique `_id` that both ascend with the order.
+
+    The result is written out, because the bounds are sampled and so would differ if they were computed twice.
+    """
+    # The source partition lets a mass of equal rows be cut into several ranges.
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    return materialize(ranged.sortWithinPartitions(*order).withColumns(places))
+
+
 class TotalOrder:
-    """A table cut into consecutive, sorted ranges.
+    """A whole table in one order. `measures` names the integer or decimal columns that will be totalled.
 
-    Each range is numbered and summed by itself and then shifted by the size of the ranges before it; only one summary
-    row per range is collected. The ranges are written out first because their bounds are sampled, and so would differ
-    if they were computed twice. `measures` names the integer or decimal columns that will be totalled.
+    Each range of the table is numbered and summed by itself, and then shifted by the ranges before it. Only one summary
+    row per range is collected.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[ColumnOrName], measures: Sequence[str] = ()):
         self._columns = rows.columns
-        # The source partition lets a mass of equal rows be cut into several ranges.
-        ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
-        self._rows = materialize(
-            ranged.sortWithinPartitions(*order).select(
-                *self._columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_id")
-            )
-        )
+        self._rows = cut_into_ranges(rows, order)
         sizes = [F.count("*").alias("_size"), F.min("_id").alias("_first_id")]
         sums = [sum_or_zero(name).alias(name) for name in measures]
         self._summaries = {row["_range"]: row for row in self._rows.groupBy("_range").agg(*sizes, *sums).collect()}

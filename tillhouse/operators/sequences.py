@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import hour_start
+from tillhouse.operators.ordering import cut_into_ranges
 from tillhouse.operators.skew import hot_keys
 
 
 @dataclass(frozen=True)
 class Series:
-    """Events with the same `keys`, ordered by the non-null timestamp `time` and then by `tiebreak`.
+    """Events with the same `keys`, ordered by the non-null column `time` and then by `tiebreak`.
 
     If events can tie even so, the aggregates in `merge_ties` make one event of them.
     """
@@ -33,14 +33,13 @@ class Series:
 def with_next(events: DataFrame, series: Series, name: str, value: Column) -> DataFrame:
     """Add a column with the first non-null `value` among the later events of the same series.
 
-    Ordinary series take one shuffle. Hot ones have their ties merged before they are shuffled, and are split by the
-    hour.
+    Ordinary series take one shuffle. Hot ones have their ties merged before any shuffle, and are cut into ranges.
     """
     is_hot = hot_keys(events, series.keys)
     if is_hot is None:
         return _next_in_whole_series(events, series, name, value)
     ordinary = _next_in_whole_series(events.where(~is_hot), series, name, value)
-    return ordinary.unionByName(_next_hour_by_hour(events.where(is_hot), series, name, value))
+    return ordinary.unionByName(_next_range_by_range(events.where(is_hot), series, name, value))
 
 
 def group_runs(events: DataFrame, series: Series, condition: Column, ended_at: str) -> GroupedData:
@@ -57,27 +56,26 @@ def _next_in_whole_series(events: DataFrame, series: Series, name: str, value: C
     return gathered.withColumn(name, _first_after(value, series.keys, series.order))
 
 
-def _next_hour_by_hour(events: DataFrame, series: Series, name: str, value: Column) -> DataFrame:
-    """Each hour gets one extra, timeless event that holds the first value of the hours after it.
+def _next_range_by_range(events: DataFrame, series: Series, name: str, value: Column) -> DataFrame:
+    """Each range of a series ends with one extra event, which holds the first value of the ranges after it.
 
-    No task then sees more of a series than one hour of it, or one row per hour.
+    No task then sees more of a series than one range of it, or one row per range.
     """
-    hourly = series.without_ties(events).withColumns({"_hour": hour_start(series.time), "_value": value})
-    first_value = F.min_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*series.order)))
-    from_later_hours = (
-        hourly.groupBy(*series.keys, "_hour")
-        .agg(first_value.alias("_value"))
-        .withColumn("_value", _first_after(F.col("_value"), series.keys, ["_hour"]))
+    ranged = cut_into_ranges(series.without_ties(events), [*series.keys, *series.order]).withColumn("_value", value)
+    from_later_ranges = (
+        ranged.groupBy(*series.keys, "_range")
+        .agg(F.min_by("_value", F.when(F.col("_value").isNotNull(), F.col("_id"))).alias("_value"))
+        .withColumn("_value", _first_after(F.col("_value"), series.keys, ["_range"]))
     )
     return (
-        hourly.unionByName(from_later_hours, allowMissingColumns=True)
-        .withColumn(name, _first_after(F.col("_value"), [*series.keys, "_hour"], series.order))
-        .where(F.col(series.time).isNotNull())
-        .drop("_hour", "_value")
+        ranged.unionByName(from_later_ranges, allowMissingColumns=True)
+        .withColumn(name, _first_after(F.col("_value"), [*series.keys, "_range"], ["_id"]))
+        .where(F.col("_id").isNotNull())
+        .drop("_range", "_id", "_value")
     )
 
 
 def _first_after(value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
-    """Null times count as latest. The window runs backwards, as Spark takes quadratic time for a shrinking frame."""
+    """Nulls in the order come last. The window runs backwards, as a shrinking frame takes quadratic time."""
     backwards = Window.partitionBy(*partition).orderBy(*[F.desc_nulls_first(column) for column in order])
     return F.last(value, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))

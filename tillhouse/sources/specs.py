@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.values import checked_cast, literal
+from tillhouse.functions.values import ColumnOrName, checked_cast, literal
 from tillhouse.operators.constraints import ColumnRule, max_length, not_null
 
 # As a default: the time of the write, or its day in a date column.
@@ -92,7 +92,9 @@ class TableSpec:
             *[field.computed().alias(field.name) if field.computed else field.name for field in self.fields]
         )
 
-    def _value(self, field: Field, supplied: dict[str, str], now: datetime) -> Column:
+    def _value(self, field: Field, supplied: dict[str, str], now: datetime) -> ColumnOrName:
+        if supplied.get(field.name) == field.type and not field.required:
+            return field.name
         if field.name not in supplied:
             value = literal(field.default_at(now)).cast(field.type)
         elif supplied[field.name] != field.type:
