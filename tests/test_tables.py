@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, table, texts_of
+from tests.support import NO_BROADCAST, rows_of, settings, table, texts_of
 from tillhouse.folders import Folder
+from tillhouse.operators.lookups import few_keys
 from tillhouse.scratch import materialize, shared_folder
 from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import literal_rows
@@ -160,6 +161,19 @@ def test_totals_are_added_once(spark, counts):
     assert rows_of(counts.read([1])) == [(1, 1, 15), (1, 2, 20), (1, 7, None)]
 
 
+@pytest.mark.parametrize("session_settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_small_changes_to_a_large_table(spark, warehouse, session_settings):
+    stored = warehouse.table(COUNTS)
+    stored.append(spark.range(5000).selectExpr("id % 3 AS part", "id AS key", "1 AS n"))
+    with settings(spark, session_settings):
+        changed = table(spark, COUNTS, [(0, 3, 10), (1, 4, 20)])
+        assert (few_keys(changed, stored.read(), ["key"]) is None) == (session_settings == NO_BROADCAST)
+        add_totals(stored, changed, ["part", "key"], Batch("test", 1))
+        replace_keys(stored, table(spark, COUNTS, [(0, 0, 1), (2, 2, 1)]), table(spark, COUNTS, [(1, 0, 7)]), ["key"])
+    expected = {key: 1 for key in range(5000) if key != 2} | {0: 7, 3: 11, 4: 21}
+    assert rows_of(stored.read(), "key", "n") == sorted(expected.items())
+
+
 def test_appends_from_several_threads_take_turns(spark, warehouse):
     side_by_side(spark, *[lambda: warehouse.table(NOTES).append(notes(spark, "a"))] * 4)
     assert rows_of(warehouse.read(NOTES), "note_id") == [(1,), (2,), (3,), (4,)]

@@ -22,7 +22,7 @@ def analyst_view(dim_customer: DataFrame, *, unmasked: bool = False) -> DataFram
 def spend_per_customer(sales: Sales, dim_customer: DataFrame) -> DataFrame:
     """Every customer's purchases in brief, with a masked email address. The sales must carry `customer_id`."""
     spend = (
-        sales.having("customer_id")
+        sales.where_not_null("customer_id")
         .rows("customer_id", "store_id", "sale_date", "total_amount")
         .groupBy("customer_id")
         .agg(

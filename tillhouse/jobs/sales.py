@@ -72,7 +72,7 @@ class Sales:
     def where(self, condition: Column) -> "Sales":
         return replace(self, lines=self.lines.where(condition))
 
-    def having(self, *columns: str) -> "Sales":
+    def where_not_null(self, *columns: str) -> "Sales":
         """Only the sales in which none of these columns is null."""
         return replace(self, lines=self.lines.where(" AND ".join(f"{name} IS NOT NULL" for name in columns)))
 

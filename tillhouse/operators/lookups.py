@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import holds
-from tillhouse.operators.skew import fits_broadcast, hot_keys, shuffle_width
+from tillhouse.operators.skew import fits_broadcast, hot_keys, shuffle_width, size_in_bytes
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _SALTS_PER_PARTITION = 4
+# Broadcasting a batch's keys to spare a table a shuffle only pays if the table is this many times larger.
+_MIN_TABLE_TO_BATCH = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -78,6 +80,19 @@ def not_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return not_matching(rows.where(F.col(key).isNotNull()), table, [key])
 
 
+def few_keys(batch: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The batch's keys as a broadcast, if they fit one and are few beside the table that they are to filter."""
+    keys = batch.select(*on)
+    are_few = fits_broadcast(keys) and size_in_bytes(keys) * _MIN_TABLE_TO_BATCH <= size_in_bytes(table)
+    return F.broadcast(keys) if are_few else None
+
+
+def narrowed_to(batch: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The table as far as a join with the batch needs it. Only a small batch narrows it, before any shuffle."""
+    keys = few_keys(batch, table, on)
+    return table if keys is None else table.join(keys, list(on), "left_semi")
+
+
 def _in_order_of(rows: DataFrame, joined: DataFrame) -> DataFrame:
     """Undo a join's moving of its keys to the front."""
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))

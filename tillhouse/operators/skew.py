@@ -12,9 +12,14 @@ _MIN_SAMPLED_ROWS = 10
 _MIN_TABLE_BYTES = 128 * 1024
 
 
+def size_in_bytes(table: DataFrame) -> int:
+    """The planner's estimate. It starts from file sizes and assumes that no filter or aggregation removes a row."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return _size_in_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return size_in_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -27,7 +32,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     Keys are measured on a sample of the key columns, and at most two per shuffle partition can qualify. The answer
     only steers how work is split: a key judged wrongly either way never changes a result.
     """
-    if _size_in_bytes(rows) < _MIN_TABLE_BYTES:
+    if size_in_bytes(rows) < _MIN_TABLE_BYTES:
         return None
     # The cast makes the condition agree on another table that holds the keys in a wider or narrower type.
     fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
@@ -46,8 +51,3 @@ def heavy_values(values: DataFrame, min_share: float) -> tuple[dict[int, int], i
     counts = dict(largest_first.take(math.ceil(1 / min_share) + 1))
     total = counts.pop(None, 0)
     return {value: count for value, count in counts.items() if count / total >= min_share}, total
-
-
-def _size_in_bytes(table: DataFrame) -> int:
-    """The planner's estimate. It starts from file sizes and assumes that no filter or aggregation removes a row."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

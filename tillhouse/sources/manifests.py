@@ -2,7 +2,7 @@
 
 import json
 from bisect import bisect_left
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from tillhouse.folders import Folder
@@ -50,6 +50,16 @@ class Manifest:
     def load(cls, log: Folder, version: int) -> "Manifest":
         return cls(**json.loads(log.read_text(_file_name(version)))) if version else cls()
 
+    def after(self, write: Write, batch: Batch | None, folders: dict, last_key: int | None) -> "Manifest":
+        """The next version, given the folders that remain after a write and the highest key that it stored."""
+        return replace(
+            self,
+            version=write.version,
+            folders=folders,
+            last_key=max({self.last_key, last_key} - {None}, default=None),
+            batches={**self.batches, batch.source: [batch.number, *write]} if batch else self.batches,
+        )
+
     def publish(self, log: Folder) -> None:
         """Make this version the latest. Raises `FileExistsError` if another writer took its number meanwhile."""
         log.publish_text(_file_name(self.version), json.dumps(asdict(self)))

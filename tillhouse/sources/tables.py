@@ -72,15 +72,20 @@ class Table:
         Keys cost no shuffle and may have gaps. With `key_order` they are consecutive and ascend with those columns,
         at the price of a sort.
         """
-        return self._write(rows, lambda partition: False, batch, key_order)
+        return self._write(rows, lambda partition: False, batch, key_order=key_order)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Write:
         """Make these rows the whole table."""
         return self._write(rows, lambda partition: True, batch)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Partitions, batch: Batch | None = None) -> Write:
-        """In one step, drop what the partitions hold and add these rows, which may belong to any partition."""
-        return self._write(rows, lambda partition: partition in partitions, batch)
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Partitions, batch: Batch | None = None, *, kept: DataFrame | None = None
+    ) -> Write:
+        """In one step, drop what the partitions hold and add these rows, which may belong to any partition.
+
+        `kept` are stored rows to carry over. They are copied as they were read, so they should not have been shuffled.
+        """
+        return self._write(rows, lambda partition: partition in partitions, batch, kept=kept)
 
     def add_fields(self, *fields: Field) -> None:
         """Add columns without rewriting any data. Rows already stored read as having each column's default."""
@@ -110,7 +115,9 @@ class Table:
         rows: DataFrame,
         is_replaced: Callable[[int | None], bool],
         batch: Batch | None,
+        *,
         key_order: Sequence[str] = (),
+        kept: DataFrame | None = None,
     ) -> Write:
         with self._writing:
             before = self.manifest()
@@ -118,29 +125,26 @@ class Table:
                 return done
             version = before.version + 1
             folder = f"{_WRITE}={version_label(version)}-{uuid4().hex[:12]}"
-            stats = self._save(self._arrange(rows, (before.last_key or 0) + 1, key_order), folder)
+            arranged = self._arrange(rows, (before.last_key or 0) + 1, key_order)
+            stats = self._save(arranged if kept is None else kept.unionByName(arranged), folder)
 
             write = Write(version, folder, stats["rows"])
-            kept = {name: partition for name, partition in before.folders.items() if not is_replaced(partition)}
+            folders = {name: partition for name, partition in before.folders.items() if not is_replaced(partition)}
             if self.spec.partition_by:
-                added = {f"{folder}/{self.spec.partition_by}={value}": value for value in stats["partitions"]}
-            else:
-                added = {folder: None} if write.rows else {}
-            replace(
-                before,
-                version=version,
-                folders={**kept, **added},
-                last_key=max({before.last_key, stats.get("last_key")} - {None}, default=None),
-                batches={**before.batches, batch.source: [batch.number, *write]} if batch else before.batches,
-            ).publish(self._log)
+                folders |= {f"{folder}/{self.spec.partition_by}={value}": value for value in stats["partitions"]}
+            elif write.rows:
+                folders[folder] = None
+            before.after(write, batch, folders, stats.get("last_key")).publish(self._log)
             return write
 
     def _arrange(self, rows: DataFrame, next_key: int, key_order: Sequence[str]) -> DataFrame:
+        """Conform new rows, bring them to the tasks that will write them, and number them."""
         rows, key = self.conform(rows), self.spec.surrogate_key
         if key_order:
             rows = number_rows(rows.drop(key), key, key_order, next_key)
         if self.spec.partition_by and self.spec.gather:
-            slice_number = F.pmod(F.xxhash64(*(self.spec.sort_by[:2] or rows.columns)), F.lit(_SLICES))
+            # Rows that differ only in the last sort column belong next to each other, so they share a slice.
+            slice_number = F.pmod(F.xxhash64(*(self.spec.sort_by[:-1] or rows.columns)), F.lit(_SLICES))
             rows = rows.withColumn("_slice", slice_number).hint("rebalance", self.spec.partition_by, "_slice")
             rows = rows.drop("_slice")
         if key:
@@ -157,7 +161,7 @@ class Table:
         if partition:
             stats.append(F.collect_set(partition).alias("partitions"))
         observation = Observation()
-        rows = rows.observe(observation, *stats)
+        rows = rows.selectExpr(*self.spec.columns).observe(observation, *stats)
         folder_columns = [partition] if partition else []
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*folder_columns, *self.spec.sort_by)

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.dates import hour_start
 from tillhouse.functions.values import holds, one_if
 from tillhouse.jobs.checks import has_unknown_product, tally_sales
-from tillhouse.jobs.sales import Sales, has_valid_values, is_fresh
+from tillhouse.jobs.sales import TRANSACTION, Sales, has_valid_values, is_fresh
 from tillhouse.jobs.sales_loads import NO_TRANSACTION_ID, loadable_sales
 from tillhouse.jobs.summaries import GROUP, store_day_totals
+from tillhouse.operators.lookups import narrowed_to
 from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import DAILY_TOTALS, DISTINCT_SALES, FACT_SALES, QUALITY_MONITOR, QUARANTINED_SALES
 from tillhouse.sources.manifests import Batch
@@ -35,8 +36,9 @@ def drop_resends(warehouse: Warehouse, stg_sales: DataFrame) -> DataStreamWriter
     sale = F.struct(*DISTINCT_SALES.data_columns).alias("sale")
 
     def append_unseen(rows: DataFrame, batch: Batch) -> None:
-        identified = table.conform(rows.where("transaction_id IS NOT NULL").drop("load_date"))
-        seen = table.read(stored_partitions_of(table, identified)).select(sale)
+        identified = rows.where("transaction_id IS NOT NULL")
+        same_months = table.read(stored_partitions_of(table, identified))
+        seen = narrowed_to(identified, same_months, TRANSACTION).select(sale)
         table.append(identified.select(sale).distinct().join(seen, "sale", "left_anti").select("sale.*"), batch)
 
     def store(rows: DataFrame, batch: Batch) -> None:

@@ -28,4 +28,4 @@ def keep_stock_levels(warehouse: Warehouse, stg_inventory: DataFrame, dim_produc
         )
 
     arriving = stock_counts(stg_inventory).withColumn("counts_seen", F.lit(1))
-    return into_table(arriving, table, lambda counts, batch: fold_into(table, counts, summarize, batch))
+    return into_table(arriving, table, lambda counts, batch: fold_into(table, counts, SHELF, summarize, batch))
