@@ -1,8 +1,10 @@
+from datetime import date
+
 import pytest
 
-from tests.support import assert_same_rows, rows_of, table, texts_of
+from tests.support import assert_same_rows, products, rows_of, sale, table, texts_of
 from tillhouse.jobs import change_feed
-from tillhouse.sources.catalog import FACT_SALES, MONTHLY_REPORT, SALES_REPLICA
+from tillhouse.sources.catalog import FACT_SALES, MONTHLY_REPORT, SALES_REPLICA, STG_SALES
 from tillhouse.sources.specs import TableSpec
 
 FACT_ROWS = TableSpec("fact_rows", FACT_SALES.data_fields)
@@ -57,6 +59,15 @@ def test_a_correction_restates_both_of_its_months_once(warehouse, states):
     ]
 
 
+def test_a_feed_built_from_staging_can_be_extended(spark, warehouse):
+    arrivals = [("2025-01-05", 1), ("2025-02-05", 9), ("2025-03-05", 1), ("2025-04-05", 1)]
+    staged = table(spark, STG_SALES, [sale(1, load_date=day, product_id=product) for day, product in arrivals])
+    month_ends = [date(2025, month, 1) for month in (2, 3, 4, 5)]
+    for known_so_far in (2, 4):
+        change_feed.record_history(warehouse, staged, products(spark, 1), month_ends[:known_so_far])
+    assert rows_of(change_feed.read_changes(warehouse), "version", "operation") == [(1, 2), (2, 1), (3, 2)]
+
+
 def test_a_consumer_cannot_run_ahead_of_the_feed(warehouse):
     with pytest.raises(ValueError, match="has not reached version 1"):
         change_feed.update_replica(warehouse, 1)

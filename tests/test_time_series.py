@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import NO_COALESCING, in_order, largest_share, rows_of, settings, table
 from tillhouse.operators.intervals import totals_within
 from tillhouse.operators.sequences import Series, group_runs, with_next
-from tillhouse.operators.smoothing import smooth_exponentially, sum_of_last_days, sum_of_last_rows
+from tillhouse.operators.smoothing import smooth_exponentially, sum_of_last_rows, sum_until_days_ago
 
 START = datetime(2024, 3, 9)
 SERIES = Series(("key",), "time", tiebreak=("id",))
@@ -85,8 +85,8 @@ def test_totals_within_overlapping_reversed_and_open_intervals(spark):
 def test_moving_sums_count_rows_or_days(spark):
     rows = table(spark, "key int, day int, v int", [(1, 1, 1), (1, 2, None), (1, 3, 10), (1, 9, 100), (1, 10, 1000)])
     days = Window.partitionBy("key").orderBy("day")
-    sums = rows.select("day", sum_of_last_rows("v", days, 3), sum_of_last_days("v", days, 7))
-    assert rows_of(sums) == [(1, 1, 1), (2, 1, 1), (3, 11, 11), (9, 110, 110), (10, 1110, 1100)]
+    sums = rows.select("day", sum_of_last_rows("v", days, 3), sum_until_days_ago("v", days, 7))
+    assert rows_of(sums) == [(1, 1, 0), (2, 1, 0), (3, 11, 0), (9, 110, 1), (10, 1110, 11)]
 
 
 @pytest.mark.parametrize("weight", [0.01, 0.25, 0.99])

@@ -7,12 +7,12 @@ the same step as the result, so a version that is delivered again, also after a
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight
 from tillhouse.functions.numbers import sum_or_zero
-from tillhouse.functions.values import literal
+from tillhouse.functions.values import literal, one_if
 from tillhouse.jobs.reports import monthly_totals, year_and_month
 from tillhouse.jobs.sales import PRODUCT, TRANSACTION, Sales, as_fact_rows, fact_values
 from tillhouse.operators.changes import (
@@ -56,19 +56,21 @@ def record_append(warehouse: Warehouse, append: Write) -> Write:
 def record_history(
     warehouse: Warehouse, stg_sales: DataFrame, dim_product: DataFrame, days: Sequence[date], since: date | None = None
 ) -> Write:
-    """Build the feed from staging: version n leads to the fact on the nth day, from the one before it.
+    """Build the feed from staging: version n leads to the fact on the nth of these ascending days.
 
-    Version 1 starts from the fact on `since`, or from nothing. One aggregation finds each transaction's state on all
-    the days, so the whole history costs a single shuffle and no state is joined to another.
+    Version 1 starts from the fact on `since`, or from nothing. No state is built or joined to another: each
+    transaction's latest row per version is compared with the one before it, however many versions there are.
     """
-    staged = _staged_before(stg_sales, dim_product, max(days))
-    row = F.struct("load_date", *staged.drop("load_date", *TRANSACTION).columns)
-    cutoffs = {f"state_{n}": literal(midnight(day) if day else None) for n, day in enumerate((since, *days))}
-    latest = [F.max(F.when(F.col("load_date") < cutoff, row)).alias(state) for state, cutoff in cutoffs.items()]
-    in_fact = {state: F.when(F.col(state)["is_known"], F.struct(*fact_values(F.col(state)))) for state in cutoffs}
-    steps = [F.expr(f"struct({n + 1} AS version, state_{n} AS old, state_{n + 1} AS new)") for n in range(len(days))]
-    states = staged.groupBy(*TRANSACTION).agg(*latest).withColumns(in_fact)
-    return _record(warehouse, change_images(states.select(*TRANSACTION, F.inline(F.array(*steps)))), len(days))
+    starts = [since or date.min, *days[:-1]]
+    version = sum((one_if(F.col("load_date") >= literal(midnight(start))) for start in starts), F.lit(0))
+    staged = _staged_before(stg_sales, dim_product, days[-1]).withColumn("version", version)
+    in_fact = F.when(F.col("is_known"), F.struct(*fact_values()))
+    pairs = (
+        latest_per_key(staged, [*TRANSACTION, "version"], ["load_date"])
+        .select(*TRANSACTION, "version", in_fact.alias("new"))
+        .withColumn("old", F.lag("new").over(Window.partitionBy(*TRANSACTION).orderBy("version")))
+    )
+    return _record(warehouse, change_images(pairs), len(days))
 
 
 def read_changes(warehouse: Warehouse, first: int | None = None, last: int | None = None) -> DataFrame:

@@ -32,15 +32,14 @@ def is_fresh() -> Column:
     return F.expr("load_date - sale_date <= INTERVAL 1 HOUR")
 
 
-def fact_values(sale: Column) -> list[Column]:
-    """The values that the fact keeps of a staged sale, given as a struct. An amount too large for it fails the job."""
-    amount = checked_cast(sale["price"] * sale["quantity"], MONEY)
-    derived = {"sale_date": day_of(sale["sale_date"]), "total_amount": amount}
-    return [derived.get(name, sale[name]).alias(name) for name in FACT_VALUES]
+def fact_values() -> list[ColumnOrName]:
+    """The values that the fact keeps of a staged sale. An amount too large for the fact fails the job."""
+    derived = {"sale_date": day_of("sale_date"), "total_amount": checked_cast(line_amount(), MONEY)}
+    return [derived[name].alias(name) if name in derived else name for name in FACT_VALUES]
 
 
 def as_fact_rows(stg_sales: DataFrame) -> DataFrame:
-    return stg_sales.select(*TRANSACTION, *fact_values(F.struct(*stg_sales.columns)))
+    return stg_sales.select(*TRANSACTION, *fact_values())
 
 
 def summed_measures() -> list[Column]:

@@ -43,7 +43,10 @@ class HistorySql:
         return " UNION ALL ".join(f"SELECT * FROM ({step})" for step in steps)
 
     def merge_by_day(self) -> str:
-        """One whole merge per day of arrival, each starting from the dimension that the one before left."""
+        """One whole merge per day of arrival, each starting from the dimension that the one before left.
+
+        A row without a key keeps the recursion going if the dimension starts out empty.
+        """
         next_day = "(SELECT min(day) FROM days WHERE day > (SELECT max(merged_on) FROM states))"
         one_day = replace(
             self,
@@ -54,11 +57,13 @@ class HistorySql:
         return f"""
         WITH RECURSIVE days AS (SELECT DISTINCT load_date::DATE AS day FROM {self.staging}),
         states AS (
-            SELECT DATE '-infinity' AS merged_on, * FROM {self.dimension}
+            SELECT DATE '-infinity' AS merged_on, *
+            FROM (FROM {self.dimension} UNION ALL BY NAME SELECT false AS is_current)
             UNION ALL
             SELECT {next_day}, * FROM ({one_day.merge()}) WHERE {next_day} IS NOT NULL
         )
-        SELECT * EXCLUDE (merged_on) FROM states QUALIFY merged_on = max(merged_on) OVER ()"""
+        SELECT * EXCLUDE (merged_on) FROM states WHERE {self.key} IS NOT NULL
+        QUALIFY merged_on = max(merged_on) OVER ()"""
 
     def _latest(self) -> str:
         greatest = sql.keep_greatest(self.key, "load_date", *self.attributes)

@@ -31,7 +31,7 @@ SELECT row_number() OVER (
            ORDER BY {sql.folded("scores.metric_category")}, status <> 'Failed', scores.metric_date DESC, metric_id
        ) AS sort_position,
        scores.* EXCLUDE (metric_id), source_system, table_name, column_name, check_description, records_tested,
-       invalid_records, {sql.quotient("invalid_records * 100", "records_tested", 5, 2)} AS error_percentage
+       invalid_records, {sql.quotient("invalid_records::HUGEINT * 100", "records_tested", 5, 2)} AS error_percentage
 FROM ({DQ_METRIC_STATUS_SQL}) AS scores JOIN dq_metrics USING (metric_id)
 WHERE scores.metric_date >= {sql.CLOCK} - INTERVAL 7 DAY
 """

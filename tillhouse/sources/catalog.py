@@ -1,5 +1,7 @@
 """Every table that the warehouse reads or writes."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -340,7 +342,9 @@ MODEL_SCORES = TableSpec(
 )
 
 QUARANTINED_SALES = _quarantine("sales", STG_SALES.fields)
-QUARANTINED_FACT_SALES = _quarantine("fact_sales", _SALE)
+QUARANTINED_FACT_SALES = _quarantine(
+    "fact_sales", tuple(replace(field, type=TOTAL_MONEY) if field.type == MONEY else field for field in _SALE)
+)
 QUARANTINED_COUNTS = _quarantine("counts", FACT_INVENTORY.data_fields)
 QUARANTINED_PRODUCTS = _quarantine("products", (Field("product_id", "bigint"), *_PRODUCT_ATTRIBUTES))
 QUARANTINED_RECORDS = _quarantine(
