@@ -1,5 +1,6 @@
-from tests.support import sale, texts_of, write_inputs
+from tests.support import rows_of, sale, table, texts_of, write_inputs
 from tillhouse.cli import main
+from tillhouse.sources.catalog import FACT_SALES, STG_SALES
 
 
 def test_list_describes_every_plan(capsys):
@@ -18,5 +19,12 @@ def test_run_saves_a_result_as_of_the_given_time(spark, tmp_path):
 def test_sql_sees_only_masked_addresses(spark, tmp_path, capsys):
     # The customer is made up for the test.
     data_dir = write_inputs(tmp_path, dim_customer=[(1, "Ann", "ann@shop.example", None)])
-    main(["sql", "SELECT email FROM dim_customer", "--data", data_dir])
+    main(["sql", "SELECT email FROM dim_customer", "--data", data_dir, "--warehouse", str(tmp_path / "none")])
     assert "|aXXX@XXXX.com|" in capsys.readouterr().out
+
+
+def test_stream_catches_up_and_stops(spark, warehouse, tmp_path):
+    data_dir, inbox = write_inputs(tmp_path / "in", dim_product=[{"product_id": 1}]), str(tmp_path / "inbox")
+    table(spark, STG_SALES, [sale(1), sale(2, product_id=9)]).write.parquet(inbox)
+    main(["stream", "sales_fact", "--files", inbox, "--data", data_dir, "--warehouse", warehouse.root])
+    assert rows_of(warehouse.read(FACT_SALES), "transaction_id") == [(1,)]

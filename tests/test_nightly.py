@@ -3,7 +3,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import crash_once, rows_of, sale, texts_of, write_inputs
+from tests.support import crash_once, rows_of, sale, table, texts_of, write_inputs
 from tillhouse import Inputs, Warehouse
 from tillhouse.cli import main
 from tillhouse.jobs.nightly import NightlyRun
@@ -105,11 +105,9 @@ def test_the_next_night_continues_from_the_stored_tables(spark, inputs, warehous
     NightlyRun(warehouse, inputs, FIRST_NIGHT).run()
     arrived = "2025-07-01 09:00:00"
     new_sales = [sale(1, load_date=arrived), sale(5, sale_date=arrived, load_date=arrived)]
-    grown = {
-        **STAGED,
-        "stg_sales": STAGED["stg_sales"] + new_sales,
-        "stg_products": [(2, "Cup", "Kitchen", 1, arrived)],
-    }
+    table(spark, catalog.STG_SALES, new_sales).write.csv(str(tmp_path / "files"), header=True)
+    main(["ingest", "stg_sales", "--files", str(tmp_path / "files"), "--delivery", "1", "--warehouse", warehouse.root])
+    grown = {**STAGED, "stg_products": [(2, "Cup", "Kitchen", 1, arrived)]}
     NightlyRun(warehouse.reopened(), Inputs(spark, write_inputs(tmp_path / "grown", **grown)), SECOND_NIGHT).run()
     stored = contents(warehouse)
     assert [row[0] for row in stored["fact_sales"]] == [1, 1, 2, 4, 5]

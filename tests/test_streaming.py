@@ -80,13 +80,15 @@ def test_an_older_count_never_replaces_a_newer_one(spark, deliver):
     ]
 
 
-def test_a_replayed_delivery_adds_no_supplier_version(deliver):
+def test_a_replayed_delivery_adds_no_supplier_version(spark, deliver):
     deliveries = [
         [{"supplier_id": 1, "supplier_name": name, "load_date": f"2025-06-0{day}"} for day, name in days]
         for days in ([(1, "A")], [(2, "B"), (3, "C")], [(4, "c "), (5, "A")])
     ]
-    history = deliver(suppliers.keep_supplier_history, catalog.STG_SUPPLIERS, catalog.DIM_SUPPLIER, deliveries)
+    initial = table(spark, catalog.DIM_SUPPLIER, [{"supplier_id": 1, "supplier_name": "Old", "is_current": True}])
+    history = deliver(suppliers.keep_supplier_history, catalog.STG_SUPPLIERS, catalog.DIM_SUPPLIER, deliveries, initial)
     assert texts_of(history, "effective_date", "expiration_date", "supplier_name") == [
+        (None, "2025-06-01", "Old"),
         ("2025-06-01", "2025-06-02", "A"),
         ("2025-06-02", "2025-06-03", "B"),
         ("2025-06-03", "2025-06-05", "C"),

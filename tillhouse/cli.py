@@ -1,8 +1,8 @@
-"""The command line: `python -m tillhouse list | run | nightly | sql`."""
+"""The command line. `python -m tillhouse --help` lists the commands."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -11,10 +11,26 @@ from pyspark.sql import DataFrame
 from tillhouse.jobs.nightly import NightlyRun
 from tillhouse.plans import all_plans
 from tillhouse.session import build_session
+from tillhouse.sources import catalog
+from tillhouse.sources.deliveries import ingest_files
 from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.manifests import Batch
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming import sales, stock, suppliers
+from tillhouse.streaming.batches import arriving_files, catch_up
 from tillhouse.views import create_views
 
+STAGING = {spec.name: spec for spec in catalog.STAGING_TABLES}
+# Each stream with the staging table whose files it reads and the dimension that it needs, if any.
+STREAMS = {
+    "sales_fact": (sales.load_fact, catalog.STG_SALES, catalog.DIM_PRODUCT),
+    "distinct_sales": (sales.drop_resends, catalog.STG_SALES),
+    "daily_totals": (sales.keep_daily_totals, catalog.STG_SALES, catalog.DIM_PRODUCT),
+    "quality_monitor": (sales.monitor_quality, catalog.STG_SALES, catalog.DIM_PRODUCT),
+    "stock_levels": (stock.keep_stock_levels, catalog.STG_INVENTORY, catalog.DIM_PRODUCT),
+    "supplier_history": (suppliers.keep_supplier_history, catalog.STG_SUPPLIERS, catalog.DIM_SUPPLIER),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -23,59 +39,92 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    on_spark = argparse.ArgumentParser(add_help=False)
-    on_spark.add_argument("--data", required=True, help="the folder with the input tables")
-    on_spark.add_argument("--master", help="the Spark master, if spark-submit doesn't set one")
-    with_result = argparse.ArgumentParser(add_help=False)
-    with_result.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
+def _ingest(options: Namespace) -> None:
+    """Land a delivery of CSV files in the warehouse's staging."""
+    warehouse = Warehouse(build_session(options.master), options.warehouse)
+    spec, delivery = STAGING[options.table], Batch(options.table, options.delivery)
+    if warehouse.table(spec).write_of(delivery):
+        print(f"Nothing landed: {spec.name} already has delivery {delivery.number} or a later one")
+        return
+    ingested = ingest_files(warehouse, options.files, spec, delivery)
+    print(f"{ingested.landed} records landed, {ingested.set_aside} set aside")
 
-    parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales and stock warehouse on Spark.")
-    commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="list the plans").set_defaults(command=_list_plans)
 
-    run = commands.add_parser("run", parents=[on_spark, with_result], help="run one plan")
-    run.add_argument("plan", choices=all_plans(), metavar="plan")
-    run.add_argument("--as-of", type=datetime.fromisoformat, help="the business time, for plans that have one")
-    run.set_defaults(command=_run_plan)
+def _nightly(options: Namespace) -> None:
+    """Start or resume a day's nightly run."""
+    spark = build_session(options.master)
+    NightlyRun(Warehouse(spark, options.warehouse), Inputs(spark, options.data), options.as_of or datetime.now()).run()
 
-    nightly = commands.add_parser("nightly", parents=[on_spark], help="start or resume a nightly run")
-    nightly.add_argument("--warehouse", required=True, help="the folder with the stored tables")
-    nightly.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="the run's business time")
-    nightly.set_defaults(command=_run_nightly)
 
-    sql = commands.add_parser("sql", parents=[on_spark, with_result], help="query the tables with Spark SQL")
-    sql.add_argument("statement")
-    sql.add_argument("--warehouse", help="the folder with the stored tables")
-    sql.set_defaults(command=_run_sql)
-    return parser
+def _stream(options: Namespace) -> None:
+    """Keep a table current from a folder in which Parquet files arrive."""
+    spark = build_session(options.master)
+    warehouse, inputs = Warehouse(spark, options.warehouse), Inputs(spark, options.data)
+    job, source, *needed = STREAMS[options.stream]
+    dimensions = [warehouse.read_or(spec, inputs.read(spec)) for spec in needed]
+    query = job(warehouse, arriving_files(spark, options.files, source), *dimensions)
+    if options.every:
+        query.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        catch_up(query)
 
 
-def _list_plans(options: argparse.Namespace) -> None:
+def _sql(options: Namespace) -> None:
+    """Query the inputs and the stored tables with Spark SQL."""
+    spark = build_session(options.master)
+    create_views(Inputs(spark, options.data), Warehouse(spark, options.warehouse))
+    _deliver(spark.sql(options.statement), options.output)
+
+
+def _list(options: Namespace) -> None:
+    """List the plans."""
     for name, plan in all_plans().items():
         print(f"{name:32}{plan.summary}")
 
 
-def _run_plan(options: argparse.Namespace) -> None:
+def _run(options: Namespace) -> None:
+    """Run one plan, without touching any warehouse."""
     plan = all_plans()[options.plan].run
     has_clock = options.as_of and "as_of" in inspect.signature(plan).parameters
     clock = {"as_of": options.as_of} if has_clock else {}
     _deliver(plan(build_session(options.master), options.data, **clock), options.output)
 
 
-def _run_nightly(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
-    NightlyRun(Warehouse(spark, options.warehouse), Inputs(spark, options.data), options.as_of).run()
-
-
-def _run_sql(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
-    create_views(Inputs(spark, options.data), Warehouse(spark, options.warehouse) if options.warehouse else None)
-    _deliver(spark.sql(options.statement), options.output)
-
-
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=False)
+
+
+def _parser() -> ArgumentParser:
+    arguments = {
+        "table": {"choices": STAGING},
+        "stream": {"choices": STREAMS},
+        "statement": {"help": "a SELECT statement"},
+        "plan": {"choices": all_plans(), "metavar": "plan", "help": "one of those that the list command shows"},
+        "--data": {"required": True, "help": "the folder with the input tables"},
+        "--warehouse": {"required": True, "help": "the folder with the stored tables"},
+        "--files": {"required": True, "help": "the folder with the delivered files"},
+        "--delivery": {"required": True, "type": int, "help": "a number above that of any earlier delivery"},
+        "--as-of": {"type": datetime.fromisoformat, "help": "the business time, such as 2025-06-30T23:00"},
+        "--every": {"help": "keep running and look for files this often, such as '5 minutes'"},
+        "--output": {"help": "a new folder for the whole result; without it, the first rows are shown"},
+        "--master": {"help": "the Spark master, if spark-submit doesn't set one"},
+    }
+    commands = {
+        "ingest": (_ingest, "table --files --delivery --warehouse --master"),
+        "nightly": (_nightly, "--data --warehouse --as-of --master"),
+        "stream": (_stream, "stream --files --data --warehouse --every --master"),
+        "sql": (_sql, "statement --data --warehouse --output --master"),
+        "list": (_list, ""),
+        "run": (_run, "plan --data --as-of --output --master"),
+    }
+    parser = ArgumentParser(prog="tillhouse", description="A retail sales and stock warehouse on Spark.")
+    subparsers = parser.add_subparsers(required=True)
+    for name, (command, takes) in commands.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for argument in takes.split():
+            subparser.add_argument(argument, **arguments[argument])
+    return parser

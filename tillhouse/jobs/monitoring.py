@@ -19,10 +19,11 @@ SCORE_COLUMNS = ["metric_date", "metric_category", "metric_name", "metric_value"
 
 
 def with_status(metrics: DataFrame) -> DataFrame:
-    """Measurements with their status. The warehouse's own table stores it; for others, higher counts as better."""
+    """Measurements with `higher_is_better` and `status`. The warehouse's own table stores both; others lack them."""
     if "status" in metrics.columns:
         return metrics
-    return metrics.withColumn("status", threshold_status("metric_value", "threshold_value"))
+    status = threshold_status("metric_value", "threshold_value")
+    return metrics.withColumns({"higher_is_better": F.lit(True), "status": status})
 
 
 def dashboard(metrics: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
@@ -42,6 +43,7 @@ def failure_streaks(metrics: DataFrame) -> DataFrame:
     """Incidents: each unbroken run of failed measurements of one metric in one system, and when it passed again."""
     scored = with_status(metrics).where(F.col("threshold_value").isNotNull())
     series = Series(["source_system", "metric_name"], "metric_date", tiebreak=["metric_id"])
+    worst = F.when(F.bool_and("higher_is_better"), F.min("metric_value")).otherwise(F.max("metric_value"))
     return (
         group_runs(scored, series, F.col("status") == "Failed", ended_at="recovered_at")
         .agg(
@@ -49,7 +51,7 @@ def failure_streaks(metrics: DataFrame) -> DataFrame:
             F.min("metric_date").alias("first_failed"),
             F.max("metric_date").alias("last_failed"),
             F.count("*").alias("failures"),
-            F.min("metric_value").alias("worst_value"),
+            worst.alias("worst_value"),
         )
         .select(
             "first_metric_id", *series.keys, "first_failed", "last_failed", "failures", "worst_value", "recovered_at"

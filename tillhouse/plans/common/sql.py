@@ -35,6 +35,6 @@ def ascending(*columns: str) -> str:
 
 def quotient(numerator: str, denominator: str, precision: int, scale: int) -> str:
     """A quotient of amounts or counts, rounded half away from zero. DuckDB's own division would give a double."""
-    top, bottom = f"(({numerator}) * 100)::HUGEINT", f"nullif((({denominator}) * 100)::HUGEINT, 0)"
+    top, bottom = (f"(({term})::DECIMAL(30,2) * 100)::HUGEINT" for term in (numerator, f"nullif({denominator}, 0)"))
     units = f"sign({top}) * sign({bottom}) * ((2 * abs({top}) * {10**scale} + abs({bottom})) // (2 * abs({bottom})))"
     return f"TRY_CAST(({units})::DECIMAL(30,0) * {10**-scale:.{scale}f} AS DECIMAL({precision},{scale}))"

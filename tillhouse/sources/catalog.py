@@ -351,11 +351,9 @@ QUARANTINED_RECORDS = _quarantine(
     "records", (Field("table_name", "string"), Field("file_path", "string"), Field("raw_text", "string"))
 )
 
+STAGING_TABLES = (STG_SALES, STG_INVENTORY, STG_PRODUCTS, STG_SUPPLIERS)
 INPUT_TABLES = (
-    STG_SALES,
-    STG_INVENTORY,
-    STG_PRODUCTS,
-    STG_SUPPLIERS,
+    *STAGING_TABLES,
     DIM_PRODUCT,
     DIM_SUPPLIER,
     DIM_CUSTOMER,
@@ -366,10 +364,7 @@ INPUT_TABLES = (
     RECORDED_METRICS,
 )
 STORED_TABLES = (
-    STG_SALES,
-    STG_INVENTORY,
-    STG_PRODUCTS,
-    STG_SUPPLIERS,
+    *STAGING_TABLES,
     CLEANSED_SALES,
     CLEANSED_PRODUCTS,
     ACCEPTED_SALES,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.stacking import labelled
 from tillhouse.scratch import materialize
-from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import QUARANTINED_RECORDS
 from tillhouse.sources.manifests import Batch
 from tillhouse.sources.specs import TableSpec
@@ -48,9 +47,6 @@ def ingest_files(warehouse: Warehouse, folder: str, spec: TableSpec, batch: Batc
     parsed = materialize(read_delivery(warehouse.spark, folder, spec))
     readable = parsed.where(F.col("raw_text").isNull()).select(*spec.columns)
     unreadable = labelled(parsed.select("file_path", "raw_text").where("raw_text IS NOT NULL"), table_name=spec.name)
-    landed, set_aside = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.table(spec).append(readable, batch),
-        lambda: warehouse.set_aside(QUARANTINED_RECORDS, unreadable, "unreadable", batch),
-    )
-    return Ingested(landed.rows, set_aside.rows)
+    # The quarantine goes first, so that a delivery that has landed is complete.
+    set_aside = warehouse.set_aside(QUARANTINED_RECORDS, unreadable, "unreadable", batch)
+    return Ingested(warehouse.table(spec).append(readable, batch).rows, set_aside.rows)

@@ -39,6 +39,14 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether the table has ever been written, be it with no rows."""
+        return self.table(spec).manifest().version > 0
+
+    def read_or(self, spec: TableSpec, initial: DataFrame) -> DataFrame:
+        """The stored table or, until it is first written, the rows that it is to start from."""
+        return self.read(spec) if self.has(spec) else initial
+
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table with these rows and read it back."""
         self.table(spec).replace(rows)

@@ -11,8 +11,8 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import into_table
 
 
-def keep_supplier_history(warehouse: Warehouse, stg_suppliers: DataFrame) -> DataStreamWriter:
-    """Merge each day's delivery into the stored supplier dimension, as of that day.
+def keep_supplier_history(warehouse: Warehouse, stg_suppliers: DataFrame, dim_supplier: DataFrame) -> DataStreamWriter:
+    """Merge each day's delivery as of that day into the stored dimension, which starts out as `dim_supplier`.
 
     Days must arrive in order and each day whole. A micro-batch may hold any number of them, so catching up after a
     pause costs one merge and gives the same history as merging them one by one.
@@ -20,6 +20,7 @@ def keep_supplier_history(warehouse: Warehouse, stg_suppliers: DataFrame) -> Dat
     dimension = warehouse.table(DIM_SUPPLIER)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        dimension.replace(History(dimension.read(), SUPPLIER_TRACKING).merge_by_day(rows), batch)
+        history = History(warehouse.read_or(DIM_SUPPLIER, dim_supplier), SUPPLIER_TRACKING)
+        dimension.replace(history.merge_by_day(rows), batch)
 
     return into_table(stg_suppliers, dimension, store)

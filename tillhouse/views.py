@@ -1,21 +1,22 @@
 """The warehouse as Spark SQL views, for ad hoc questions."""
 
 from tillhouse.jobs.customers import analyst_view
-from tillhouse.sources.catalog import DIM_CUSTOMER, INPUT_TABLES, STORED_TABLES
+from tillhouse.sources.catalog import DIM_CUSTOMER, INPUT_TABLES, STAGING_TABLES, STORED_TABLES
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.warehouse import Warehouse
 
 
-def create_views(inputs: Inputs, warehouse: Warehouse | None = None, *, unmasked: bool = False) -> list[str]:
+def create_views(inputs: Inputs, warehouse: Warehouse, *, unmasked: bool = False) -> list[str]:
     """Make a temporary view of each table as it is now, and return their names.
 
-    A table that the warehouse has written takes the place of the input of the same name. Customers' email addresses
-    are masked unless asked otherwise.
+    Ingested deliveries are added to the staging tables among the inputs, and any other stored table takes the place of
+    the input of the same name. Customers' email addresses are masked unless asked otherwise.
     """
     tables = {spec.name: inputs.read(spec) for spec in INPUT_TABLES if inputs.has(spec)}
-    if warehouse is not None:
-        stored = [warehouse.table(spec) for spec in STORED_TABLES]
-        tables |= {table.spec.name: table.read() for table in stored if table.manifest().version}
+    for spec in filter(warehouse.has, STORED_TABLES):
+        adds_to_input = spec in STAGING_TABLES and spec.name in tables
+        stored = warehouse.read(spec)
+        tables[spec.name] = tables[spec.name].unionByName(stored) if adds_to_input else stored
     for name, rows in tables.items():
         shown = analyst_view(rows, unmasked=unmasked) if name == DIM_CUSTOMER.name else rows
         shown.createOrReplaceTempView(name)
