@@ -9,7 +9,7 @@ from tillhouse.cli import main
 from tillhouse.jobs.nightly import NightlyRun
 from tillhouse.sources import catalog
 
-FIRST_NIGHT, SECOND_NIGHT = datetime(2025, 6, 30, 23), datetime(2025, 7, 1, 23)
+FIRST_NIGHT, LATER_NIGHT = datetime(2025, 6, 30, 23), datetime(2025, 7, 2, 23)
 DATA_TABLES = (
     catalog.DIM_PRODUCT,
     catalog.DIM_SUPPLIER,
@@ -91,7 +91,7 @@ def test_a_run_that_crashes_in_every_phase_ends_like_an_unbroken_one(inputs, unb
         with crash_once(monkeypatch, after_writing=spec), pytest.raises(OSError, match="power cut"):
             NightlyRun(warehouse.reopened(), inputs, FIRST_NIGHT).run()
     with pytest.raises(RuntimeError, match="the run of 2025-06-30 is unfinished"):
-        NightlyRun(warehouse.reopened(), inputs, SECOND_NIGHT).run()
+        NightlyRun(warehouse.reopened(), inputs, LATER_NIGHT).run()
     run = NightlyRun(warehouse.reopened(), inputs, FIRST_NIGHT)
     run.run()
     assert contents(warehouse) == contents(unbroken)
@@ -101,19 +101,26 @@ def test_a_run_that_crashes_in_every_phase_ends_like_an_unbroken_one(inputs, unb
     assert audit["Sales ETL", "Failed"] == 1
 
 
-def test_the_next_night_continues_from_the_stored_tables(spark, inputs, warehouse, tmp_path):
+def test_a_later_run_takes_up_what_arrived_since_and_nothing_else(spark, inputs, warehouse, tmp_path):
     NightlyRun(warehouse, inputs, FIRST_NIGHT).run()
-    arrived = "2025-07-01 09:00:00"
-    new_sales = [sale(1, load_date=arrived), sale(5, sale_date=arrived, load_date=arrived)]
-    table(spark, catalog.STG_SALES, new_sales).write.csv(str(tmp_path / "files"), header=True)
-    main(["ingest", "stg_sales", "--files", str(tmp_path / "files"), "--delivery", "1", "--warehouse", warehouse.root])
-    grown = {**STAGED, "stg_products": [(2, "Cup", "Kitchen", 1, arrived)]}
-    NightlyRun(warehouse.reopened(), Inputs(spark, write_inputs(tmp_path / "grown", **grown)), SECOND_NIGHT).run()
+    day_without_a_run, arrived = "2025-07-01", "2025-07-01 09:00:00"
+    deliveries = {
+        catalog.STG_SALES: [sale(1, load_date=arrived), sale(5, sale_date=arrived, load_date=arrived)],
+        catalog.STG_PRODUCTS: [(1, "Desk Lamp", "Office Furniture", 1, arrived)],
+        catalog.STG_INVENTORY: [(3, 1, 1, arrived, 4, day_without_a_run)],
+    }
+    for spec, rows in deliveries.items():
+        files = str(tmp_path / spec.name)
+        table(spark, spec, rows).write.csv(files, header=True)
+        main(["ingest", spec.name, "--files", files, "--delivery", "1", "--warehouse", warehouse.root])
+
+    NightlyRun(warehouse.reopened(), inputs, LATER_NIGHT).run()
     stored = contents(warehouse)
     assert [row[0] for row in stored["fact_sales"]] == [1, 1, 2, 4, 5]
     assert [row[3] for row in stored["fact_sales_changes"] if row[0] == 2] == [5]
-    assert [(row[1], row[4]) for row in stored["dim_product"] if row[6]] == [
-        ("Lamp", "2025-06-30"),
-        ("Cup", "2025-07-01"),
+    assert [(row[1], row[2], row[4]) for row in stored["dim_product"] if row[6]] == [
+        ("Desk Lamp", "Furniture", "2025-07-02"),
+        ("Mug", "Kitchen", "2025-06-30"),
     ]
-    assert len(stored["fact_inventory"]) == 1 and len(stored["fact_daily_summary"]) == 3
+    assert [row[3] for row in stored["fact_inventory"]] == [6, 4]
+    assert [row[0] for row in stored["fact_daily_summary"]] == ["2025-06-30", "2025-06-30", "2025-07-01"]

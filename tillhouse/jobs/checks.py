@@ -109,7 +109,7 @@ def validate_sales(
         "invalid_date": on_days("sale_date", trading_since, today),
     }
     flagged = flag_matching(stg_sales, dim_product, PRODUCT, "is_known")
-    judged = flagged.select(*stg_sales.columns, constraints.unmet(requirements).alias("reasons"))
+    tested = flagged.select(*stg_sales.columns, constraints.unmet(requirements).alias("reasons"))
 
     def store(job_name: str, spec: TableSpec, rows: DataFrame) -> int:
         with audited(warehouse, job_name) as run:
@@ -118,8 +118,8 @@ def validate_sales(
 
     accepted, quarantined = side_by_side(
         warehouse.spark,
-        lambda: store("Sales Validation - Accepted", ACCEPTED_SALES, judged.where("reasons = ''")),
-        lambda: store("Sales Validation - Quarantined", QUARANTINED_SALES, judged.where("reasons <> ''")),
+        lambda: store("Sales Validation - Accepted", ACCEPTED_SALES, tested.where("reasons = ''")),
+        lambda: store("Sales Validation - Quarantined", QUARANTINED_SALES, tested.where("reasons <> ''")),
     )
     return Validated(accepted, quarantined)
 

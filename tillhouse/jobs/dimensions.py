@@ -48,10 +48,16 @@ def load_products(warehouse: Warehouse, stg_products: DataFrame) -> Write:
 
 
 def refresh_products(
-    warehouse: Warehouse, dim_product: DataFrame, stg_products: DataFrame, today: date, batch: Batch | None = None
+    warehouse: Warehouse,
+    dim_product: DataFrame,
+    stg_products: DataFrame,
+    today: date,
+    batch: Batch | None = None,
+    *,
+    aliases_since: date | None = None,
 ) -> Write:
     """Cleanse staged categories, merge the records into `dim_product` and store the result as the dimension."""
-    merged = History(dim_product, PRODUCT_TRACKING).merge(cleanse_products(stg_products, today), today)
+    merged = History(dim_product, PRODUCT_TRACKING).merge(cleanse_products(stg_products, today, aliases_since), today)
     return warehouse.table(DIM_PRODUCT).replace(merged, batch)
 
 

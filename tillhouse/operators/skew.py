@@ -30,7 +30,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for keys big enough to fill half a shuffle partition, or None if there are none.
 
     Keys are measured on a sample of the key columns, and at most two per shuffle partition can qualify. The answer
-    only steers how work is split: a key judged wrongly either way never changes a result.
+    only steers how work is split: a key classed wrongly either way never changes a result.
     """
     if size_in_bytes(rows) < _MIN_TABLE_BYTES:
         return None

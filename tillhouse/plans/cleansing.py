@@ -15,7 +15,8 @@ from tillhouse.sources.catalog import CLEANSED_PRODUCTS, CLEANSED_SALES, REPAIRE
 def clean_category_aliases(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Give known aliases of a category its standard spelling, on product records staged today."""
     inputs, warehouse = trial(spark, data_dir, as_of)
-    return warehouse.publish(CLEANSED_PRODUCTS, cleansing.resolve_category_aliases(inputs.stg_products, as_of.date()))
+    today = as_of.date()
+    return warehouse.publish(CLEANSED_PRODUCTS, cleansing.resolve_category_aliases(inputs.stg_products, today, today))
 
 
 CLEAN_CATEGORY_ALIASES_SQL = f"""
