@@ -66,6 +66,19 @@ def test_membership_splits_rows_exactly(spark):
     assert rows_of(flag_matching(rows, known, ["key"], "known")) == [(None, False), (1, True), (1, True), (2, False)]
 
 
+@pytest.mark.parametrize(("lacking", "avoids_shuffle"), [(10, True), (9_000, False)])
+def test_membership_in_a_large_table_needs_no_shuffle_if_it_lacks_few_keys(spark, lacking, avoids_shuffle):
+    rows = spark.range(10_001).selectExpr("id", "nullif(id, 10000) AS key")
+    known = spark.range(lacking, 20_000).toDF("key")
+    is_known = F.coalesce(F.col("key") >= lacking, F.lit(False))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        kept = matching(rows, known, ["key"])
+        assert ("hashpartitioning" not in physical_plan(kept)) == avoids_shuffle
+        assert_same_rows(kept, rows.where(is_known))
+        assert_same_rows(not_matching(rows, known, ["key"]), rows.where(~is_known))
+        assert_same_rows(flag_matching(rows, known, ["key"], "known"), rows.withColumn("known", is_known))
+
+
 @pytest.mark.parametrize(("listed", "kept"), [([1], [2]), ([], [None, 1, 2]), ([1, None], [])])
 def test_not_in_follows_sql(spark, listed, kept):
     rows = table(spark, "key int", [(1,), (2,), (None,)])

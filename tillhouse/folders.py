@@ -31,14 +31,10 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
-
-    def move(self, name: str, new_name: str) -> None:
-        """Rename a file or subfolder to a name that is still free."""
-        if self.exists(new_name):
-            raise FileExistsError(f"{self.path}/{new_name} already exists")
-        if not self._files.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name} already exists")
+        if not self._files.rename(self._child(draft), self._child(name)):
+            raise OSError(f"could not create {self.path}/{name}")
 
     def temporary_subfolder(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that lasts until the application ends, and return its path."""

@@ -60,6 +60,7 @@ def audited(warehouse: Warehouse, job_name: str, batch: Batch | None = None) ->
 
 
 def successful_runs(etl_audit: DataFrame, job_name: str = SALES_JOB) -> DataFrame:
+    """A job's successful runs, however its name and the status were spelled."""
     return etl_audit.where(text_is("job_name", job_name) & text_is("status", SUCCESS))
 
 

@@ -76,6 +76,7 @@ def sales_checks(stg_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
 def log_sales_checks(
     warehouse: Warehouse, stg_sales: DataFrame, dim_product: DataFrame, batch: Batch | None = None
 ) -> Write:
+    """Append the three entries of `sales_checks` to the audit table."""
     return warehouse.table(ETL_AUDIT).append(sales_checks(stg_sales, dim_product), batch)
 
 

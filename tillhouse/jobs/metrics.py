@@ -184,22 +184,27 @@ def sales_rules(trading_since: date, today: date) -> dict[Metric, Column]:
 
 
 def name_completeness(stg_products: DataFrame, metric: Metric = NAME_COMPLETENESS) -> DataFrame:
+    """Even an empty name counts as present."""
     return score_rows(stg_products, {metric: F.col("product_name").isNotNull()})
 
 
 def known_products(stg_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Any version makes a product known; a sale without a product is invalid."""
     return score_membership(stg_sales.select(*PRODUCT), dim_product.select(*PRODUCT), KNOWN_PRODUCTS)
 
 
 def unique_codes(product_catalog: DataFrame) -> DataFrame:
+    """Codes that differ only in case or trailing spaces are the same code."""
     return score_uniqueness(product_catalog, "product_code", UNIQUE_CODES)
 
 
 def duplicate_emails(dim_customer: DataFrame) -> DataFrame:
+    """Every use of an address after its first is a duplicate, also of the empty one."""
     return score_uniqueness(dim_customer, "email", DUPLICATE_EMAILS)
 
 
 def price_consistency(stg_sales: DataFrame, product_catalog: DataFrame) -> DataFrame:
+    """A sale is valid if its price equals any of its product's list prices."""
     charged, listed = stg_sales.select(*PRODUCT, "price"), product_catalog.select(*PRODUCT, "list_price")
     return score_membership(charged, listed, PRICE_CONSISTENCY)
 
@@ -216,11 +221,13 @@ def on_time_loads(etl_audit: DataFrame, job_name: str = SALES_JOB, deadline: tim
 
 
 def postal_accuracy(dim_customer: DataFrame, master_codes: DataFrame) -> DataFrame:
+    """A customer without a postal code is invalid."""
     codes = dim_customer.select(fold("postal_code").alias("code"))
     return score_membership(codes, listed_codes(master_codes, "postal"), POSTAL_ACCURACY)
 
 
 def category_accuracy(dim_product: DataFrame, master_codes: DataFrame) -> DataFrame:
+    """Categories are tested as stored, without cleansing."""
     codes = dim_product.where("is_current").select(fold("category").alias("code"))
     return score_membership(codes, listed_codes(master_codes, "category"), CATEGORY_ACCURACY)
 
@@ -237,18 +244,20 @@ def staging_metrics(stg_products: DataFrame, stg_sales: DataFrame) -> DataFrame:
 
 
 def sales_scorecard(stg_sales: DataFrame, dim_product: DataFrame, trading_since: date, today: date) -> DataFrame:
-    """The two scans read different columns, so together they read staging once."""
+    """The five metrics of staged sales. The two scans read different columns, so together they read staging once."""
     return stack([score_rows(stg_sales, sales_rules(trading_since, today)), known_products(stg_sales, dim_product)])
 
 
 def product_scorecard(
     stg_products: DataFrame, product_catalog: DataFrame, dim_product: DataFrame, master_codes: DataFrame
 ) -> DataFrame:
+    """Names, unique codes and listed categories."""
     accuracy = category_accuracy(dim_product, master_codes)
     return stack([name_completeness(stg_products), unique_codes(product_catalog), accuracy])
 
 
 def customer_scorecard(dim_customer: DataFrame, master_codes: DataFrame) -> DataFrame:
+    """Duplicate email addresses and listed postal codes."""
     return stack([duplicate_emails(dim_customer), postal_accuracy(dim_customer, master_codes)])
 
 

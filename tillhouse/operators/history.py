@@ -37,7 +37,7 @@ class Tracking:
 
 
 class History:
-    """A dimension's versions, and the ways in which staged records extend them."""
+    """A dimension's versions, and the ways in which staged records extend them. Nothing is written."""
 
     def __init__(self, versions: DataFrame, tracking: Tracking):
         self._versions = versions
@@ -53,7 +53,7 @@ class History:
         the columns that aren't tracked. Merging the same records again changes nothing.
         """
         latest = self._latest_records(staged)
-        replaced = F.array(self._row(_expired(today)), self._successor(today))
+        replaced = F.array(self._row(_expired(today)), self._row(self._opened(today)))
         versions = F.when(self._is_changed(), replaced).otherwise(F.array(self._row({})))
         updated = lookup(self._current, latest, [self._tracking.key]).select(F.inline(versions))
         return stack([self._past, updated, self._first_versions(latest, today)])
@@ -61,7 +61,7 @@ class History:
     def new_versions(self, staged: DataFrame, today: date) -> DataFrame:
         """Only the successors that `merge` adds."""
         compared = lookup(self._current, self._latest_records(staged), [self._tracking.key], "inner")
-        return compared.where(self._is_changed()).select(self._successor(today).alias("_row")).select("_row.*")
+        return compared.where(self._is_changed()).withColumns(self._opened(today)).select(*self._types)
 
     def new_members(self, staged: DataFrame, today: date) -> DataFrame:
         """Only the first versions that `merge` adds, for members that have no row at all."""
@@ -88,41 +88,47 @@ class History:
         Each member's records are reduced to one per day, so the list that is replayed is no longer than the number of
         days caught up. Records without an arrival time are skipped.
         """
+        records = self._daily_records(staged)
+        known = lookup(self._current, records, [self._tracking.key]).withColumn("_start", self._state())
+        unknown = self._unknown(records).withColumn("_start", F.col("_records")[0])
+        return self._past.unionByName(self._replay(known.unionByName(unknown, allowMissingColumns=True)))
+
+    def _latest_records(self, staged: DataFrame) -> DataFrame:
+        """Per member, its latest staged attributes as the struct `_record`."""
         key, attributes, arrival = self._tracking.key, self._tracking.attributes, self._tracking.arrival
-        dated = staged.where(F.col(key).isNotNull() & F.col(arrival).isNotNull())
-        dated = dated.select(key, day_of(arrival).alias("effective_date"), arrival, *attributes)
-        state = F.struct("effective_date", *attributes)
+        identified = staged.where(F.col(key).isNotNull())
+        return identified.groupBy(key).agg(F.max(F.struct(arrival, *attributes)).alias("_record"))
+
+    def _daily_records(self, staged: DataFrame) -> DataFrame:
+        """Per member, the list `_records` with each day's latest staged attributes, oldest first."""
+        key, attributes, arrival = self._tracking.key, self._tracking.attributes, self._tracking.arrival
+        dated = staged.where(F.col(key).isNotNull() & F.col(arrival).isNotNull()).select(
+            key, day_of(arrival).alias("effective_date"), arrival, *attributes
+        )
         daily = latest_per_key(dated, [key, "effective_date"], [arrival])
-        records = daily.groupBy(key).agg(F.sort_array(F.collect_list(state)).alias("_records"))
+        return daily.groupBy(key).agg(F.sort_array(F.collect_list(self._state())).alias("_records"))
 
-        known = lookup(self._current, records, [key]).withColumn("_start", state)
-        unknown = self._unknown(records).withColumns({"_start": F.col("_records")[0], "is_current": F.lit(True)})
+    def _replay(self, members: DataFrame) -> DataFrame:
+        """The versions that arise from the state `_start` as each of the `_records` is compared with the newest."""
 
         def add_if_changed(states: Column, record: Column) -> Column:
             changed = self._differ(F.element_at(states, -1), record)
             return F.when(changed, F.array_append(states, record)).otherwise(states)
 
         unchanged = F.array("_start")
-        states = F.coalesce(F.aggregate("_records", unchanged, add_if_changed), unchanged)
         replaced_on = F.get("_states", F.col("_number") + 1)["effective_date"]
         version = {
-            **{name: F.col("_state")[name] for name in ("effective_date", *attributes)},
+            **{name: F.col("_state")[name] for name in ("effective_date", *self._tracking.attributes)},
             "expiration_date": F.coalesce(replaced_on, F.when(F.col("_number") == 0, F.col("expiration_date"))),
             "is_current": replaced_on.isNull(),
         }
-        replayed = (
-            known.unionByName(unknown, allowMissingColumns=True)
-            .withColumn("_states", states)
-            # The list is never empty, but a plain explode would replay it once more just to check that.
+        return (
+            members.withColumn("_states", F.coalesce(F.aggregate("_records", unchanged, add_if_changed), unchanged))
+            # The list is never empty, but a plain explode would compute it once more just to check that.
             .select("*", F.posexplode_outer("_states").alias("_number", "_state"))
             .withColumns(version)
+            .select(*self._types)
         )
-        return self._past.unionByName(replayed.select(*self._types))
-
-    def _latest_records(self, staged: DataFrame) -> DataFrame:
-        key, attributes, arrival = self._tracking.key, self._tracking.attributes, self._tracking.arrival
-        identified = staged.where(F.col(key).isNotNull())
-        return identified.groupBy(key).agg(F.max(F.struct(arrival, *attributes)).alias("_record"))
 
     def _unknown(self, members: DataFrame) -> DataFrame:
         key = self._tracking.key
@@ -130,16 +136,21 @@ class History:
 
     def _first_versions(self, latest: DataFrame, today: date) -> DataFrame:
         blanks = {name: F.lit(None).cast(kind) for name, kind in self._types.items() if name != self._tracking.key}
-        return self._unknown(latest).withColumns(blanks).select(self._successor(today).alias("_row")).select("_row.*")
+        return self._unknown(latest).withColumns({**blanks, **self._opened(today)}).select(*self._types)
 
-    def _successor(self, today: date) -> Column:
+    def _opened(self, today: date) -> dict[str, Column]:
+        """The columns of a version that begins today with the attributes of `_record`."""
         staged = {name: F.col(f"_record.{name}") for name in self._tracking.attributes}
         validity = {"effective_date": literal(today), "expiration_date": F.lit(None).cast("date")}
-        return self._row({**staged, **validity, "is_current": F.lit(True)})
+        return {**staged, **validity, "is_current": F.lit(True)}
 
     def _row(self, changes: Mapping[str, Column]) -> Column:
+        """The stored version as a struct, with some columns changed."""
         return F.struct(*[changes[name].alias(name) if name in changes else name for name in self._types])
 
+    def _state(self) -> Column:
+        return F.struct("effective_date", *self._tracking.attributes)
+
     def _is_changed(self) -> Column:
         record = F.col("_record")
         return record.isNotNull() & self._differ(F.struct(*self._tracking.attributes), record)

@@ -1,8 +1,9 @@
 """Joins from many rows to a table that may itself be too large to broadcast.
 
-Each join broadcasts the table if its size allows. Beyond that, rows are either summed per key before they are
-shuffled or, where every row must survive, their hot keys are salted. Adaptive execution alone is not enough: it
-leaves a skewed join as it is when one side comes straight from an aggregation, as a lookup table usually does.
+Each join broadcasts the table if its size allows. Beyond that, rows that will be summed are merged per key before
+they are shuffled, a membership test broadcasts the keys that the table lacks, and as a last resort hot keys are salted.
+Adaptive execution alone is not enough: it leaves a skewed join as it is when one side comes straight from an
+aggregation, as a lookup table usually does.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import holds
-from tillhouse.operators.skew import fits_broadcast, hot_keys, shuffle_width, size_in_bytes
+from tillhouse.operators.constraints import missing_parents
+from tillhouse.operators.skew import broadcast_limit, fits_broadcast, hot_keys, shuffle_width, size_in_bytes
+from tillhouse.scratch import materialize
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _SALTS_PER_PARTITION = 4
@@ -54,16 +57,22 @@ def key_set(table: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
 
 def matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows whose key occurs in the table. Repeats in the table never multiply them; null keys drop out."""
+    if (flagged := _flag_by_absent_keys(rows, table, on, "_found")) is not None:
+        return flagged.where("_found").drop("_found")
     return lookup(rows, table.select(*on), on, "left_semi")
 
 
 def not_matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Exactly the rows that `matching` drops, those with a null key included."""
+    if (flagged := _flag_by_absent_keys(rows, table, on, "_found")) is not None:
+        return flagged.where("NOT _found").drop("_found")
     return lookup(rows, table.select(*on), on, "left_anti")
 
 
 def flag_matching(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """All rows, with a column `flag` that tells whether their key occurs in the table."""
+    if (flagged := _flag_by_absent_keys(rows, table, on, flag)) is not None:
+        return flagged
     return lookup(rows, key_set(table, on, flag), on).withColumn(flag, holds(flag))
 
 
@@ -93,6 +102,21 @@ def narrowed_to(batch: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
     return table if keys is None else table.join(keys, list(on), "left_semi")
 
 
+def _flag_by_absent_keys(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str) -> DataFrame | None:
+    """Test membership in a table that is too large to broadcast by broadcasting the keys that it lacks.
+
+    Those are usually few, and finding them shuffles only distinct keys. Returns None if this way doesn't apply.
+    """
+    keys = table.select(*on)
+    if fits_broadcast(keys) or broadcast_limit(keys) < 0:
+        return None
+    absent = materialize(missing_parents(rows, keys, on).select(*on))
+    if not fits_broadcast(absent):
+        return None
+    found = F.expr(" AND ".join(["_absent IS NULL", *[f"{key} IS NOT NULL" for key in on]]))
+    return lookup(rows, absent.withColumn("_absent", F.lit(True)), on).select(*rows.columns, found.alias(flag))
+
+
 def _in_order_of(rows: DataFrame, joined: DataFrame) -> DataFrame:
     """Undo a join's moving of its keys to the front."""
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))

@@ -17,9 +17,13 @@ def size_in_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(table: DataFrame) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if the session allows no broadcasts."""
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return size_in_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return size_in_bytes(table) <= broadcast_limit(table)
 
 
 def shuffle_width(rows: DataFrame) -> int:

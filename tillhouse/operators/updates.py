@@ -24,10 +24,11 @@ def update_from(
     condition: Column,
     flag: str,
 ) -> DataFrame:
-    """Assign to columns on rows that have a source row and meet the condition; the column `flag` tells which did.
+    """Assign to columns on rows that meet the condition and have a source row; the column `flag` tells which did.
 
-    `source` must hold each key at most once, so that the number of rows never changes. The assignments and the
-    condition may use its other columns.
+    `source` must hold each key at most once, so that the number of rows never changes, and the assignments may use its
+    other columns. The condition may not: rows that don't meet it bypass the join.
     """
-    joined = lookup(rows, source.withColumn(flag, F.lit(True)), on).withColumn(flag, holds(F.col(flag) & condition))
-    return update_where(joined, assignments, F.col(flag)).select(*rows.columns, flag)
+    joined = lookup(rows.where(condition), source.withColumn(flag, F.lit(True)), on).withColumn(flag, holds(flag))
+    updated = update_where(joined, assignments, F.col(flag)).select(*rows.columns, flag)
+    return rows.where(~holds(condition)).withColumn(flag, F.lit(False)).unionByName(updated)

@@ -18,6 +18,7 @@ TRADING_SINCE = date(2024, 1, 1)
 
 
 def trial(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> tuple[Inputs, Warehouse]:
+    """The inputs, and an empty warehouse whose clock stands at `as_of`."""
     return Inputs(spark, data_dir), Warehouse.temporary(spark, as_of)
 
 
@@ -31,9 +32,11 @@ def read_back(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
 
 
 def month_start(as_of: datetime, months_later: int = 0) -> date:
+    """The first day of the month of `as_of`, or of one before or after it."""
     year, month = divmod(as_of.year * 12 + as_of.month - 1 + months_later, 12)
     return date(year, month + 1, 1)
 
 
 def staged_before(day: date) -> Column:
+    """Whether a row arrived before the day began; unknown without an arrival time."""
     return F.col("load_date") < literal(midnight(day))
