@@ -75,6 +75,7 @@ def job_health(etl_audit: DataFrame) -> DataFrame:
     runs = etl_audit.withColumn("job", F.struct(fold("job_name").alias("name")))
     marks = runs.where(succeeded).groupBy("job").agg(F.max("end_time").alias("mark"))
     since_mark = F.col("mark").isNull() | (F.col("start_time") > F.col("mark"))
+    seconds = seconds_between("start_time", "end_time")
     return (
         lookup(runs, marks, ["job"])
         .groupBy(F.col("job.name").alias("job_name"))
@@ -85,7 +86,7 @@ def job_health(etl_audit: DataFrame) -> DataFrame:
             sum_or_zero(F.when(succeeded, F.col("rows_affected"))).alias("rows_loaded"),
             F.max("mark").alias("last_success"),
             F.count_if(failed & since_mark).alias("failures_since"),
-            F.avg(seconds_between("start_time", "end_time").cast("double")).alias("mean_seconds"),
+            F.try_divide(F.sum(seconds).cast("double"), F.count(seconds)).alias("mean_seconds"),
         )
     )
 

@@ -40,7 +40,8 @@ def forecast_demand(sales: Sales, history_from: date, first_week: date, weeks: i
             "product_id",
             F.date_add(literal(first_week), F.col("week") * 7).alias("week_start"),
             "actual_units",
-            F.expm1(F.greatest(level, F.lit(0.0))).alias("forecast_units"),
+            # Further digits would only show the order in which tasks happened to add up floating-point numbers.
+            F.round(F.expm1(F.greatest(level, F.lit(0.0))), 4).alias("forecast_units"),
             "last_week_units",
         )
     )
