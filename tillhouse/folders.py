@@ -24,11 +24,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._files.create(self._child(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name):
@@ -36,12 +39,19 @@ class Folder:
         if not self._files.rename(self._child(draft), self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
-    def temporary_subfolder(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that lasts until the application ends, and return its path."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(self._child(name))
-        self._files.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
-
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)

@@ -1,12 +1,19 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.folders import Folder
+from tillhouse.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("folders_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,15 +30,61 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the shared one. It lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).temporary_subfolder(f"tillhouse-{purpose}")
+    return TemporaryFolder(spark, shared_folder(spark), f"tillhouse-{purpose}").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back.
+    """Compute `rows` once and read them back. They last until the enclosing `scratch_scope` or the application ends.
 
     This cuts the lineage, pins anything that was sampled or numbered, and gives the planner a true size.
     """
+    return _store(rows, _folders_in_scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard what is materialized inside the block when it ends, and each step's shuffle files once it is stored."""
+    folders: list[TemporaryFolder] = []
+    token = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
+def keeps_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator of many steps materialize its result and discard the steps."""
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        callers_folders = _folders_in_scope.get()
+        with scratch_scope():
+            return _store(operator(*args, **kwargs), callers_folders)
+
+    return run
+
+
+def _store(rows: DataFrame, owner: list[TemporaryFolder] | None) -> DataFrame:
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark), "tillhouse-step")
+    if owner is not None:
+        owner.append(folder)
+    with nullcontext() if _folders_in_scope.get() is None else _shuffle_cleanup(spark):
+        rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Spark otherwise keeps a finished query's shuffle files until its plan happens to be garbage-collected."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    if before == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
