@@ -34,7 +34,9 @@ def test_an_edited_license_is_found_with_its_coverage():
         assert match["license"] == "MIT" and 0.85 < match["coverage"] < 1
 
 
-@pytest.mark.parametrize("text", [MIT[:500], "Released under the Zlib License.", "all rights were reserved", prose(0, 999)])
+@pytest.mark.parametrize(
+    "text", [MIT[:500], "Released under the Zlib License.", "all rights were reserved", prose(0, 999)], ids=len
+)
 def test_lookalikes_are_left_alone(text):
     assert found_in(text) == []
 
@@ -47,7 +49,8 @@ def test_spans_count_code_points_and_repeats_are_all_found():
 def test_the_query_finds_the_notices_of_the_sample(spark):
     names = {"MIT": "MIT Lic", "Apache-2.0": "Apache Lic", "GPL-3.0": "GNU General", "CC-BY-NC-4.0": "CC BY-NC"}
     names["LicenseRef-All-Rights-Reserved"] = "All rights reserved"
-    expected = {(row["doc_id"], name) for row in sample_table("documents", "sf0.01") for name in names if names[name] in row["text"]}
+    docs = sample_table("documents", "sf0.01")
+    expected = {(row["doc_id"], name) for row in docs for name in names if names[name] in row["text"]}
     found = queries.license_matches(spark, data_folder("sf0.01")).collect()
     assert expected and {(row.doc_id, row.license) for row in found if row.license} == expected
 

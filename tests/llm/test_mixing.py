@@ -68,7 +68,7 @@ def test_only_the_seed_changes_the_selection(spark, mix):
 
 
 def test_odd_rows_and_equal_blocks(spark):
-    rows = [(1, "word " * 400_000, "a"), (2, None, "a"), (None, "one two", "b"), (3, "x y", "b"), (3, "x y", "b"), (4, "z", "c")]
+    rows = [(1, "word " * 400_000, "a"), (2, None, "a"), (None, "one two", "b"), *[(3, "x y", "b")] * 2, (4, "z", "c")]
     mix = plan_mix(table(spark, DOCS, rows), weights_by_name({"a": 1, "b": 1}), share=0.5, max_block_words=2)
     assert rows_of(mix.amounts(), "doc_id", "taken") == [(None, 2), (1, 199_998), (2, 0), (3, 2), (3, 2), (4, 0)]
     assert rows_of(mix.pieces().groupBy("shard", "place").sum("words").select("sum(words)").distinct()) == [(2,)]

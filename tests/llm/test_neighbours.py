@@ -44,7 +44,8 @@ def test_recall_of_the_query(spark):
 
 def test_recall_over_many_shards_and_blocks(spark):
     random = np.random.default_rng(1)
-    points = (random.normal(size=(20, 100))[random.integers(20, size=1500)] + random.normal(5, 0.5, (1500, 100))).astype("f")
+    centres = random.normal(size=(20, 100))
+    points = (centres[random.integers(20, size=1500)] + random.normal(5, 0.5, (1500, 100))).astype(np.float32)
     vectors = table(spark, VECTORS, enumerate(points.tolist()))
     asked, coder = as_queries(vectors.where("vec_id < 40")), fit_coder(vectors, sample_size=500)
     found = nearest_neighbours(vectors, asked, coder=coder, shard_size=400, block_size=16).collect()

@@ -9,6 +9,7 @@ from tests.support import arrow_table
 from tillhouse.llm.queries import multilingual_codec
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+NAMES = [name for name, _ in corpus_pipeline.STAGES]
 JUNK, COPY, NEAR_COPY, QUOTER, NULLS = range(1000, 1005)
 
 
@@ -25,22 +26,20 @@ def results(spark, tmp_path_factory):
     pq.write_table(arrow_table(DOCUMENTS, docs), folder / "documents.parquet")
     pq.write_table(arrow_table("doc_id bigint, quality int, toxic int", labels), folder / "labels.parquet")
     assert corpus_pipeline.run(spark, str(folder), str(folder / "out")).columns[-1] == "ids"
-    return {"folder": folder} | {name: pq.read_table(folder / "out" / name).to_pylist() for name, _ in corpus_pipeline.STAGES}
+    return {"folder": folder} | {name: pq.read_table(folder / "out" / name).to_pylist() for name in NAMES}
 
 
 def test_each_filter_takes_effect(results):
-    planted = {name: {row["doc_id"] for row in results[name] if row["doc_id"] >= JUNK} for name, _ in corpus_pipeline.STAGES}
+    planted = {name: {row["doc_id"] for row in results[name] if row["doc_id"] >= JUNK} for name in NAMES}
     assert planted["quality_classifier"] == {COPY, NEAR_COPY, QUOTER, NULLS}
     assert planted["near_dedup"] == planted["substring_dedup"] == {QUOTER, NULLS}
     assert len(results["substring_dedup"]) > 0.7 * len(sample_table("documents"))
-    before, after = (
-        words_of(row["text"]) for name in ("near_dedup", "substring_dedup") for row in results[name] if row["doc_id"] == QUOTER
-    )
+    before, after = (words_of(row["text"]) for name in NAMES[1:3] for row in results[name] if row["doc_id"] == QUOTER)
     assert after == before[:-60]
 
 
 def test_the_mix_is_what_gets_encoded(results):
-    before, after = (sum(len(words_of(row["text"])) for row in results[name]) for name in ("substring_dedup", "source_mixing"))
+    before, after = (sum(len(words_of(row["text"])) for row in results[name]) for name in NAMES[2:4])
     assert after == pytest.approx(1.5 * before, abs=2)
     assert all(row["n_chars"] == len(row["text"]) for row in results["source_mixing"])
     codec = multilingual_codec()

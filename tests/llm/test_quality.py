@@ -21,7 +21,8 @@ def shouting(seed):
 def model(spark):
     rows = [(seed, prose(seed, 80) if seed % 4 else shouting(seed)) for seed in range(400)]
     labels = [*[(seed, int(seed % 4 > 0)) for seed in range(400)], (1, 1), (2, None), (None, 0), (999, 0)]
-    return fit_quality_model(documents(spark, [*rows, rows[0]], "label"), table(spark, LABELS, labels), max_examples=200)
+    docs = documents(spark, [*rows, rows[0]], "label")
+    return fit_quality_model(docs, table(spark, LABELS, labels), max_examples=200)
 
 
 def test_accuracy_on_held_out_labels(spark):
@@ -30,7 +31,8 @@ def test_accuracy_on_held_out_labels(spark):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
     tested = [(row.predicted, labels[row.doc_id]) for row in scored if row.held_out and row.doc_id in labels]
-    assert np.mean([predicted == label for predicted, label in tested]) > max(0.9, np.mean([label for _, label in tested]))
+    predictions, truths = np.array(tested).T
+    assert np.mean(predictions == truths) > max(0.9, truths.mean())
 
 
 def test_blocked_votes_equal_a_plain_loop(model):

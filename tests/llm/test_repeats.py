@@ -40,7 +40,8 @@ def test_the_query_matches_its_sql(spark):
 @pytest.mark.parametrize("window", [1, 7])
 def test_a_tiny_alphabet_full_of_overlapping_repeats(spark, window):
     random = Random(window)
-    texts = ["".join(random.choice("abé") + random.choice([" ", "\n", " \t"]) for _ in range(size)) for size in range(70)]
+    spaces = [" ", "\n", " \t"]
+    texts = ["".join(random.choice("abé") + random.choice(spaces) for _ in range(size)) for size in range(70)]
     assert_matches_loop(spark, list(zip(random.sample(range(-50, 50), 70), texts)), window)
 
 

@@ -28,7 +28,8 @@ def jaccard(one, other):
 def test_likeness_equals_that_of_a_plain_loop(spark):
     long = prose(3, 50_000)
     pairs = [(prose(seed, 150), edited(prose(seed, 150), seed, 3 * seed)) for seed in range(12)]
-    pairs += [(None, ""), (None, "word"), ("The CAT, sat!", "the cat sat"), ("of the", "of"), (long, edited(long, 0, 9))]
+    pairs += [(None, ""), (None, "word"), ("The CAT, sat!", "the cat sat"), ("of the", "of")]
+    pairs += [(long, edited(long, 0, 9))]
     pairs += [("red green blue pink", "red green blue grey"), ("red green blue pink", "red green blue grey")]
     rows = table(spark, "text string, fingerprint string", pairs)
     for chain, distance in ((2, 1), (3, 2)):

@@ -18,13 +18,15 @@ BODY = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{text}</p>" for text in STORY[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "World", "Sport")) + "</ul>"
 OTHER = f"<p>{prose(9, 35)}.</p>"
 LAYOUTS = {
-    "semantic": f"""<header><h1>Daily</h1><nav>{LINKS}</nav></header><main><article>{BODY}<footer>{OTHER}</footer></article>
+    "semantic": f"""<header><h1>Daily</h1><nav>{LINKS}</nav></header>
+        <main><article>{BODY}<footer>{OTHER}</footer></article>
         <section id=comments><h2>Comments</h2><article>{OTHER}</article></section></main><aside>{OTHER}</aside>
         <form>{OTHER}<button>Go</button></form><footer>{OTHER}</footer>""",
     "named": f"""<body class="has-sidebar"><div id=cookieNotice>{OTHER}</div><div class="top-menu">{LINKS}</div>
         <div class="row"><div class="post-body">{BODY}<div class="ad-slot">Buy it now, while stocks last.</div></div>
         <div class="sidebar">{OTHER}</div></div><div class="comment-list"><div>{OTHER}</div><div>{OTHER}</div></div>""",
-    "unnamed": f"""<div class=x1>{LINKS}</div><div class=q7><div class=k2>{BODY}</div><div><h3>More</h3>{LINKS}</div></div>
+    "unnamed": f"""<div class=x1>{LINKS}</div>
+        <div class=q7><div class=k2>{BODY}</div><div><h3>More</h3>{LINKS}</div></div>
         <div class=z>&copy; 2020 Daily</div>""",
     "cells": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>&copy; 2020 Daily</table>",
     "bare": BODY,
@@ -67,7 +69,8 @@ def test_accuracy_on_unseen_layouts(labeller):
     pages = [compose_page(prose(0, 500).split(), seed) for seed in range(10_000, 10_300)]
     right = []
     for (page, wanted), found in zip(pages, main_texts([page for page, _ in pages], labeller)):
-        right += [(block.text in wanted.split("\n")) == (block.text in found.split("\n")) for block in page_blocks(page)]
+        wrong = set(wanted.split("\n")) ^ set(found.split("\n"))
+        right += [block.text not in wrong for block in page_blocks(page)]
     assert np.mean(right) > 0.96
 
 

@@ -75,7 +75,8 @@ class BytePairCodec:
 
     def _encode_chunks(self, chunks: list[bytes]) -> IdLists:
         transduce = self._transducer.encode
-        return unpack([b"".join([transduce(piece.encode()) for piece in _SPLIT.findall(chunk.decode())]) for chunk in chunks])
+        pieces = (_SPLIT.findall(chunk.decode()) for chunk in chunks)
+        return unpack([b"".join([transduce(piece.encode()) for piece in some]) for some in pieces])
 
     @cached_property
     def _transducer(self) -> Transducer:

@@ -100,7 +100,8 @@ class TemplateIndex:
             data = np.frombuffer(words.data[words.offsets[text] : words.offsets[text + 1]], np.uint8)
             characters = words.offsets[text] + np.flatnonzero(data & 0xC0 != 0x80)
             for match in _without_overlaps(matches, len(hashes)):
-                span = np.searchsorted(characters, [words.starts[own][match.first_word], words.ends[own][match.last_word]])
+                first_byte, end_byte = words.starts[own][match.first_word], words.ends[own][match.last_word]
+                span = np.searchsorted(characters, [first_byte, end_byte])
                 template = self._templates[match.template]
                 described = {"license": template.license, "kind": template.kind, "coverage": match.coverage}
                 found[text].append({**described, "start": span[0], "end": span[1]})

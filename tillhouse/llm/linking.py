@@ -105,6 +105,7 @@ def _screened_pairs(members: DataFrame, screen: Comparison) -> DataFrame:
 
 
 def _proven(pairs: DataFrame, proof: Comparison) -> DataFrame:
-    with_other = lookup(materialize(pairs), proof.values.selectExpr("node AS other", "value AS others"), ["other"], "inner")
+    others = proof.values.selectExpr("node AS other", "value AS others")
+    with_other = lookup(materialize(pairs), others, ["other"], "inner")
     both = with_other.join(proof.values, "node")
     return materialize(both.where(proof.holds(F.col("value"), F.col("others"))).select("node", "other"))

@@ -44,7 +44,7 @@ def repeating_weights(weights: Sequence[float]) -> Weights:
 
 @dataclass(frozen=True)
 class Mix:
-    """What was decided: `sources` has each one's target, `seats` each chosen block, and `stream` each document's place."""
+    """What was decided: `sources` has the targets, `seats` each chosen block, and `stream` each document's place."""
 
     sources: DataFrame
     seats: DataFrame
@@ -88,7 +88,7 @@ class Mix:
         passes = self.stream.withColumn("pass", F.explode(F.expr(f"sequence(0, {self.max_epochs - 1})")))
         passes = passes.withColumn("start", F.expr("offset + pass * source_size"))
         width = self.block_words
-        # A document without words gets a number of its own that is no block, so a mass of them doesn't meet in one task.
+        # A document without words gets a number of its own that is no block, so that they don't all meet in one task.
         blocks = F.expr(f"if(size = 0, array(-row), sequence(start DIV {width}, (start + size - 1) DIV {width}))")
         overlaps = passes.withColumn("block", F.explode(blocks)).withColumns(
             {
@@ -150,7 +150,8 @@ def _targets(sized: DataFrame, weights: Weights, share: float, max_epochs: int)
         supply=F.col("source_size") * max_epochs,
         source_offset=by_name.running_total("source_size") - F.col("source_size"),
     )
-    by_room = TotalOrder(weighed, [F.try_divide("supply", "weight").asc_nulls_last(), "source_key"], ["supply", "weight"])
+    room = F.try_divide("supply", "weight").asc_nulls_last()
+    by_room = TotalOrder(weighed, [room, "source_key"], ["supply", "weight"])
     words_left = share * by_name.total("source_size") - (by_room.running_total("supply") - F.col("supply"))
     weight_left = F.lit(by_room.total("weight")) - by_room.running_total("weight") + F.col("weight")
     levels = by_room.with_columns(level=F.try_divide(words_left.cast("double"), weight_left.cast("double")))

@@ -107,8 +107,8 @@ def nearest_neighbours(
     fits = F.size("embedding") == len(coder.centre)
     indexed, asked = _usable(vectors, "vec_id").where(fits), _usable(queries, "query_id").where(fits)
     shards, blocks = math.ceil(vectors.count() / shard_size) or 1, math.ceil(queries.count() / block_size) or 1
-    indexed = _tiled(indexed, own=("shard", shards), visited=("block", blocks))
-    asked = _tiled(asked, own=("block", blocks), visited=("shard", shards))
+    indexed = _tiled(indexed, shard=_one_of(shards), block=_each_of(blocks))
+    asked = _tiled(asked, shard=_each_of(shards), block=_one_of(blocks))
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search(shard, block, coder, k)
@@ -136,10 +136,16 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.select(F.col(id_column).cast("long").alias("id"), "embedding").where(F.col("id").isNotNull() & is_sound)
 
 
-def _tiled(rows: DataFrame, own: tuple[str, int], visited: tuple[str, int]) -> DataFrame:
-    """Deal distinct rows into their own parts by id, and repeat them for each part of the other side."""
-    parts = {own[0]: F.pmod(F.hash("id"), F.lit(own[1])), visited[0]: F.explode(F.expr(f"sequence(0, {visited[1] - 1})"))}
-    return rows.distinct().select("id", "embedding", parts["shard"].alias("shard"), parts["block"].alias("block"))
+def _tiled(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
+    return rows.distinct().select("id", "embedding", shard.alias("shard"), block.alias("block"))
+
+
+def _one_of(parts: int) -> Column:
+    return F.pmod(F.hash("id"), F.lit(parts))
+
+
+def _each_of(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
 def _search(shard: pa.Table, block: pa.Table, coder: BinaryCoder, k: int) -> pa.Table:

@@ -65,7 +65,8 @@ def fit_quality_model(
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     with scratch_scope():
-        chosen = bounded_sample(materialize(known.join(docs.select("doc_id"), "doc_id", "semi")), "doc_id", max_examples)
+        present = materialize(known.join(docs.select("doc_id"), "doc_id", "semi"))
+        chosen = bounded_sample(present, "doc_id", max_examples)
         labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         texts = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
         examples = map_texts(texts, _describe, "doc_id long, label double, terms array<float>").toArrow()

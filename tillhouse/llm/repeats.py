@@ -63,7 +63,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 def _findings(texts: DataFrame, window: int) -> DataFrame:
     """Per document, the ranges of windows that are `suspects`, and those among them that proved to be `originals`."""
     suspects = materialize(_suspects(texts, window))
-    routed = map_batches(texts.join(suspects, _KEY), partial(_route, window=window), f"route long, {_PLACE}, text binary")
+    stretches = f"route long, {_PLACE}, text binary"
+    routed = map_batches(texts.join(suspects, _KEY), partial(_route, window=window), stretches)
     shards = routed.repartition("route").sortWithinPartitions("route")
     found = map_batches(shards, partial(_scan_shards, window=window), f"{_PLACE}, count int")
     originals = found.groupBy(_KEY).agg(F.collect_list(F.struct("first", "count")).alias("originals"))
@@ -86,7 +87,8 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
         .otherwise(F.col("home"))
     )
     recurring = counted.where(is_hot | F.expr("occurrences > 1 OR echoes"))
-    return recurring.groupBy(_KEY).agg(F.collect_set(F.struct("first", "count", route.alias("route"))).alias("suspects"))
+    suspect = F.struct("first", "count", route.alias("route"))
+    return recurring.groupBy(_KEY).agg(F.collect_set(suspect).alias("suspects"))
 
 
 def _is_hot(sampled: DataFrame) -> Column:

@@ -158,7 +158,8 @@ class TokenStore:
             return self.documents().limit(0)
         shard, offset = F.col("shard"), F.col("offset")
         begun = self._tokens().where((shard == first.shard) & (offset <= start - first.shard_start))
-        from_start = (shard > first.shard) | (shard == first.shard) & (offset >= (begun.agg(F.max(offset)).first()[0] or 0))
+        first_offset = begun.agg(F.max(offset)).first()[0] or 0
+        from_start = (shard > first.shard) | (shard == first.shard) & (offset >= first_offset)
         before_end = (shard < last.shard) | (shard == last.shard) & (offset < end - last.shard_start)
         cut_start = F.greatest("start", F.lit(start))
         length = F.least(F.expr("start + n_tokens"), F.lit(end)) - cut_start

@@ -20,7 +20,9 @@ _BLOCK_TAGS = _names(
     tfoot th thead tr ul"""
 )
 _VOID_TAGS = _names("area base br col embed hr img input link meta param source track wbr")
-_UNSEEN_TAGS = _names("audio button canvas iframe noscript object script select style svg template textarea title video")
+_UNSEEN_TAGS = _names(
+    "audio button canvas iframe noscript object script select style svg template textarea title video"
+)
 # The open elements that a start tag closes besides a paragraph.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _CLOSES["tr"] = ("td", "th", "tr")
@@ -43,7 +45,7 @@ _TAG_GROUPS = [
     *["h1", "h2 h3 h4 h5 h6", "p", "li dt dd", "td th caption", "blockquote pre", "figure", "a"],
 ]
 _TAG_BITS = {tag: 1 << (6 + number) for number, group in enumerate(_TAG_GROUPS) for tag in group.split()}
-IN_CONTENT, IN_CLUTTER, IN_COMMENTS, NEAREST_CONTENT, NEAREST_CLUTTER, CLUTTER_IN_CONTENT = (1 << bit for bit in range(6))
+IN_CONTENT, IN_CLUTTER, IN_COMMENTS, NEAREST_CONTENT, NEAREST_CLUTTER, CLUTTER_IN_CONTENT = 1, 2, 4, 8, 16, 32
 _HASHED_FROM, _HASHED_BITS = 6 + len(_TAG_GROUPS), 17
 PATH_BITS = _HASHED_FROM + _HASHED_BITS
 

@@ -129,7 +129,8 @@ class _Composer:
             text = self._part("div", _CONTENT, text) if self._chance(0.15) else text
             return self._part(tag, [*_COMMENTS, "item"], (self._text("b", 1, 3) if has_author else "") + text)
 
-        return self._box(self._heading() + self._several(comment, 1, 5), self._random.choice(["section", "div"]), _COMMENTS)
+        thread = self._heading() + self._several(comment, 1, 5)
+        return self._box(thread, self._random.choice(["section", "div"]), _COMMENTS)
 
     def _link_list(self, most_words: int) -> str:
         return f"<ul>{self._several(lambda: '<li>' + self._text('a', 1, most_words) + '</li>', 1, 7)}</ul>"
@@ -142,13 +143,15 @@ class _Composer:
 
     def _part(self, tag: str, names: Sequence[str], inner: str) -> str:
         """A part of the page, marked as this page's style has it."""
-        return self._box(inner, tag) if tag != "div" and self._chance(self._semantic) else self._box(inner, "div", names)
+        is_semantic = tag != "div" and self._chance(self._semantic)
+        return self._box(inner, tag) if is_semantic else self._box(inner, "div", names)
 
     def _wrapped(self, inner: str) -> str:
         return self._box(inner, "div", _CONTENT if self._chance(0.15) else ()) if self._chance(0.4) else inner
 
     def _box(self, inner: str, tag: str, names: Sequence[str] = ()) -> str:
-        classes = ["".join(self._random.choices(ascii_lowercase, k=6)) for _ in range(self._random.choice([0, 0, 1, 3]))]
+        meaningless = self._random.choice([0, 0, 1, 3])
+        classes = ["".join(self._random.choices(ascii_lowercase, k=6)) for _ in range(meaningless)]
         if names and self._chance(self._named):
             classes.append(self._random.choice(names))
         return f'<{tag} class="{" ".join(classes)}">{inner}</{tag}>'
