@@ -103,6 +103,19 @@ def test_planted_anomalies_are_flagged_and_nothing_else(spark):
     ]
 
 
+def test_every_value_is_scored_however_little_is_known_of_its_product(spark):
+    def observed(*sales):
+        return anomalies.observations(table(spark, STG_SALES, sales), table(spark, STG_INVENTORY), day, day)
+
+    day = date(2025, 6, 30)
+    known = [sale(1), sale(2), sale(3), sale(4, price="2500.00"), sale(5, product_id=2, price="80.00")]
+    model = anomalies.AnomalyModel.train(observed(*known, *[sale(n, product_id=3) for n in range(10, 300)]))
+    scored = model.score(observed(*known, sale(6, product_id=4))).where("anomaly_score IS NOT NULL")
+    assert scored.count() == 12
+    assert rows_of(scored.where("anomaly_score >= 1.5"), "record_id", "measure") == [(4, "unit_price")]
+    assert rows_of(anomalies.unusual_records(observed(*known[:4])), "record_id") == [(4,)]
+
+
 def test_few_ordinary_records_are_flagged_but_all_huge_counts(spark):
     inputs = Inputs(spark, data_folder("sf0.01"))
     flagged = rows_of(unusual_records(inputs.stg_sales, inputs.stg_inventory), "table_name", "record_id")

@@ -8,10 +8,11 @@ Both come from a histogram with fixed bins, so a product's share of the training
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import on_days
+from tillhouse.functions.values import one_if
 from tillhouse.jobs.sales import has_valid_values
 from tillhouse.operators.lookups import lookup
 from tillhouse.operators.stacking import labelled
@@ -24,17 +25,20 @@ _RECORD = ["table_name", "record_id", "product_id", "store_id", "recorded_at"]
 _ORDINARY_SHARE = 0.99
 # Even where nearly all values equal their median, a tenth more or less is ordinary.
 _MIN_TOLERANCE = 0.1
-# A product's usual quantity is drawn towards that of all products as if by this many records.
+# A product's usual quantity is drawn towards that of all products as if by this many records. Prices differ too much
+# between products for that, so the tolerance around a price is widened in the same proportion instead.
 _PRIOR_RECORDS = 2
-# Prices differ too much between products to borrow from others, so a product needs this many of its own.
-_MIN_PRICES = 5
 
 
 @dataclass(frozen=True)
 class AnomalyModel:
-    """Per measure and product, the `usual` logarithm of the value and the `tolerance` around it."""
+    """Per measure and product, the `usual` logarithm of the value and the `tolerance` around it.
+
+    `fallback` gives the same two over all products, for those that training never saw.
+    """
 
     norms: DataFrame
+    fallback: dict[str, Column]
 
     @classmethod
     def train(cls, observed: DataFrame) -> "AnomalyModel":
@@ -42,25 +46,21 @@ class AnomalyModel:
         histogram = materialize(observed.groupBy(*_SUBJECT, _binned(F.log("value")).alias("level")).count())
         median, records = F.percentile("level", 0.5, F.col("count")), F.col("records")
         products = histogram.groupBy(*_SUBJECT).agg(median.alias("own"), F.sum("count").alias("records"))
-        overall = _per_measure(histogram, median)
+        overall, is_price = _per_measure(histogram, median), F.col("measure") == UNIT_PRICE
         blended = (F.col("own") * records + overall * _PRIOR_RECORDS) / (records + _PRIOR_RECORDS)
-        usual = F.when(F.col("measure") != UNIT_PRICE, blended).when(records >= _MIN_PRICES, F.col("own"))
-        norms = materialize(products.select(*_SUBJECT, usual.alias("usual")).dropna())
+        norms = materialize(products.withColumn("usual", F.when(is_price, F.col("own")).otherwise(blended)))
 
-        ordinary = F.percentile(_binned(_deviation(F.col("level"))), _ORDINARY_SHARE, F.col("count"))
-        tolerance = F.greatest(_per_measure(histogram.join(norms, _SUBJECT), ordinary), F.lit(_MIN_TOLERANCE))
-        return cls(norms.withColumn("tolerance", tolerance))
+        doubt = F.when(is_price, (records + _PRIOR_RECORDS) / records).otherwise(1)
+        tolerance = _tolerance(histogram.join(norms, _SUBJECT)) * doubt
+        fallback = {"usual": overall, "tolerance": _tolerance(histogram.withColumn("usual", overall))}
+        return cls(norms.select(*_SUBJECT, "usual", tolerance.alias("tolerance")), fallback)
 
     def score(self, observed: DataFrame) -> DataFrame:
-        """Add the `usual_value` and an `anomaly_score`, which is at most 1 for 99% of the training values.
-
-        Values of products that the model knows too little about drop out.
-        """
-        return lookup(observed, self.norms, _SUBJECT, "inner").select(
-            *observed.columns,
-            F.exp("usual").alias("usual_value"),
-            (_deviation(F.log("value")) / F.col("tolerance")).alias("anomaly_score"),
-        )
+        """Give every value its `usual_value` and an `anomaly_score`, at most 1 for 99% of the training values."""
+        filled = {name: F.coalesce(name, value) for name, value in self.fallback.items()}
+        usual_value, score = F.exp("usual"), _deviation(F.log("value")) / F.col("tolerance")
+        normed = lookup(observed, self.norms, _SUBJECT).withColumns(filled)
+        return normed.select(*observed.columns, usual_value.alias("usual_value"), score.alias("anomaly_score"))
 
 
 def observations(stg_sales: DataFrame, stg_inventory: DataFrame, first: date, last: date) -> DataFrame:
@@ -83,6 +83,16 @@ def _measured(records: DataFrame, measures: dict[str, str]) -> DataFrame:
     return records.unpivot(_RECORD, values, "measure", "value")
 
 
+def _tolerance(histogram: DataFrame) -> Column:
+    """Per measure, how far ordinary values stray from their `usual` one."""
+    deviations = histogram.groupBy("measure", _binned(_deviation(F.col("level"))).alias("deviation")).sum("count")
+    # The farthest value is left out, or among few records a single odd one would set the tolerance itself.
+    is_farthest = F.col("deviation") == F.max("deviation").over(Window.partitionBy("measure"))
+    trimmed = deviations.withColumn("count", F.col("sum(count)") - one_if(is_farthest)).where("count > 0")
+    ordinary = F.percentile("deviation", _ORDINARY_SHARE, F.col("count"))
+    return F.greatest(_per_measure(trimmed, ordinary), F.lit(_MIN_TOLERANCE))
+
+
 def _deviation(level: Column) -> Column:
     """A price can be odd either way, but there is nothing odd about selling or stocking little."""
     above = level - F.col("usual")
