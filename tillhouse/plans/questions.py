@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import TOTAL_MONEY, percentage
 from tillhouse.functions.text import fold, fold_constant, text_is
-from tillhouse.functions.values import literal
+from tillhouse.functions.values import holds, literal
 from tillhouse.jobs.audit import FAILED, SUCCESS, WARNING, successful_runs
 from tillhouse.jobs.cleansing import CATEGORY_ALIASES
 from tillhouse.jobs.dimensions import days_seen
@@ -102,7 +102,7 @@ FROM etl_audit
 
 
 def sales_awaiting_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sales staged since the last successful load ended."""
+    """List the sales staged since the last successful load ended; none if no load has ever succeeded."""
     inputs = Inputs(spark, data_dir)
     mark = successful_runs(inputs.etl_audit).agg(F.max("end_time")).scalar()
     return inputs.stg_sales.where(F.col("load_date") > mark)
@@ -163,10 +163,14 @@ FROM stg_inventory JOIN dim_store USING (store_id)
 
 
 def reassigned_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the products whose latest staged record has another supplier or category than their newest version."""
+    """List the products whose latest staged record has another supplier or category than their newest version.
+
+    Of versions that begin on the same day the current one is the newest, and then the one that ends last or not at all.
+    """
     inputs = Inputs(spark, data_dir)
     columns = ["product_id", "supplier_id", "category"]
-    stored = latest_per_key(inputs.dim_product.select(*columns, "effective_date"), PRODUCT, ["effective_date"])
+    recency = F.struct("effective_date", holds("is_current"), F.isnull("expiration_date"), "expiration_date")
+    stored = latest_per_key(inputs.dim_product.select(*columns, recency.alias("recency")), PRODUCT, ["recency"])
     staged = latest_per_key(inputs.stg_products.select(*columns, "load_date"), PRODUCT, ["load_date"])
     differs = (stored.supplier_id != staged.supplier_id) | (fold(stored.category) != fold(staged.category))
     return stored.join(staged, (stored.product_id == staged.product_id) & differs).select(
@@ -174,9 +178,10 @@ def reassigned_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_RECENCY = ("effective_date", "is_current IS TRUE", "coalesce(expiration_date, 'infinity')")
 REASSIGNED_PRODUCTS_SQL = f"""
 SELECT product_id, d.supplier_id, d.category, s.supplier_id AS staged_supplier_id, s.category AS staged_category
-FROM (FROM dim_product {sql.keep_greatest("product_id", "effective_date", "supplier_id", "category")}) AS d
+FROM (FROM dim_product {sql.keep_greatest("product_id", *_RECENCY, "supplier_id", "category")}) AS d
 JOIN (FROM stg_products {sql.keep_greatest("product_id", "load_date", "supplier_id", "category")}) AS s
 USING (product_id)
 WHERE d.supplier_id <> s.supplier_id OR {sql.folded("d.category")} <> {sql.folded("s.category")}
