@@ -31,6 +31,12 @@ def test_unreadable_records_are_set_aside_whole_and_a_delivery_lands_once(spark,
     assert all(path.endswith("sales.csv") for _, path in quarantine)
 
 
+def test_deliveries_land_once_in_any_order(warehouse, tmp_path):
+    folders = {number: deliver(tmp_path / str(number), HEADER, *READABLE[:number]) for number in (1, 2)}
+    landed = [ingest_files(warehouse, folders[n], STG_SALES, Batch("tills", n)).landed for n in (2, 1, 2)]
+    assert landed == [2, 1, 2] and warehouse.read(STG_SALES).count() == 3
+
+
 def test_columns_in_the_wrong_order_fail_the_delivery(warehouse, tmp_path):
     swapped = HEADER.replace("transaction_id,product_id", "product_id,transaction_id")
     with pytest.raises(Exception, match="CSV header does not conform"):

@@ -42,8 +42,10 @@ def read_delivery(spark: SparkSession, folder: str, spec: TableSpec) -> DataFram
 def ingest_files(warehouse: Warehouse, folder: str, spec: TableSpec, batch: Batch | None = None) -> Ingested:
     """Append a folder of CSV files to a staging table. A record with an unreadable field is set aside whole.
 
-    The files are parsed once and in full, as Spark only notices bad values in the columns that a query asks for.
+    The files are parsed once and in full, as Spark only notices bad values in the columns that a query asks for. Each
+    `batch` number lands once, in whatever order the deliveries come, and reports its own counts if it comes again.
     """
+    batch = batch and batch.in_any_order()
     parsed = materialize(read_delivery(warehouse.spark, folder, spec))
     readable = parsed.where(F.col("raw_text").isNull()).select(*spec.columns)
     unreadable = labelled(parsed.select("file_path", "raw_text").where("raw_text IS NOT NULL"), table_name=spec.name)

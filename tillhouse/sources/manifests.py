@@ -14,6 +14,10 @@ class Batch(NamedTuple):
     source: str
     number: int
 
+    def in_any_order(self) -> "Batch":
+        """The same batch for a source whose numbers needn't increase. The table then remembers each of them."""
+        return Batch(f"{self.source} #{self.number}", self.number)
+
 
 class Write(NamedTuple):
     """A finished write: the table version that it made, the folder that it filled and how many rows it put there."""
