@@ -45,6 +45,7 @@ VALUES = {
     "end_time": TIMES[2:12],
     "metric_date": ["2025-06-23 22:59:59.999999", "2025-06-23 23:00:00", *TIMES[-4:]],
     "effective_date": DAYS,
+    "change_date": [*DAYS, "2023-05-05", "2024-07-07", "2025-05-05"],
     "expiration_date": [*DAYS, None, None, None],
     "is_current": [True, False],
     "quantity": [-3, 0, 1, 1, 2, 7, 1000],
@@ -92,6 +93,7 @@ SHAPES = {
     "master_codes": (12, None, ()),
     "etl_audit": (150, "audit_id", ()),
     "dq_metrics": (90, "metric_id", ("metric_date", "metric_category", "metric_name", "metric_value", "source_system")),
+    "stg_product_corrections": (200, "correction_id", ()),
 }
 
 

@@ -1,12 +1,15 @@
+import shutil
 from collections import Counter
 from datetime import datetime
 
 import pytest
 
-from tests.support import crash_once, rows_of, sale, table, texts_of, write_inputs
+from tests.support import assert_same_rows, crash_once, rows_of, sale, table, texts_of, write_inputs
 from tillhouse import Inputs, Warehouse
 from tillhouse.cli import main
+from tillhouse.jobs import change_feed, trends
 from tillhouse.jobs.nightly import NightlyRun
+from tillhouse.jobs.sales import Sales
 from tillhouse.sources import catalog
 
 FIRST_NIGHT, LATER_NIGHT = datetime(2025, 6, 30, 23), datetime(2025, 7, 2, 23)
@@ -116,11 +119,68 @@ def test_a_later_run_takes_up_what_arrived_since_and_nothing_else(spark, inputs,
 
     NightlyRun(warehouse.reopened(), inputs, LATER_NIGHT).run()
     stored = contents(warehouse)
-    assert [row[0] for row in stored["fact_sales"]] == [1, 1, 2, 4, 5]
-    assert [row[3] for row in stored["fact_sales_changes"] if row[0] == 2] == [5]
+    assert [row[0] for row in stored["fact_sales"]] == [1, 2, 4, 5]
+    assert [row[1:4:2] for row in stored["fact_sales_changes"] if row[0] == 2] == [(1, 1), (1, 1), (2, 1), (2, 5)]
     assert [(row[1], row[2], row[4]) for row in stored["dim_product"] if row[6]] == [
         ("Desk Lamp", "Furniture", "2025-07-02"),
         ("Mug", "Kitchen", "2025-06-30"),
     ]
     assert [row[3] for row in stored["fact_inventory"]] == [6, 4]
     assert [row[0] for row in stored["fact_daily_summary"]] == ["2025-06-30", "2025-06-30", "2025-07-01"]
+
+
+@pytest.fixture(scope="module")
+def second_night(spark, unbroken, tmp_path_factory):
+    """The warehouse after a later night on which awkward rows arrive and the run crashes after loading its sales."""
+    folder = tmp_path_factory.mktemp("second_night")
+    arrivals = {
+        "stg_sales": [
+            sale(2, product_id=2, quantity=9, load_date="2025-07-01"),
+            sale(5, sale_date="2025-03-03", load_date="2025-07-02"),
+            sale(6, load_date=None),
+            sale(7, product_id=77),
+            sale(None),
+        ],
+        "stg_products": [(9, "Vase", "Decor", 1, None)],
+        "stg_inventory": [(3, 1, 1, "2025-06-30", 7, "2025-06-30"), (4, 1, 1, "2025-01-01", 8, None)],
+    }
+    staged = {name: rows + arrivals.get(name, []) for name, rows in STAGED.items()}
+    inputs = Inputs(spark, write_inputs(folder / "inputs", **staged))
+    warehouse = Warehouse(spark, str(shutil.copytree(unbroken.root, folder / "warehouse")))
+    with crash_once(pytest.MonkeyPatch(), after_writing=catalog.FACT_SALES), pytest.raises(OSError, match="power cut"):
+        NightlyRun(warehouse, inputs, LATER_NIGHT).run()
+    NightlyRun(warehouse.reopened(), inputs, LATER_NIGHT).run()
+    return warehouse
+
+
+def test_counts_are_loaded_once_whatever_their_load_date(second_night):
+    assert rows_of(second_night.read(catalog.FACT_INVENTORY), "quantity_on_hand") == [(6,), (7,), (8,)]
+    assert second_night.read(catalog.QUARANTINED_COUNTS).count() == 1
+
+
+def test_every_sale_ends_loaded_pending_or_in_quarantine(second_night):
+    fact = rows_of(second_night.read(catalog.FACT_SALES), "transaction_id", "quantity")
+    assert fact == [(1, 1), (1, 1), (2, 9), (3, 1), (4, 1), (5, 1), (6, 1)]
+    assert rows_of(second_night.read(catalog.PENDING_SALES), "transaction_id") == [(7,)]
+    assert rows_of(second_night.read(catalog.QUARANTINED_SALES), "transaction_id") == [(None,)]
+
+
+def test_a_correction_reaches_the_feed_as_an_update(second_night):
+    images = rows_of(change_feed.read_changes(second_night, first=2), "transaction_id", "operation", "quantity")
+    assert images == [(2, 3, 4), (2, 4, 9), (3, 2, 1), (5, 2, 1), (6, 2, 1)]
+
+
+def test_every_touched_day_is_summarized_again(second_night):
+    assert texts_of(second_night.read(catalog.FACT_DAILY_SUMMARY), "date", "product_id", "total_sales") == [
+        ("2025-03-03", 1, "2.50"),
+        ("2025-06-30", 1, "7.50"),
+        ("2025-06-30", 2, "22.50"),
+        ("2025-06-30", 9, "2.50"),
+    ]
+
+
+def test_dates_and_trend_equal_a_rebuild(second_night):
+    rebuilt = trends.selling_day_trend(Sales(second_night.read(catalog.FACT_SALES)))
+    assert_same_rows(second_night.read(catalog.FACT_SALES_TREND).drop("trend_key"), rebuilt)
+    days = rows_of(second_night.read(catalog.DIM_DATE), "date_key")
+    assert days == [(20250101,), (20250303,), (20250628,), (20250630,)]

@@ -1,11 +1,23 @@
 """Every plan against its SQL: on ordinary data, on awkward rows in an unusual session, and on empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import awkward_tables
-from tests.support import NO_BROADCAST, assert_matches_sql, data_folder, duckdb_over, physical_plan, write_inputs
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    data_folder,
+    duckdb_over,
+    physical_plan,
+    settings,
+    write_inputs,
+)
+from tillhouse import Inputs
+from tillhouse.operators.skew import fits_broadcast
 from tillhouse.plans import all_plans
 
 PLANS = all_plans()
@@ -16,12 +28,39 @@ UNUSUAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
 }
 OPERATORS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+# With this limit the dimension is too large to broadcast, but the product ids that it lacks are not.
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "2k"}
+PLANS_THAT_LOOK_UP_PRODUCTS = (
+    "load_sales_fact",
+    "dq_orphan_sales",
+    "cdc_capture",
+    "sales_fact_upsert",
+    "load_inventory_fact",
+)
+
+
+def assert_scales(rows):
+    plan = physical_plan(rows)
+    assert not [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in plan]
+
+
+@contextmanager
+def before_each_write(inspect):
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer, *arguments):
+        inspect(writer._df)
+        write(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield
 
 
 def check(name, session, data_dir):
     plan = PLANS[name]
     result = plan.run(session, data_dir)
-    assert not [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in physical_plan(result)]
+    assert_scales(result)
     if plan.sql:
         assert_matches_sql(result, plan.sql, data_dir)
     else:
@@ -41,8 +80,9 @@ def checks(request, spark, tmp_path_factory):
     cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     selected = [case["name"] for case in cases if case.get("checks") == request.param]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(check, name, session, data_dir) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    with before_each_write(assert_scales) if request.param == "ordinary" else nullcontext():
+        yield {name: pool.submit(check, name, session, data_dir) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", PLANS)
@@ -50,8 +90,26 @@ def test_plan(checks, name):
     checks[name].result()
 
 
-def test_only_estimates_lack_sql():
-    assert {plan.run.__module__ for plan in PLANS.values() if plan.sql is None} == {"tillhouse.plans.estimates"}
+@pytest.mark.parametrize("name", PLANS_THAT_LOOK_UP_PRODUCTS)
+def test_plan_with_a_dimension_too_large_to_broadcast(spark, name):
+    data_dir = data_folder("sf0.01")
+    with settings(spark, SMALL_BROADCASTS):
+        assert not fits_broadcast(Inputs(spark, data_dir).dim_product.select("product_id"))
+        check(name, spark, data_dir)
+
+
+def test_only_estimates_and_file_counts_lack_sql():
+    exact = [name for name, plan in PLANS.items() if plan.run.__module__ != "tillhouse.plans.estimates"]
+    assert [name for name in exact if PLANS[name].sql is None] == ["warehouse_compaction"]
+
+
+def test_change_capture_scans_and_shuffles_the_sales_once(spark):
+    written = []
+    with before_each_write(lambda rows: written.append(physical_plan(rows))):
+        PLANS["cdc_capture"].run(spark, data_folder("sf0.001"))
+    (plan,) = written
+    assert plan.count("stg_sales.parquet") == plan.count("hashpartitioning(transaction_id") == 1
+    assert "FullOuter" not in plan
 
 
 def test_sorted_results_come_in_order(spark):

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, crash_once, products, rows_of, sale, table, texts_of
 from tillhouse.sources import catalog
-from tillhouse.streaming import sales, stock, suppliers
+from tillhouse.streaming import batches, sales, stock, suppliers
 from tillhouse.streaming.batches import arriving_files, catch_up
 
 SALES = [
@@ -94,3 +94,15 @@ def test_a_replayed_delivery_adds_no_supplier_version(spark, deliver):
         ("2025-06-03", "2025-06-05", "C"),
         ("2025-06-05", None, "A"),
     ]
+
+
+def test_a_long_stream_keeps_few_folders_and_still_knows_old_sales(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "PIECES_BEFORE_COMPACTION", 3)
+    inbox, stored = tmp_path / "inbox", warehouse.table(catalog.DISTINCT_SALES)
+    inbox.mkdir()
+    for number in range(10):
+        resend = sale(0, sale_date="2024-01-01", load_date=f"2024-{number + 1:02d}-02")
+        pq.write_table(arrow_table(catalog.STG_SALES, [sale(number + 1), resend]), inbox / f"{number}.parquet")
+    catch_up(sales.drop_resends(warehouse, arriving_files(spark, str(inbox), catalog.STG_SALES, files_per_batch=1)))
+    assert rows_of(stored.read(), "transaction_id") == [(number,) for number in range(11)]
+    assert len(stored.manifest().folders) == 3

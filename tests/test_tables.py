@@ -3,6 +3,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,12 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, rows_of, settings, table, texts_of
 from tillhouse.folders import Folder
-from tillhouse.operators.lookups import few_keys
-from tillhouse.scratch import materialize, shared_folder
+from tillhouse.scratch import keeps_only_result, materialize, scratch_scope, shared_folder
 from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import literal_rows
 from tillhouse.sources.manifests import Batch, Manifest
-from tillhouse.sources.merging import add_totals, replace_keys, replace_where
+from tillhouse.sources.merging import replace_where
 from tillhouse.sources.specs import NOW, Field, TableSpec
 
 NOTES = TableSpec(
@@ -31,7 +31,12 @@ NOTES = TableSpec(
     surrogate_key="note_id",
 )
 COUNTS = TableSpec(
-    "counts", (Field("part", "int"), Field("key", "int"), Field("n", "bigint")), partition_by="part", sort_by=("key",)
+    "counts",
+    (Field("part", "int"), Field("key", "int"), Field("n", "bigint")),
+    partition_by="part",
+    sort_by=("key",),
+    row_key="key",
+    fold=lambda rows: rows.groupBy("part", "key").agg(F.sum("n").alias("n")),
 )
 
 
@@ -138,15 +143,16 @@ def test_rows_are_sorted_within_files(spark, warehouse):
 
 
 def test_upsert_moves_a_row_between_partitions_and_leaves_the_others_alone(spark, counts):
-    untouched = counts.read([2, 3]).inputFiles()
-    replace_keys(counts, counts.read().where("key = 1"), table(spark, COUNTS, [(2, 1, 11), (4, 5, 50)]), ["key"])
+    untouched = counts.read().inputFiles()
+    counts.correct(counts.read().where("key = 1"), table(spark, COUNTS, [(2, 1, 11), (4, 5, 50)]))
     assert rows_of(counts.read()) == [(1, 2, 20), (2, 1, 11), (2, 3, 30), (3, 4, 40), (4, 5, 50)]
     assert set(untouched) <= set(counts.read().inputFiles())
 
 
 def test_upsert_can_delete(spark, counts):
-    replace_keys(counts, counts.read().where("key IN (1, 4)"), table(spark, COUNTS), ["key"])
+    counts.correct(counts.read().where("key IN (1, 4)"), table(spark, COUNTS))
     assert rows_of(counts.read(), "key") == [(2,), (3,)]
+    counts.compact()
     assert counts.partitions() == {1, 2}
 
 
@@ -157,7 +163,7 @@ def test_replace_where_also_drops_rows_that_have_no_successor(spark, counts):
 
 def test_totals_are_added_once(spark, counts):
     for _ in range(2):
-        add_totals(counts, table(spark, COUNTS, [(1, 1, 5), (1, 7, None)]), ["part", "key"], Batch("test", 1))
+        counts.append(table(spark, COUNTS, [(1, 1, 5), (1, 7, None)]), Batch("test", 1))
     assert rows_of(counts.read([1])) == [(1, 1, 15), (1, 2, 20), (1, 7, None)]
 
 
@@ -167,13 +173,41 @@ def test_small_changes_to_a_large_table(spark, warehouse, session_settings):
     stored.append(spark.range(5000).selectExpr("id % 3 AS part", "id AS key", "1 AS n"))
     with settings(spark, session_settings):
         changed = table(spark, COUNTS, [(0, 3, 10), (1, 4, 20)])
-        assert (few_keys(changed, stored.read(), ["key"]) is None) == (session_settings == NO_BROADCAST)
-        add_totals(stored, changed, ["part", "key"], Batch("test", 1))
-        replace_keys(stored, table(spark, COUNTS, [(0, 0, 1), (2, 2, 1)]), table(spark, COUNTS, [(1, 0, 7)]), ["key"])
+        assert stored.append(changed, Batch("test", 1)).rows == 2
+        stored.correct(table(spark, COUNTS, [(0, 0, 1), (2, 2, 1)]), table(spark, COUNTS, [(1, 0, 7)]))
     expected = {key: 1 for key in range(5000) if key != 2} | {0: 7, 3: 11, 4: 21}
     assert rows_of(stored.read(), "key", "n") == sorted(expected.items())
 
 
+def test_compaction_changes_no_row_and_happens_once(spark, counts):
+    counts.append(table(spark, COUNTS, [(1, 1, 5)]), Batch("test", 1))
+    counts.correct(table(spark, COUNTS, [(2, 3, 30)]), table(spark, COUNTS, [(2, 3, 33)]))
+    assert counts.compact(min_pieces=3).rows == 1
+    write = counts.compact()
+    counts.append(table(spark, COUNTS, [(1, 1, 5)]), Batch("test", 1))
+    assert rows_of(counts.read()) == [(1, 1, 15), (1, 2, 20), (2, 3, 33), (3, 4, 40)]
+    assert len(counts.read().inputFiles()) == len(counts.manifest().folders) == 3
+    assert counts.compact() is None and counts.changes_of(write.version) == (None, None)
+
+
+def test_a_scope_discards_its_steps_and_nothing_else(spark):
+    steps = []
+
+    @keeps_only_result
+    def doubled(rows):
+        steps.append(materialize(rows))
+        return steps[0].union(steps[0])
+
+    def exists(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    given = materialize(spark.range(3))
+    with scratch_scope():
+        result = doubled(given)
+        assert result.count() == 6 and not exists(steps[0])
+    assert exists(given) and not exists(result)
+
+
 def test_appends_from_several_threads_take_turns(spark, warehouse):
     side_by_side(spark, *[lambda: warehouse.table(NOTES).append(notes(spark, "a"))] * 4)
     assert rows_of(warehouse.read(NOTES), "note_id") == [(1,), (2,), (3,), (4,)]

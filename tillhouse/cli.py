@@ -4,12 +4,17 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from tillhouse.jobs.dimensions import correct_products, repair_products
 from tillhouse.jobs.nightly import NightlyRun
+from tillhouse.jobs.quality import run_quality_job
+from tillhouse.jobs.sales_loads import upsert_sales
+from tillhouse.jobs.upkeep import compact_tables
 from tillhouse.plans import all_plans
+from tillhouse.plans.common.trials import TRADING_SINCE
 from tillhouse.session import build_session
 from tillhouse.sources import catalog
 from tillhouse.sources.deliveries import ingest_files
@@ -43,8 +48,8 @@ def _ingest(options: Namespace) -> None:
     """Land a delivery of CSV files in the warehouse's staging."""
     warehouse = Warehouse(build_session(options.master), options.warehouse)
     spec, delivery = STAGING[options.table], Batch(options.table, options.delivery)
-    if warehouse.table(spec).write_of(delivery):
-        print(f"Nothing landed: {spec.name} already has delivery {delivery.number} or a later one")
+    if warehouse.table(spec).write_of(delivery.in_any_order()):
+        print(f"Nothing landed: {spec.name} already has delivery {delivery.number}")
         return
     ingested = ingest_files(warehouse, options.files, spec, delivery)
     print(f"{ingested.landed} records landed, {ingested.set_aside} set aside")
@@ -52,8 +57,39 @@ def _ingest(options: Namespace) -> None:
 
 def _nightly(options: Namespace) -> None:
     """Start or resume a day's nightly run."""
-    spark = build_session(options.master)
-    NightlyRun(Warehouse(spark, options.warehouse), Inputs(spark, options.data), options.as_of or datetime.now()).run()
+    NightlyRun(*_opened(options), options.as_of or datetime.now()).run()
+
+
+def _upsert(options: Namespace) -> None:
+    """Load new and corrected sales from a folder of Parquet files into the fact and its change feed."""
+    warehouse, inputs = _opened(options)
+    sold = warehouse.spark.read.schema(catalog.STG_SALES.ddl).parquet(options.files)
+    upsert_sales(warehouse, sold, _products(warehouse, inputs)).groupBy("action").count().show()
+
+
+def _correct_products(options: Namespace) -> None:
+    """Insert the staged product corrections into the dimension's history."""
+    warehouse, inputs = _opened(options)
+    correct_products(warehouse, _products(warehouse, inputs), inputs.stg_product_corrections)
+
+
+def _repair_products(options: Namespace) -> None:
+    """Give each product one unbroken chain of versions."""
+    warehouse, inputs = _opened(options)
+    repair_products(warehouse, _products(warehouse, inputs), options.trading_since)
+
+
+def _quality(options: Namespace) -> None:
+    """Measure all quality metrics, store them and show the dashboard."""
+    as_of = options.as_of or datetime.now()
+    _deliver(run_quality_job(*_opened(options), as_of, options.trading_since), options.output)
+
+
+def _compact(options: Namespace) -> None:
+    """Fold the pieces that loads and corrections have left in the stored tables into few files."""
+    rewritten = compact_tables(Warehouse(build_session(options.master), options.warehouse), min_pieces=2)
+    for name, rows in rewritten.items():
+        print(f"{name}: {rows} rows rewritten")
 
 
 def _stream(options: Namespace) -> None:
@@ -90,6 +126,15 @@ def _run(options: Namespace) -> None:
     _deliver(plan(build_session(options.master), options.data, **clock), options.output)
 
 
+def _opened(options: Namespace) -> tuple[Warehouse, Inputs]:
+    spark = build_session(options.master)
+    return Warehouse(spark, options.warehouse), Inputs(spark, options.data)
+
+
+def _products(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    return warehouse.read_or(catalog.DIM_PRODUCT, inputs.dim_product)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -106,8 +151,9 @@ def _parser() -> ArgumentParser:
         "--data": {"required": True, "help": "the folder with the input tables"},
         "--warehouse": {"required": True, "help": "the folder with the stored tables"},
         "--files": {"required": True, "help": "the folder with the delivered files"},
-        "--delivery": {"required": True, "type": int, "help": "a number above that of any earlier delivery"},
+        "--delivery": {"required": True, "type": int, "help": "the delivery's own number"},
         "--as-of": {"type": datetime.fromisoformat, "help": "the business time, such as 2025-06-30T23:00"},
+        "--trading-since": {"type": date.fromisoformat, "default": TRADING_SINCE, "help": "the first day of trading"},
         "--every": {"help": "keep running and look for files this often, such as '5 minutes'"},
         "--output": {"help": "a new folder for the whole result; without it, the first rows are shown"},
         "--master": {"help": "the Spark master, if spark-submit doesn't set one"},
@@ -115,6 +161,11 @@ def _parser() -> ArgumentParser:
     commands = {
         "ingest": (_ingest, "table --files --delivery --warehouse --master"),
         "nightly": (_nightly, "--data --warehouse --as-of --master"),
+        "upsert": (_upsert, "--files --data --warehouse --master"),
+        "correct-products": (_correct_products, "--data --warehouse --master"),
+        "repair-products": (_repair_products, "--data --warehouse --trading-since --master"),
+        "quality": (_quality, "--data --warehouse --as-of --trading-since --output --master"),
+        "compact": (_compact, "--warehouse --master"),
         "stream": (_stream, "stream --files --data --warehouse --every --master"),
         "sql": (_sql, "statement --data --warehouse --output --master"),
         "list": (_list, ""),

@@ -23,11 +23,13 @@ from tillhouse.operators.changes import (
     is_new_image,
     net_effect,
 )
+from tillhouse.operators.constraints import require_none
 from tillhouse.operators.lookups import flag_matching
 from tillhouse.operators.picking import latest_per_key
+from tillhouse.operators.stacking import stack
 from tillhouse.sources.catalog import FACT_SALES, FACT_SALES_CHANGES, MONTHLY_REPORT, SALES_REPLICA
 from tillhouse.sources.manifests import Batch, Write
-from tillhouse.sources.merging import replace_keys
+from tillhouse.sources.specs import TableSpec
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -46,11 +48,36 @@ def record_changes(warehouse: Warehouse, before: DataFrame, after: DataFrame, ve
     return _record(warehouse, images.withColumn("version", F.lit(version)), version)
 
 
-def record_append(warehouse: Warehouse, append: Write) -> Write:
-    """Record the rows of an append to the stored fact as inserts, under the fact's own version number."""
-    rows = warehouse.table(FACT_SALES).read_written(append).select(*FACT_SALES.data_columns)
-    images = as_inserts(rows, TRANSACTION).withColumn("version", F.lit(append.version))
-    return _record(warehouse, images, append.version)
+def capture_fact_writes(warehouse: Warehouse) -> Write:
+    """Record every write to the stored fact that the feed lacks, each under the fact's own version number.
+
+    Loads call this after they write. If one stops in between, the next call catches up, so no image is lost or doubled.
+    A row that is replaced under its `sales_key` gives an update; other rows are deleted or inserted.
+    """
+    fact, feed = warehouse.table(FACT_SALES), warehouse.table(FACT_SALES_CHANGES)
+    latest, nothing = fact.manifest().version, fact.read([])
+    images = [feed.read([])]
+    for version in range(_last_version(feed) + 1, latest + 1):
+        removed, added = fact.changes_of(version)
+        added = (nothing if added is None else added).drop("sale_month")
+        if removed is None:
+            found = as_inserts(added.drop("sales_key"), TRANSACTION)
+        else:
+            found = capture_changes(removed.drop("sale_month"), added, ["sales_key", *TRANSACTION]).drop("sales_key")
+        images.append(found.withColumn("version", F.lit(version)))
+    return _record(warehouse, stack(images), latest)
+
+
+def record_period(warehouse: Warehouse, stg_sales: DataFrame, dim_product: DataFrame, start: date, end: date) -> Write:
+    """Record as version 1 what leads from the fact on `start` to the fact on `end`, in one scan and one shuffle."""
+    staged = _staged_before(stg_sales, dim_product, end)
+    row = F.struct("load_date", *[name for name in staged.columns if name not in ("load_date", *TRANSACTION)])
+    earlier = F.when(F.col("load_date") < literal(midnight(start)), row)
+    pairs = staged.groupBy(*TRANSACTION).agg(F.max(earlier).alias("old"), F.max(row).alias("new"))
+    in_fact = F.when(F.col("is_known"), F.struct(*fact_values()))
+    for state in ("old", "new"):
+        pairs = pairs.select("*", f"{state}.*").withColumn(state, in_fact).select(*TRANSACTION, "old", "new")
+    return _record(warehouse, change_images(pairs).withColumn("version", F.lit(1)), 1)
 
 
 def record_history(
@@ -88,7 +115,34 @@ def update_replica(warehouse: Warehouse, version: int) -> Write:
     outcomes = images.where(F.col("operation") != BEFORE_UPDATE).drop("changed_columns")
     final = latest_per_key(outcomes, TRANSACTION, ["version"]) if len(versions) > 1 else outcomes
     rows = final.where(is_new_image()).select(*FACT_SALES.data_columns, F.col("version").alias("last_version"))
-    return replace_keys(replica, images.where(~is_new_image()), rows, TRANSACTION, batch)
+    return replica.correct(images.where(~is_new_image()).select(*FACT_SALES.data_columns), rows, batch)
+
+
+def rebuild_replica(warehouse: Warehouse) -> Write:
+    """Make the replica anew from the whole feed. This also works if transactions are repeated or null."""
+    images, version = read_changes(warehouse), _last_version(warehouse.table(FACT_SALES_CHANGES))
+    came, went = (images.where(side).select(*FACT_SALES.data_columns) for side in (is_new_image(), ~is_new_image()))
+    rows = came.exceptAll(went).withColumn("last_version", F.lit(version))
+    return warehouse.table(SALES_REPLICA).replace(rows, Batch(_FEED, version))
+
+
+def verify_replica(warehouse: Warehouse) -> None:
+    """Raise `ConstraintViolation` unless the replica holds every row exactly as often as the fact."""
+    columns = FACT_SALES.data_columns
+    fact, replica = (warehouse.read(spec).select(*columns) for spec in (FACT_SALES, SALES_REPLICA))
+    both = fact.withColumn("missing", F.lit(1)).union(replica.withColumn("missing", F.lit(-1)))
+    differences = both.groupBy(*columns).agg(F.sum("missing").alias("missing")).where("missing <> 0")
+    require_none(differences, "the replica must equal the fact")
+
+
+def unapplied_changes(warehouse: Warehouse, consumer: TableSpec) -> tuple[DataFrame | None, Batch]:
+    """The images that a table lacks to reflect the stored fact, and the batch to mark its next write with.
+
+    There are no images for a table that doesn't follow the feed yet: it has to be built from the fact.
+    """
+    table, latest = warehouse.table(consumer), warehouse.table(FACT_SALES).manifest().version
+    follows = table.manifest().last_batch(_FEED) is not None
+    return _pending(warehouse, table, latest)[0] if follows else None, Batch(_FEED, latest)
 
 
 def start_monthly_report(warehouse: Warehouse, fact_sales: DataFrame, version: int) -> Write:

@@ -1,5 +1,6 @@
 """Loading and maintaining the product, supplier and date dimensions."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,15 @@ from tillhouse.jobs.sales import PRODUCT
 from tillhouse.operators.constraints import key_violations
 from tillhouse.operators.history import History, Tracking
 from tillhouse.operators.lookups import flag_matching
-from tillhouse.scratch import materialize
-from tillhouse.sources.catalog import DIM_PRODUCT, DIM_SUPPLIER, QUARANTINED_PRODUCTS
+from tillhouse.operators.mending import insert_late_changes, repair_history, uncovered_reports
+from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.sources.catalog import (
+    DIM_PRODUCT,
+    DIM_SUPPLIER,
+    QUARANTINED_CORRECTIONS,
+    QUARANTINED_PRODUCTS,
+    QUARANTINED_VERSIONS,
+)
 from tillhouse.sources.manifests import Batch, Write
 from tillhouse.sources.warehouse import Warehouse
 
@@ -61,6 +69,27 @@ def refresh_products(
     return warehouse.table(DIM_PRODUCT).replace(merged, batch)
 
 
+def correct_products(warehouse: Warehouse, dim_product: DataFrame, corrections: DataFrame) -> Write:
+    """Store the dimension with changes that were reported late inserted at their true dates, as they are spelled.
+
+    Corrections without a product, a date or a version that covers it go to quarantine, each once.
+    """
+    quarantined = warehouse.read(QUARANTINED_CORRECTIONS)
+    unusable = uncovered_reports(dim_product, corrections, "product_id").join(quarantined, "correction_id", "left_anti")
+    reason = F.expr("if(product_id IS NULL, 'no_product', if(change_date IS NULL, 'no_date', 'no_version'))")
+    warehouse.table(QUARANTINED_CORRECTIONS).append(unusable.withColumn("reasons", reason))
+    corrected = insert_late_changes(dim_product, corrections, replace(PRODUCT_TRACKING, arrival="correction_id"))
+    return warehouse.table(DIM_PRODUCT).replace(corrected)
+
+
+def repair_products(warehouse: Warehouse, dim_product: DataFrame, trading_since: date) -> Write:
+    """Store the dimension with every history repaired, after saving the original of each row altered or dropped."""
+    with scratch_scope():
+        repaired = materialize(repair_history(dim_product, "product_id", trading_since))
+        warehouse.set_aside(QUARANTINED_VERSIONS, dim_product.exceptAll(repaired), "history_repaired")
+        return warehouse.table(DIM_PRODUCT).replace(repaired)
+
+
 def refresh_suppliers(
     warehouse: Warehouse, dim_supplier: DataFrame, stg_suppliers: DataFrame, today: date, batch: Batch | None = None
 ) -> Write:

@@ -86,11 +86,6 @@ class Sales:
 
         `product_attributes` must have exactly one row for each known product; its other columns join the grouping.
         """
-        parts = self.partial_totals(*by, product_attributes=product_attributes)
-        return parts.groupBy(*[name for name in parts.columns if name not in MEASURES]).agg(*summed_measures())
-
-    def partial_totals(self, *by: ColumnOrName, product_attributes: DataFrame | None = None) -> DataFrame:
-        """Like `totals`, but a group may have many rows. This saves a shuffle if they are summed with others anyway."""
         measures = [F.lit(1).alias("sales_rows"), F.expr("total_amount AS revenue"), F.expr("quantity AS units")]
         only_for_lookup = [name for name in PRODUCT if name not in self.lines.select(*by).columns]
         lines = self.lines.select(*by, *only_for_lookup, *measures)
@@ -98,4 +93,5 @@ class Sales:
             lines = lookup_for_sums(lines, product_attributes, PRODUCT, MEASURES, "inner")
         elif self.known_products is not None:
             lines = lookup_for_sums(lines, self.known_products, PRODUCT, MEASURES, "left_semi")
-        return lines.drop(*only_for_lookup)
+        group = [name for name in lines.columns if name not in (*MEASURES, *only_for_lookup)]
+        return lines.groupBy(*group).agg(*summed_measures())

@@ -50,7 +50,8 @@ class History:
         """The whole next dimension: changed versions expired, their successors added, and new members added.
 
         Only each member's latest record counts. Members missing from staging stay current, and a successor inherits
-        the columns that aren't tracked. Merging the same records again changes nothing.
+        the columns that aren't tracked, while a new member takes every staged column that the dimension has. Merging
+        the same records again changes nothing.
         """
         latest = self._latest_records(staged)
         replaced = F.array(self._row(_expired(today)), self._row(self._opened(today)))
@@ -90,32 +91,47 @@ class History:
         """
         records = self._daily_records(staged)
         known = lookup(self._current, records, [self._tracking.key]).withColumn("_start", self._state())
-        unknown = self._unknown(records).withColumn("_start", F.col("_records")[0])
+        untracked = {name: F.col("_first")[name] for name in self._untracked(staged.columns)}
+        unknown = self._unknown(records).withColumns({"_start": F.col("_records")[0], **untracked})
         return self._past.unionByName(self._replay(known.unionByName(unknown, allowMissingColumns=True)))
 
+    def changes_among(self, start: Column, records: Column) -> Column:
+        """The list of the state `start` and of each of the records, if any, that differs from the last one listed."""
+
+        def add_if_changed(states: Column, record: Column) -> Column:
+            changed = self._differ(F.element_at(states, -1), record)
+            return F.when(changed, F.array_append(states, record)).otherwise(states)
+
+        return F.coalesce(F.aggregate(records, F.array(start), add_if_changed), F.array(start))
+
     def _latest_records(self, staged: DataFrame) -> DataFrame:
         """Per member, its latest staged attributes as the struct `_record`."""
         key, attributes, arrival = self._tracking.key, self._tracking.attributes, self._tracking.arrival
         identified = staged.where(F.col(key).isNotNull())
-        return identified.groupBy(key).agg(F.max(F.struct(arrival, *attributes)).alias("_record"))
+        record = F.struct(arrival, *attributes, *self._untracked(staged.columns))
+        return identified.groupBy(key).agg(F.max(record).alias("_record"))
+
+    def _untracked(self, staged_columns: Iterable[str]) -> list[str]:
+        """The staged columns that the dimension stores without versioning them."""
+        versioned = {self._tracking.key, *self._tracking.attributes, "effective_date", "expiration_date", "is_current"}
+        return [name for name in staged_columns if name in self._types and name not in versioned]
 
     def _daily_records(self, staged: DataFrame) -> DataFrame:
-        """Per member, the list `_records` with each day's latest staged attributes, oldest first."""
+        """Per member, the list `_records` with each day's latest staged attributes, oldest first.
+
+        `_first` holds the untracked columns of the oldest.
+        """
         key, attributes, arrival = self._tracking.key, self._tracking.attributes, self._tracking.arrival
+        untracked = self._untracked(staged.columns)
         dated = staged.where(F.col(key).isNotNull() & F.col(arrival).isNotNull()).select(
-            key, day_of(arrival).alias("effective_date"), arrival, *attributes
+            key, day_of(arrival).alias("effective_date"), arrival, *attributes, *untracked
         )
         daily = latest_per_key(dated, [key, "effective_date"], [arrival])
-        return daily.groupBy(key).agg(F.sort_array(F.collect_list(self._state())).alias("_records"))
+        first = F.min(F.struct("effective_date", *untracked)).alias("_first")
+        return daily.groupBy(key).agg(F.sort_array(F.collect_list(self._state())).alias("_records"), first)
 
     def _replay(self, members: DataFrame) -> DataFrame:
         """The versions that arise from the state `_start` as each of the `_records` is compared with the newest."""
-
-        def add_if_changed(states: Column, record: Column) -> Column:
-            changed = self._differ(F.element_at(states, -1), record)
-            return F.when(changed, F.array_append(states, record)).otherwise(states)
-
-        unchanged = F.array("_start")
         replaced_on = F.get("_states", F.col("_number") + 1)["effective_date"]
         version = {
             **{name: F.col("_state")[name] for name in ("effective_date", *self._tracking.attributes)},
@@ -123,7 +139,7 @@ class History:
             "is_current": replaced_on.isNull(),
         }
         return (
-            members.withColumn("_states", F.coalesce(F.aggregate("_records", unchanged, add_if_changed), unchanged))
+            members.withColumn("_states", self.changes_among(F.col("_start"), F.col("_records")))
             # The list is never empty, but a plain explode would compute it once more just to check that.
             .select("*", F.posexplode_outer("_states").alias("_number", "_state"))
             .withColumns(version)
@@ -136,7 +152,8 @@ class History:
 
     def _first_versions(self, latest: DataFrame, today: date) -> DataFrame:
         blanks = {name: F.lit(None).cast(kind) for name, kind in self._types.items() if name != self._tracking.key}
-        return self._unknown(latest).withColumns({**blanks, **self._opened(today)}).select(*self._types)
+        staged = {name: F.col("_record")[name] for name in self._untracked(latest.schema["_record"].dataType.names)}
+        return self._unknown(latest).withColumns({**blanks, **staged, **self._opened(today)}).select(*self._types)
 
     def _opened(self, today: date) -> dict[str, Column]:
         """The columns of a version that begins today with the attributes of `_record`."""

@@ -15,6 +15,7 @@ class HistorySql:
     attributes: tuple[str, ...]
     differs: str = "<>"
     today: str = sql.TODAY
+    untracked: tuple[str, ...] = ()
 
     def expire(self) -> str:
         return f"""
@@ -35,8 +36,8 @@ class HistorySql:
     def new_members(self) -> str:
         return f"""
         (FROM {self.dimension} WHERE false) UNION ALL BY NAME
-        SELECT {self.key}, {", ".join(self.attributes)}, {self.today} AS effective_date, true AS is_current
-        FROM {self._latest()} ANTI JOIN {self.dimension} USING ({self.key})"""
+        SELECT s.* EXCLUDE (load_date), {self.today} AS effective_date, true AS is_current
+        FROM {self._latest()} AS s ANTI JOIN {self.dimension} USING ({self.key})"""
 
     def merge(self) -> str:
         steps = replace(self, staging=self._latest()).expire(), self.new_versions(), self.new_members()
@@ -66,7 +67,7 @@ class HistorySql:
         QUALIFY merged_on = max(merged_on) OVER ()"""
 
     def _latest(self) -> str:
-        greatest = sql.keep_greatest(self.key, "load_date", *self.attributes)
+        greatest = sql.keep_greatest(self.key, "load_date", *self.attributes, *self.untracked)
         return f"(SELECT * FROM {self.staging} WHERE {self.key} IS NOT NULL {greatest})"
 
     def _contradicts(self) -> str:

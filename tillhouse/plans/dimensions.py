@@ -15,7 +15,7 @@ from tillhouse.operators.validity import history_faults
 from tillhouse.plans.cleansing import CATEGORY_BY_ENDING_SQL, CLEAN_CATEGORY_ALIASES_SQL
 from tillhouse.plans.common import sql
 from tillhouse.plans.common.history_sql import PRODUCTS, SUPPLIERS
-from tillhouse.plans.common.trials import AS_OF, trial
+from tillhouse.plans.common.trials import AS_OF, TRADING_SINCE, trial
 from tillhouse.sources.catalog import DIM_DATE, DIM_PRODUCT, DIM_SUPPLIER
 from tillhouse.sources.inputs import Inputs
 
@@ -60,13 +60,13 @@ def refresh_product_dim(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return versions.drop("expiration_date", "is_current")
 
 
-_CLEANSED_PRODUCTS = replace(
+CLEANSED_PRODUCTS = replace(
     PRODUCTS, staging=f"(SELECT * REPLACE ({CATEGORY_BY_ENDING_SQL} AS category) FROM ({CLEAN_CATEGORY_ALIASES_SQL}))"
 )
 REFRESH_PRODUCT_DIM_SQL = f"""
 SELECT * EXCLUDE (expiration_date, is_current) FROM (
-    SELECT *, 'changed' AS change FROM ({_CLEANSED_PRODUCTS.new_versions()})
-    UNION ALL SELECT *, 'new' FROM ({_CLEANSED_PRODUCTS.new_members()})
+    SELECT *, 'changed' AS change FROM ({CLEANSED_PRODUCTS.new_versions()})
+    UNION ALL SELECT *, 'new' FROM ({CLEANSED_PRODUCTS.new_members()})
 )
 """
 
@@ -98,7 +98,7 @@ def scd2_category_merge(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return warehouse.publish(DIM_PRODUCT, history.merge(inputs.stg_products, as_of.date()))
 
 
-SCD2_CATEGORY_MERGE_SQL = replace(PRODUCTS, attributes=("category",)).merge()
+SCD2_CATEGORY_MERGE_SQL = replace(PRODUCTS, attributes=("category",), untracked=("product_name", "supplier_id")).merge()
 
 
 def scd2_product_expire(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -211,3 +211,66 @@ SELECT table_name, member_id, count(*) AS versions, count(*) FILTER (is_current)
 FROM compared GROUP BY table_name, member_id
 HAVING has_gap OR has_overlap OR undated_versions > 0 OR current_versions <> 1
 """
+
+
+def scd2_late_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert product changes that were reported late at their true dates, and return the whole dimension."""
+    inputs, warehouse = trial(spark, data_dir)
+    dimensions.correct_products(warehouse, inputs.dim_product, inputs.stg_product_corrections)
+    return warehouse.read(DIM_PRODUCT)
+
+
+_CORRECTS_SQL = " OR ".join(
+    f"{sql.folded(f'd.{name}::TEXT')} <> {sql.folded(f'c.{name}::TEXT')}" for name in PRODUCTS.attributes
+)
+SCD2_LATE_CORRECTION_SQL = f"""
+WITH RECURSIVE corrections AS (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY change_date) AS step FROM (
+        FROM stg_product_corrections WHERE change_date IS NOT NULL
+        {sql.keep_greatest("product_id, change_date", "correction_id")}
+    )
+),
+states AS (
+    SELECT 0::BIGINT AS step, * FROM dim_product
+    UNION ALL
+    SELECT c.step, d.product_id, if(is_successor, c.product_name, d.product_name),
+           if(is_successor, c.category, d.category), if(is_successor, c.supplier_id, d.supplier_id),
+           if(is_successor, c.change_date, d.effective_date),
+           if(splits AND NOT is_successor, c.change_date, d.expiration_date),
+           if(splits AND NOT is_successor, false, d.is_current), d.reorder_level
+    FROM (
+        SELECT d, c, (change_date >= coalesce(effective_date, '-infinity')
+               AND change_date < coalesce(expiration_date, 'infinity') AND ({_CORRECTS_SQL})) IS TRUE AS splits
+        FROM states AS d JOIN corrections AS c ON c.product_id = d.product_id AND c.step = d.step + 1
+    ), (VALUES (false), (true)) AS halves (is_successor)
+    WHERE if(splits, is_successor OR d.effective_date IS DISTINCT FROM c.change_date, NOT is_successor)
+)
+SELECT * EXCLUDE (step) FROM states QUALIFY step = max(step) OVER (PARTITION BY product_id)
+"""
+
+
+def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each product one unbroken chain of dated versions that ends in a current one, and return the dimension."""
+    inputs, warehouse = trial(spark, data_dir)
+    dimensions.repair_products(warehouse, inputs.dim_product, TRADING_SINCE)
+    return warehouse.read(DIM_PRODUCT)
+
+
+_PREFERENCE = ("is_current IS TRUE", "coalesce(expiration_date, 'infinity')", *PRODUCTS.attributes, "reorder_level")
+SCD2_HISTORY_REPAIR_SQL = f"""
+WITH dated AS (
+    SELECT * REPLACE (coalesce(effective_date, (
+        SELECT max(o.expiration_date) FROM dim_product AS o
+        WHERE o.product_id = d.product_id AND o.expiration_date < coalesce(d.expiration_date, 'infinity')
+    ), DATE '2024-01-01') AS effective_date) FROM dim_product AS d
+),
+kept AS (
+    FROM (
+        FROM dated QUALIFY effective_date
+            <= coalesce(max(if(is_current, effective_date, NULL)) OVER (PARTITION BY product_id), 'infinity')
+    ) {sql.keep_greatest("product_id, effective_date", *_PREFERENCE)}
+)
+SELECT * REPLACE (
+    lead(effective_date) OVER chain AS expiration_date, lead(effective_date) OVER chain IS NULL AS is_current
+) FROM kept WINDOW chain AS (PARTITION BY product_id ORDER BY effective_date)
+"""

@@ -111,3 +111,34 @@ SELECT store_id, month_end, count(*) AS products, sum(quantity)::BIGINT AS units
        count(*) FILTER (price IS NULL) AS unpriced_products
 FROM figures LEFT JOIN prices USING (product_id) GROUP BY ALL
 """
+
+
+def stock_replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan how to refill low stock: by transfers from stores with a surplus, and then by orders from the supplier."""
+    inputs = Inputs(spark, data_dir)
+    return inventory.replenishment_plan(inputs.stg_inventory, inputs.dim_product, inputs.dim_store)
+
+
+STOCK_REPLENISHMENT_PLAN_SQL = f"""
+WITH shelves AS (
+    SELECT product_id, store_id, supplier_id, quantity <= level AS is_low,
+           abs(2 * level - greatest(quantity, 0)) AS gap,
+           sum(gap) OVER (PARTITION BY product_id, is_low ORDER BY gap DESC, store_id) AS upto
+    FROM {_LATEST_COUNTS_SQL} JOIN dim_store USING (store_id) JOIN (
+        SELECT product_id, max(reorder_level)::BIGINT AS level, max(supplier_id) AS supplier_id
+        FROM dim_product WHERE is_current GROUP BY ALL
+    ) USING (product_id)
+    WHERE level > 0 AND (quantity <= level OR quantity > 2 * level)
+),
+transfers AS (
+    SELECT product_id, n.store_id AS to_store_id, s.store_id AS from_store_id, 'transfer' AS action,
+           NULL::BIGINT AS supplier_id,
+           (least(n.upto, s.upto) - greatest(n.upto - n.gap, s.upto - s.gap))::BIGINT AS units
+    FROM shelves AS n JOIN shelves AS s USING (product_id) WHERE n.is_low AND NOT s.is_low AND units > 0
+)
+FROM transfers
+UNION ALL
+SELECT n.product_id, store_id, NULL, 'order', n.supplier_id, (gap - coalesce(sum(units), 0))::BIGINT AS missing
+FROM shelves AS n LEFT JOIN transfers AS t ON t.product_id = n.product_id AND to_store_id = store_id
+WHERE is_low GROUP BY n.product_id, store_id, n.supplier_id, gap HAVING missing > 0
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import on_days
 from tillhouse.functions.values import holds
+from tillhouse.jobs.keys import with_parents
 from tillhouse.plans.common import sql
 from tillhouse.plans.common.trials import AS_OF, month_start, read_back, staged_before, trial
 from tillhouse.sources.catalog import DIM_PRODUCT, DIM_SUPPLIER, DQ_METRICS, FACT_INVENTORY, STG_SALES
@@ -28,16 +29,18 @@ STAGED_COUNTS_SQL = "SELECT * FROM stg_inventory"
 
 
 def append_all_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all staged counts to the inventory fact, which turns their times into days and leaves the rest null."""
+    """Append the staged counts of known products and stores to the inventory fact, which turns times into days."""
     inputs, warehouse = trial(spark, data_dir)
     columns = ["product_id", "store_id", "inventory_date AS date", "quantity AS quantity_on_hand"]
-    warehouse.table(FACT_INVENTORY).append(inputs.stg_inventory.selectExpr(*columns))
+    parents = {"dim_product": inputs.dim_product, "dim_store": inputs.dim_store}
+    sound = with_parents(FACT_INVENTORY, inputs.stg_inventory.selectExpr(*columns), **parents)
+    warehouse.table(FACT_INVENTORY).append(sound)
     return read_back(warehouse, FACT_INVENTORY)
 
 
-APPEND_ALL_COUNTS_SQL = """
+APPEND_ALL_COUNTS_SQL = f"""
 SELECT product_id, store_id, inventory_date::DATE AS date, quantity AS quantity_on_hand, NULL::INT AS reorder_level
-FROM stg_inventory
+FROM stg_inventory SEMI JOIN dim_store USING (store_id) WHERE {sql.IS_KNOWN}
 """
 
 

@@ -1,17 +1,16 @@
 """Every table that the warehouse reads or writes."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_name, is_weekend, month_key
+from tillhouse.functions.dates import date_key, day_name, is_weekend, month_key
 from tillhouse.functions.numbers import DAILY_MONEY, MONEY, RATE, TOTAL_MONEY, ratio, threshold_status
-from tillhouse.sources.specs import NOW, Field, TableSpec
+from tillhouse.sources.specs import NOW, Field, ForeignKey, PrimaryKey, TableSpec
 
 TIME = "timestamp_ntz"
-# Stock levels are kept in this many folders, so that one store's count doesn't rewrite those of all stores.
-_STORE_GROUPS = 8
 
 
 def _month_of(column: str, name: str) -> Field:
@@ -23,6 +22,22 @@ def _hour_status() -> Column:
     return F.when(has_invalid, "Failed").when(has_unknown, "Warning").otherwise("Success")
 
 
+def _sums(*measures: str, per: tuple[str, ...]) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(*per).agg(*[F.sum(name).alias(name) for name in measures])
+
+
+def _latest_stock(counts: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("counted_at", "inventory_id", "quantity_on_hand", "needs_reorder")).alias("latest")
+    shelves = counts.groupBy("product_id", "store_id").agg(latest, F.sum("counts_seen").alias("counts_seen"))
+    return shelves.select("product_id", "store_id", "latest.*", "counts_seen")
+
+
+def _ledger(name: str) -> TableSpec:
+    """A table that has a short mark for every staged row that a nightly run has seen."""
+    fields = Field("load_day", "int"), Field("row_id", "bigint"), Field("row_hash", "bigint")
+    return TableSpec(f"seen_{name}", fields)
+
+
 def _quarantine(name: str, fields: tuple[Field, ...]) -> TableSpec:
     """A table for rows that were set aside. It takes any value, and says why in `reasons`."""
     lenient = [Field(field.name, field.type) for field in fields]
@@ -90,6 +105,16 @@ STG_INVENTORY = TableSpec(
 )
 STG_PRODUCTS = TableSpec("stg_products", (Field("product_id", "bigint"), *_PRODUCT_ATTRIBUTES, _ARRIVAL))
 STG_SUPPLIERS = TableSpec("stg_suppliers", (Field("supplier_id", "bigint"), *_SUPPLIER_ATTRIBUTES, _ARRIVAL))
+STG_PRODUCT_CORRECTIONS = TableSpec(
+    "stg_product_corrections",
+    (
+        Field("correction_id", "bigint"),
+        Field("product_id", "bigint"),
+        *_PRODUCT_ATTRIBUTES,
+        Field("change_date", "date"),
+        _ARRIVAL,
+    ),
+)
 PRODUCT_CATALOG = TableSpec(
     "product_catalog", (Field("product_id", "bigint"), Field("product_code", "string"), Field("list_price", MONEY))
 )
@@ -101,18 +126,33 @@ ACCEPTED_SALES = STG_SALES.extended(name="accepted_sales")
 REPAIRED_SALES = STG_SALES.extended(Field("repaired", "boolean"), name="repaired_sales")
 DISTINCT_SALES = TableSpec(
     "distinct_sales",
-    (*[field for field in STG_SALES.fields if field is not _ARRIVAL], _month_of("sale_date", "sale_month")),
+    (
+        *[field for field in STG_SALES.fields if field is not _ARRIVAL],
+        Field("sale_day", "int", computed=lambda: F.coalesce(date_key("sale_date"), F.lit(0))),
+        _month_of("sale_date", "sale_month"),
+    ),
     partition_by="sale_month",
+    sort_by=("sale_day", "transaction_id"),
 )
 
+# What the nightly run has seen, what was new on its latest night, and the sales that wait for their product
+
+SEEN_SALES, SEEN_COUNTS = _ledger("sales"), _ledger("counts")
+NEW_SALES = STG_SALES.extended(name="new_sales")
+NEW_COUNTS = TableSpec("new_counts", STG_INVENTORY.fields)
+PENDING_SALES = STG_SALES.extended(name="pending_sales")
+
 # Dimensions
 
 DIM_PRODUCT = TableSpec(
     "dim_product",
     (Field("product_id", "bigint", required=True), *_PRODUCT_ATTRIBUTES, *_VALIDITY, Field("reorder_level", "int")),
+    primary_key=PrimaryKey("product_id", among="is_current"),
 )
 DIM_SUPPLIER = TableSpec(
-    "dim_supplier", (Field("supplier_id", "bigint", required=True), *_SUPPLIER_ATTRIBUTES, *_VALIDITY)
+    "dim_supplier",
+    (Field("supplier_id", "bigint", required=True), *_SUPPLIER_ATTRIBUTES, *_VALIDITY),
+    primary_key=PrimaryKey("supplier_id", among="is_current"),
 )
 DIM_CUSTOMER = TableSpec(
     "dim_customer",
@@ -131,6 +171,7 @@ DIM_STORE = TableSpec(
         Field("store_name", "string", max_length=100),
         Field("location", "string", max_length=100),
     ),
+    primary_key=PrimaryKey("store_id"),
 )
 DIM_DATE = TableSpec(
     "dim_date",
@@ -146,14 +187,18 @@ DIM_DATE = TableSpec(
         Field("month_name", "string"),
         Field("is_weekend", "boolean"),
     ),
+    primary_key=PrimaryKey("date_key"),
 )
 
 # Facts and their change feed
 
+_KNOWN_PRODUCT = ForeignKey("product_id", DIM_PRODUCT)
 FACT_SALES = TableSpec(
     "fact_sales",
     (Field("sales_key", "bigint"), *_SALE, _month_of("sale_date", "sale_month")),
     surrogate_key="sales_key",
+    row_key="sales_key",
+    foreign_keys=(_KNOWN_PRODUCT,),
     partition_by="sale_month",
 )
 FACT_INVENTORY = TableSpec(
@@ -168,6 +213,7 @@ FACT_INVENTORY = TableSpec(
         _month_of("date", "count_month"),
     ),
     surrogate_key="inventory_key",
+    foreign_keys=(_KNOWN_PRODUCT, ForeignKey("store_id", DIM_STORE)),
     partition_by="count_month",
 )
 FACT_SALES_CHANGES = TableSpec(
@@ -184,6 +230,7 @@ FACT_SALES_CHANGES = TableSpec(
 SALES_REPLICA = TableSpec(
     "sales_replica",
     (*_SALE, Field("last_version", "bigint"), _month_of("sale_date", "sale_month")),
+    row_key="transaction_id",
     partition_by="sale_month",
 )
 
@@ -201,6 +248,8 @@ FACT_SALES_TREND = TableSpec(
         Field("sales_growth_rate", RATE),
     ),
     surrogate_key="trend_key",
+    row_key="trend_key",
+    foreign_keys=(_KNOWN_PRODUCT,),
 )
 FACT_DAILY_SUMMARY = TableSpec(
     "fact_daily_summary",
@@ -214,12 +263,14 @@ FACT_DAILY_SUMMARY = TableSpec(
         _month_of("date", "sale_month"),
     ),
     surrogate_key="summary_id",
+    foreign_keys=(_KNOWN_PRODUCT,),
     partition_by="sale_month",
     sort_by=("product_id", "store_id", "date"),
 )
 DAILY_TOTALS = TableSpec(
     "daily_totals",
     (*_DAY_PRODUCT_STORE, Field("sales_rows", "bigint"), *_DAY_TOTALS, _month_of("date", "sale_month")),
+    fold=_sums("sales_rows", "total_sales", "total_quantity", per=("date", "product_id", "store_id")),
     partition_by="sale_month",
     sort_by=("product_id", "store_id", "date"),
 )
@@ -244,9 +295,8 @@ STOCK_LEVELS = TableSpec(
         Field("quantity_on_hand", "int"),
         Field("counts_seen", "bigint"),
         Field("needs_reorder", "boolean"),
-        Field("store_group", "int", computed=lambda: F.pmod("store_id", F.lit(_STORE_GROUPS)).cast("int")),
     ),
-    partition_by="store_group",
+    fold=_latest_stock,
 )
 CUSTOMER_SPEND = TableSpec(
     "customer_spend",
@@ -330,6 +380,7 @@ QUALITY_MONITOR = TableSpec(
         Field("stale_rows", "bigint"),
         Field("status", "string", computed=_hour_status),
     ),
+    fold=_sums("records_tested", "unknown_products", "invalid_values", "stale_rows", per=("hour_start",)),
 )
 MODEL_SCORES = TableSpec(
     "model_scores",
@@ -347,6 +398,22 @@ QUARANTINED_FACT_SALES = _quarantine(
 )
 QUARANTINED_COUNTS = _quarantine("counts", FACT_INVENTORY.data_fields)
 QUARANTINED_PRODUCTS = _quarantine("products", (Field("product_id", "bigint"), *_PRODUCT_ATTRIBUTES))
+QUARANTINED_CORRECTIONS = _quarantine("corrections", STG_PRODUCT_CORRECTIONS.fields)
+QUARANTINED_VERSIONS = _quarantine("product_versions", DIM_PRODUCT.fields)
+# For each table with declared keys, where rows that break them go.
+KEY_QUARANTINES = {
+    spec.name: _quarantine(f"for_{spec.name}", spec.data_fields)
+    for spec in (
+        DIM_PRODUCT,
+        DIM_SUPPLIER,
+        DIM_STORE,
+        DIM_DATE,
+        FACT_SALES,
+        FACT_INVENTORY,
+        FACT_SALES_TREND,
+        FACT_DAILY_SUMMARY,
+    )
+}
 QUARANTINED_RECORDS = _quarantine(
     "records", (Field("table_name", "string"), Field("file_path", "string"), Field("raw_text", "string"))
 )
@@ -362,6 +429,7 @@ INPUT_TABLES = (
     MASTER_CODES,
     ETL_AUDIT,
     RECORDED_METRICS,
+    STG_PRODUCT_CORRECTIONS,
 )
 STORED_TABLES = (
     *STAGING_TABLES,
@@ -370,8 +438,14 @@ STORED_TABLES = (
     ACCEPTED_SALES,
     REPAIRED_SALES,
     DISTINCT_SALES,
+    SEEN_SALES,
+    SEEN_COUNTS,
+    NEW_SALES,
+    NEW_COUNTS,
+    PENDING_SALES,
     DIM_PRODUCT,
     DIM_SUPPLIER,
+    DIM_STORE,
     DIM_DATE,
     FACT_SALES,
     FACT_INVENTORY,
@@ -392,5 +466,8 @@ STORED_TABLES = (
     QUARANTINED_FACT_SALES,
     QUARANTINED_COUNTS,
     QUARANTINED_PRODUCTS,
+    QUARANTINED_CORRECTIONS,
+    QUARANTINED_VERSIONS,
     QUARANTINED_RECORDS,
+    *KEY_QUARANTINES.values(),
 )

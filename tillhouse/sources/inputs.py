@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +19,20 @@ def _input_table(spec: TableSpec) -> property:
 
 @dataclass(frozen=True)
 class Inputs:
-    """A read-only folder with one Parquet file or dataset per table, named `<table>.parquet`."""
+    """A read-only folder with one Parquet file or dataset per table, named `<table>.parquet`.
+
+    With `staged_by`, staging shows only the rows loaded by then, which lets an earlier night be run again.
+    """
 
     spark: SparkSession
     folder: str
+    staged_by: datetime | None = None
 
     stg_sales = _input_table(catalog.STG_SALES)
     stg_inventory = _input_table(catalog.STG_INVENTORY)
     stg_products = _input_table(catalog.STG_PRODUCTS)
     stg_suppliers = _input_table(catalog.STG_SUPPLIERS)
+    stg_product_corrections = _input_table(catalog.STG_PRODUCT_CORRECTIONS)
     dim_product = _input_table(catalog.DIM_PRODUCT)
     dim_supplier = _input_table(catalog.DIM_SUPPLIER)
     dim_customer = _input_table(catalog.DIM_CUSTOMER)
@@ -41,7 +47,9 @@ class Inputs:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Read a table under its declared schema; nothing is inferred."""
-        return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{spec.name}.parquet")
+        rows = self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{spec.name}.parquet")
+        is_cut_off = self.staged_by and spec in catalog.STAGING_TABLES
+        return rows.where(F.col("load_date") <= literal(self.staged_by)) if is_cut_off else rows
 
 
 def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[object]]) -> DataFrame:

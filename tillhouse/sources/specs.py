@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +35,30 @@ class Field:
         return now if self.default is NOW else self.default
 
 
+class PrimaryKey(NamedTuple):
+    """A column that is never null and holds no value twice `among` the rows that meet an SQL condition."""
+
+    column: str
+    among: str = "true"
+
+
+class ForeignKey(NamedTuple):
+    """A column whose values, unless null, occur in the column of the same name in the `parent` table."""
+
+    column: str
+    parent: "TableSpec"
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns and layout.
+    """A table's columns, keys and layout.
 
     `surrogate_key` is numbered on write. `partition_by` names a non-null integer column that gets one folder per
     value. Rows are shuffled to their folders so that files don't come out small, unless `gather` is off because a
     write only ever fills a few folders. `sort_by` orders the rows within files so that lookups skip most pages.
+
+    Changes are appended, so that they cost no more than their size. A table whose rows get corrected names the
+    `row_key` by which a later write retracts one. A summary names the `fold` that merges the rows of several writes.
     """
 
     name: str
@@ -49,6 +67,10 @@ class TableSpec:
     partition_by: str | None = None
     gather: bool = True
     sort_by: tuple[str, ...] = ()
+    primary_key: PrimaryKey | None = None
+    foreign_keys: tuple[ForeignKey, ...] = ()
+    row_key: str | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -5,6 +5,7 @@ Here every write goes to a new folder, which readers only see once a manifest li
 job can compute a table's next state from its present one. Each table must have one writing job at a time.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -26,6 +27,8 @@ _WRITE = "write"
 # Most rows of a write often belong to one partition. Each is therefore written in this many slices, which adaptive
 # execution cuts further, or merges, to files of the advisory size.
 _SLICES = 4
+# The endings of folders that hold retracted rows, and of those that hold old rows in fewer files.
+_RETRACTED, _COMPACTED = "-retracted", "-compacted"
 
 
 class Table:
@@ -56,13 +59,32 @@ class Table:
     def read(self, partitions: Partitions | None = None, *, version: int | None = None) -> DataFrame:
         """The table as it is now, or was at `version`. Given `partitions`, no other folder is even listed."""
         manifest = self.manifest() if version is None else Manifest.load(self._log, version)
-        folders = [name for name, held in manifest.folders.items() if partitions is None or held in partitions]
-        return self._scan(folders, manifest)
+        folders = {name: held for name, held in manifest.folders.items() if partitions is None or held in partitions}
+        rows = self._scan([name for name in folders if _RETRACTED not in name], manifest, with_version=True)
+        if retractions := [name for name in folders if _RETRACTED in name]:
+            key, retracted = self.spec.row_key, self._scan(retractions, manifest, with_version=True)
+            last = retracted.groupBy(F.col(key).alias("_key")).agg(F.max("_version").alias("_retracted_in"))
+            rows = rows.join(last, F.expr(f"{key} = _key AND _version < _retracted_in"), "left_anti")
+        if self.spec.fold and len(set(folders.values())) < len(folders):
+            return self.conform(self.spec.fold(rows))
+        return rows.drop("_version")
 
     def read_written(self, write: Write) -> DataFrame:
         """The rows that one write stored, whether or not they have been replaced since."""
         return self._scan([write.folder] if write.rows else [], self.manifest())
 
+    def changes_of(self, version: int) -> tuple[DataFrame | None, DataFrame | None]:
+        """The rows that a version removed and those that it added, or None where there are none."""
+        before, after = Manifest.load(self._log, version - 1), Manifest.load(self._log, version)
+        new = [name for name in after.folders if name not in before.folders]
+        if any(_COMPACTED in name for name in new):
+            return None, None
+        retractions, additions = ([name for name in new if (_RETRACTED in name) == kind] for kind in (True, False))
+        added = self._scan(additions, after) if additions else None
+        if replaced := {held for name, held in before.folders.items() if name not in after.folders}:
+            return self.read(replaced, version=version - 1), added
+        return self._scan(retractions, after) if retractions else None, added
+
     def conform(self, rows: DataFrame) -> DataFrame:
         return self.spec.conform(rows, self._clock())
 
@@ -74,6 +96,34 @@ class Table:
         """
         return self._write(rows, lambda partition: False, batch, key_order=key_order)
 
+    def correct(self, retracted: DataFrame, rows: DataFrame, batch: Batch | None = None) -> Write:
+        """In one step, take back some stored rows and add others. Nothing stored is rewritten.
+
+        `retracted` must hold each row's `row_key` and the values that placed it in its partition.
+        """
+        if not self.spec.row_key:
+            raise ValueError(f"{self.spec.name} declares no row key to retract rows by")
+        return self._write(rows, lambda partition: False, batch, retracted=retracted)
+
+    def compact(self, min_pieces: int = 1, rows_per_file: int = 1_000_000) -> Write | None:
+        """Rewrite into few files each partition that has gained `min_pieces` folders since it was last compacted.
+
+        Retractions and folds are applied for good. No row or key changes, and earlier batches are still recognized.
+        Returns None if there was nothing to do.
+        """
+        manifest = self.manifest()
+        pieces = Counter(held for name, held in manifest.folders.items() if _COMPACTED not in name)
+        if not (due := {partition for partition, count in pieces.items() if count >= min_pieces}):
+            return None
+        partition = F.col(self.spec.partition_by) if self.spec.partition_by else F.lit(0)
+        stored = self._scan([name for name, held in manifest.folders.items() if held in due], manifest)
+        located = stored.select(partition.alias("partition"), F.input_file_name().alias("file"))
+        wanted = F.expr(f"greatest(1, least(count(*) DIV {rows_per_file}, count(DISTINCT file)))")
+        counts = located.groupBy("partition").agg(wanted).collect()
+        files = F.create_map(*[F.lit(value).cast("long") for pair in counts for value in pair])[partition]
+        rows = self.read(due).repartition(partition, F.pmod(F.xxhash64(*self._slice_columns()), files))
+        return self._write(rows, lambda held: held in due, None, is_compaction=True)
+
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Write:
         """Make these rows the whole table."""
         return self._write(rows, lambda partition: True, batch)
@@ -97,10 +147,11 @@ class Table:
             replace(manifest, version=version, backfills={**added, **manifest.backfills}).publish(self._log)
             self.spec = self.spec.extended(*[field for field in fields if field.name not in self.spec.columns])
 
-    def _scan(self, folders: Sequence[str], manifest: Manifest) -> DataFrame:
+    def _scan(self, folders: Sequence[str], manifest: Manifest, with_version: bool = False) -> DataFrame:
+        columns = [*self.spec.columns, *[f"substring_index({_WRITE}, '-', 1) AS _version"] * with_version]
         if not folders:
             nulls = [f"CAST(NULL AS {field.type}) AS {field.name}" for field in self.spec.fields]
-            return self.spark.range(0).where("false").selectExpr(*nulls)
+            return self.spark.range(0).where("false").selectExpr(*nulls, f"'' AS {_WRITE}").selectExpr(*columns)
         reader = self.spark.read.schema(f"{self.spec.ddl}, {_WRITE} string").option("basePath", self.path)
         rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
         for field in self.spec.fields:
@@ -108,7 +159,7 @@ class Table:
                 version, value = manifest.backfills[field.name]
                 backfilled = F.when(F.col(_WRITE) < version_label(version), F.lit(value).cast(field.type))
                 rows = rows.withColumn(field.name, backfilled.otherwise(F.col(field.name)))
-        return rows.selectExpr(*self.spec.columns)
+        return rows.selectExpr(*columns)
 
     def _write(
         self,
@@ -118,22 +169,24 @@ class Table:
         *,
         key_order: Sequence[str] = (),
         kept: DataFrame | None = None,
+        retracted: DataFrame | None = None,
+        is_compaction: bool = False,
     ) -> Write:
         with self._writing:
             before = self.manifest()
             if batch and (done := before.write_of(batch)):
                 return done
             version = before.version + 1
-            folder = f"{_WRITE}={version_label(version)}-{uuid4().hex[:12]}"
-            arranged = self._arrange(rows, (before.last_key or 0) + 1, key_order)
+            folder = f"{_WRITE}={version_label(version)}-{uuid4().hex[:12]}{_COMPACTED if is_compaction else ''}"
+            arranged = rows if is_compaction else self._arrange(rows, (before.last_key or 0) + 1, key_order)
             stats = self._save(arranged if kept is None else kept.unionByName(arranged), folder)
 
             write = Write(version, folder, stats["rows"])
             folders = {name: partition for name, partition in before.folders.items() if not is_replaced(partition)}
-            if self.spec.partition_by:
-                folders |= {f"{folder}/{self.spec.partition_by}={value}": value for value in stats["partitions"]}
-            elif write.rows:
-                folders[folder] = None
+            folders |= self._filled(folder, stats)
+            if retracted is not None:
+                stored = self._save(self._arrange(retracted, 0, ()), folder + _RETRACTED)
+                folders |= self._filled(folder + _RETRACTED, stored)
             before.after(write, batch, folders, stats.get("last_key")).publish(self._log)
             return write
 
@@ -143,8 +196,7 @@ class Table:
         if key_order:
             rows = number_rows(rows.drop(key), key, key_order, next_key)
         if self.spec.partition_by and self.spec.gather:
-            # Rows that differ only in the last sort column belong next to each other, so they share a slice.
-            slice_number = F.pmod(F.xxhash64(*(self.spec.sort_by[:-1] or rows.columns)), F.lit(_SLICES))
+            slice_number = F.pmod(F.xxhash64(*self._slice_columns()), F.lit(_SLICES))
             rows = rows.withColumn("_slice", slice_number).hint("rebalance", self.spec.partition_by, "_slice")
             rows = rows.drop("_slice")
         if key:
@@ -152,6 +204,16 @@ class Table:
             rows = rows.withColumn(key, F.coalesce(key, F.monotonically_increasing_id() + next_key))
         return rows
 
+    def _slice_columns(self) -> Sequence[str]:
+        """Rows that differ only in the last sort column belong next to each other, so they share a file."""
+        return self.spec.sort_by[:-1] or self.spec.columns
+
+    def _filled(self, folder: str, stats: dict) -> dict[str, int | None]:
+        """The folders that a save put rows in, each with its partition."""
+        if self.spec.partition_by:
+            return {f"{folder}/{self.spec.partition_by}={value}": value for value in stats["partitions"]}
+        return {folder: None} if stats["rows"] else {}
+
     def _save(self, rows: DataFrame, folder: str) -> dict:
         """Write the rows, and return what the manifest needs to know about them without reading them again."""
         key, partition = self.spec.surrogate_key, self.spec.partition_by

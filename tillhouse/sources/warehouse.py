@@ -47,6 +47,15 @@ class Warehouse:
         """The stored table or, until it is first written, the rows that it is to start from."""
         return self.read(spec) if self.has(spec) else initial
 
+    def version_before(self, spec: TableSpec, batch: Batch) -> int:
+        """The version of a table that a batch starts from, whether or not the table has taken the batch yet."""
+        manifest = self.table(spec).manifest()
+        write = manifest.write_of(batch)
+        return write.version - 1 if write else manifest.version
+
+    def read_before(self, spec: TableSpec, batch: Batch) -> DataFrame:
+        return self.table(spec).read(version=self.version_before(spec, batch))
+
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table with these rows and read it back."""
         self.table(spec).replace(rows)

@@ -1,7 +1,7 @@
 """Reading arriving files, and handing each micro-batch to a stored table exactly once.
 
 The jobs keep no state in Spark and set no watermark. A sale may arrive months late or be dated in the future, so no
-state could ever be dropped; the stored table is the state instead, and only its affected partitions are read.
+state could ever be dropped; the stored table is the state instead, and each micro-batch only appends to it.
 """
 
 from collections.abc import Callable
@@ -9,10 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.scratch import scratch_scope
 from tillhouse.sources.manifests import Batch
 from tillhouse.sources.specs import TableSpec
 from tillhouse.sources.tables import Table
 
+PIECES_BEFORE_COMPACTION = 16
+
 
 def arriving_files(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under a folder, oldest first, under a declared schema."""
@@ -27,9 +30,16 @@ def into_table(stream: DataFrame, sink: Table, store: Callable[[DataFrame, Batch
 
     After a crash Spark offers the last micro-batch again, and tables that already took it skip it. The query's progress
     lies in the sink's folder, because neither is valid without the other.
+
+    So that it can run for ever, each micro-batch discards its scratch files and compacts the partitions that are due.
     """
-    writer = stream.writeStream.option("checkpointLocation", f"{sink.path}/_progress")
-    return writer.foreachBatch(lambda rows, number: store(rows, Batch(f"stream into {sink.spec.name}", number)))
+
+    def take(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            store(rows, Batch(f"stream into {sink.spec.name}", number))
+        sink.compact(PIECES_BEFORE_COMPACTION)
+
+    return stream.writeStream.option("checkpointLocation", f"{sink.path}/_progress").foreachBatch(take)
 
 
 def catch_up(query: DataStreamWriter) -> None:

@@ -8,22 +8,23 @@ from tillhouse.functions.dates import hour_start
 from tillhouse.functions.values import holds, one_if
 from tillhouse.jobs.checks import has_unknown_product, tally_sales
 from tillhouse.jobs.sales import TRANSACTION, Sales, has_valid_values, is_fresh
-from tillhouse.jobs.sales_loads import NO_TRANSACTION_ID, loadable_sales
-from tillhouse.jobs.summaries import GROUP, store_day_totals
+from tillhouse.jobs.sales_loads import NO_TRANSACTION_ID, append_sales, loadable_sales
+from tillhouse.jobs.summaries import store_day_totals
 from tillhouse.operators.lookups import narrowed_to
 from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import DAILY_TOTALS, DISTINCT_SALES, FACT_SALES, QUALITY_MONITOR, QUARANTINED_SALES
 from tillhouse.sources.manifests import Batch
-from tillhouse.sources.merging import add_totals, stored_partitions_of
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import into_table
+from tillhouse.streaming.batches import PIECES_BEFORE_COMPACTION, into_table
 
 
 def load_fact(warehouse: Warehouse, stg_sales: DataFrame, dim_product: DataFrame) -> DataStreamWriter:
     """Append arriving sales of known products to the fact. The result equals a full load of the same files."""
-    fact = warehouse.table(FACT_SALES)
-    needed = stg_sales.drop("customer_id", "load_date")
-    return into_table(needed, fact, lambda rows, batch: fact.append(loadable_sales(rows, dim_product), batch))
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        append_sales(warehouse, loadable_sales(rows, dim_product), batch)
+
+    return into_table(stg_sales.drop("customer_id", "load_date"), warehouse.table(FACT_SALES), store)
 
 
 def drop_resends(warehouse: Warehouse, stg_sales: DataFrame) -> DataStreamWriter:
@@ -37,8 +38,10 @@ def drop_resends(warehouse: Warehouse, stg_sales: DataFrame) -> DataStreamWriter
 
     def append_unseen(rows: DataFrame, batch: Batch) -> None:
         identified = rows.where("transaction_id IS NOT NULL")
-        same_months = table.read(stored_partitions_of(table, identified))
-        seen = narrowed_to(identified, same_months, TRANSACTION).select(sale)
+        # A resend has the date of its original, so only the batch's own days are read.
+        days = [day for (day,) in table.conform(identified.drop("load_date")).select("sale_day").distinct().collect()]
+        same_days = table.read({day // 100 for day in days}).where(F.col("sale_day").isin(days))
+        seen = narrowed_to(identified, same_days, TRANSACTION).select(sale)
         table.append(identified.select(sale).distinct().join(seen, "sale", "left_anti").select("sale.*"), batch)
 
     def store(rows: DataFrame, batch: Batch) -> None:
@@ -48,6 +51,7 @@ def drop_resends(warehouse: Warehouse, stg_sales: DataFrame) -> DataStreamWriter
             lambda: append_unseen(rows, batch),
             lambda: warehouse.set_aside(QUARANTINED_SALES, unidentified, NO_TRANSACTION_ID, batch),
         )
+        warehouse.table(QUARANTINED_SALES).compact(PIECES_BEFORE_COMPACTION)
 
     return into_table(stg_sales, table, store)
 
@@ -57,7 +61,7 @@ def keep_daily_totals(warehouse: Warehouse, stg_sales: DataFrame, dim_product: D
     table = warehouse.table(DAILY_TOTALS)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        add_totals(table, store_day_totals(Sales.staged(rows, dim_product), partial=True), GROUP, batch)
+        table.append(store_day_totals(Sales.staged(rows, dim_product)), batch)
 
     return into_table(stg_sales.select("product_id", "store_id", "sale_date", "quantity", "price"), table, store)
 
@@ -67,7 +71,7 @@ def monitor_quality(warehouse: Warehouse, stg_sales: DataFrame, dim_product: Dat
     table = warehouse.table(QUALITY_MONITOR)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        add_totals(table, _hourly_counts(rows, dim_product), ["hour_start"], batch)
+        table.append(QUALITY_MONITOR.fold(_hourly_counts(rows, dim_product)), batch)
 
     return into_table(stg_sales.select("product_id", "sale_date", "quantity", "price", "load_date"), table, store)
 

@@ -6,26 +6,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.jobs.inventory import COUNT_ORDER, SHELF, needs_reorder, reorder_levels, stock_counts
 from tillhouse.jobs.sales import PRODUCT
+from tillhouse.scratch import materialize
 from tillhouse.sources.catalog import STOCK_LEVELS
-from tillhouse.sources.merging import fold_into
+from tillhouse.sources.manifests import Batch
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import into_table
 
 
 def keep_stock_levels(warehouse: Warehouse, stg_inventory: DataFrame, dim_product: DataFrame) -> DataStreamWriter:
     """Keep each product and store's latest count and reorder flag. An older count never replaces a newer one."""
-    table = warehouse.table(STOCK_LEVELS)
+    table, levels = warehouse.table(STOCK_LEVELS), materialize(reorder_levels(dim_product))
 
-    def summarize(counts: DataFrame) -> DataFrame:
-        latest = F.max(F.struct(*COUNT_ORDER, "quantity_on_hand"))
-        return (
-            counts.groupBy(*SHELF)
-            .agg(latest.alias("latest"), F.sum("counts_seen").alias("counts_seen"))
-            .join(reorder_levels(dim_product), PRODUCT, "left")
-            .select(*SHELF, "latest.*", "counts_seen", "reorder_level")
-            .withColumn("needs_reorder", needs_reorder())
-            .drop("reorder_level")
-        )
+    def store(counts: DataFrame, batch: Batch) -> None:
+        latest = F.max(F.struct(*COUNT_ORDER, "quantity_on_hand")).alias("latest")
+        shelves = counts.groupBy(*SHELF).agg(latest, F.count("*").alias("counts_seen"))
+        flagged = shelves.select(*SHELF, "latest.*", "counts_seen").join(levels, PRODUCT, "left")
+        table.append(flagged.withColumn("needs_reorder", needs_reorder()).drop("reorder_level"), batch)
 
-    arriving = stock_counts(stg_inventory).withColumn("counts_seen", F.lit(1))
-    return into_table(arriving, table, lambda counts, batch: fold_into(table, counts, SHELF, summarize, batch))
+    return into_table(stock_counts(stg_inventory), table, store)
