@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookups import lookup
+from tillhouse.operators.skew import in_few_files
 from tillhouse.scratch import materialize
 
 
@@ -17,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two columns with the ends of undirected edges. Links to null and to the node itself are ignored.
     """
     one, other = links.columns
-    edges = _stored(links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")))
+    edges = _stored(links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")), links)
     while not _is_forest_of_stars(edges):
-        edges = _stored(_small_star(_stored(_large_star(edges))))
+        edges = _stored(_small_star(_stored(_large_star(edges), edges)), edges)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -47,5 +48,5 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return nodes.where("is_high = 1 AND neighbours > 1").isEmpty()
 
 
-def _stored(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("high <> low").distinct())
+def _stored(edges: DataFrame, source: DataFrame) -> DataFrame:
+    return materialize(in_few_files(edges.where("high <> low").distinct(), source))

@@ -10,6 +10,7 @@ _SAMPLED_SHARE = 0.01
 # A key seen less often than this in the sample, or in a table smaller than this, can't slow a task.
 _MIN_SAMPLED_ROWS = 10
 _MIN_TABLE_BYTES = 128 * 1024
+_STORED_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -30,6 +31,15 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_few_files(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Merge the last tasks of a step to one per core, or to as many as the size of its stored `source` calls for.
+
+    A loop of small steps would otherwise spend its time opening files wherever adaptive execution doesn't merge them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(min(max(cores, size_in_bytes(source) // _STORED_BYTES_PER_TASK), 2**31 - 1))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for keys big enough to fill half a shuffle partition, or None if there are none.
 
