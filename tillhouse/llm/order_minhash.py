@@ -18,7 +18,7 @@ from tillhouse.llm.words import Words
 from tillhouse.llm.workers import computed_columns, map_texts
 from tillhouse.scratch import keeps_only_result, materialize
 
-_PARITY_LONGS = 32
+_PARITY_LONGS = 64
 _POSITION_BITS = np.uint64(2**32 - 1)
 _SKETCH_SCHEMA = "node long, digest binary, length long, parity array<long>, sketch array<long>"
 # Keeps a similarity that equals the threshold from failing on the last digit of a double.
@@ -94,7 +94,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, method: OrderM
 def _describe(docs: pa.RecordBatch, method: OrderMinHash) -> dict[str, object]:
     words = Words(pc.utf8_lower(docs["text"]))
     bins = 64 * _PARITY_LONGS
-    tallies = np.bincount(words.owners * bins + (words.hashes % bins).view(np.int64), minlength=len(docs) * bins)
+    labelled = scramble(words.hashes + occurrence_numbers(words.hashes, words.owners) * GOLDEN)
+    tallies = np.bincount(words.owners * bins + (labelled % bins).view(np.int64), minlength=len(docs) * bins)
     return {
         "node": docs["node"],
         "digest": [xxhash.xxh3_128_digest(text.tobytes()) for text in _hashes_per_text(words)],
@@ -107,7 +108,8 @@ def _describe(docs: pa.RecordBatch, method: OrderMinHash) -> dict[str, object]:
 def _could_align(threshold: float, one: Column, other: Column) -> Column:
     """A lower bound on the edits. Each bit of `parity` tells if a text has an odd number of the words hashed to it.
 
-    An insertion or deletion flips one bit and changes the length by one; a substitution flips at most two.
+    Words are labelled by occurrence, so that repeats don't cancel out. An insertion or deletion flips one bit and
+    changes the length by one; a substitution flips at most two.
     """
     allowed = F.greatest(one.length, other.length) * (1 - threshold + _TOLERANCE)
     length_difference = F.abs(one.length - other.length)
