@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookups import lookup
+from tillhouse.operators.skew import in_few_files
 from tillhouse.scratch import materialize
 
 _BLOCK_SIZE = 256
@@ -45,13 +46,16 @@ def similar_links(members: DataFrame, screen: Comparison, proof: Comparison) ->
     `screen` has small values and must hold wherever `proof` does.
     """
     alone = members.withColumn("label", F.col("node"))
-    unsettled = _in_mixed_buckets(alone, alone.withColumns({"size": F.lit(1), "pivot": F.col("node")}), attempt=0)
-    proof = proof._replace(values=materialize(proof.values.join(unsettled.select("node").distinct(), "node", "semi")))
+    singletons = alone.withColumns({"size": F.lit(1), "pivot": F.col("node")})
+    unsettled = _in_mixed_buckets(alone, singletons, attempt=0, source=proof.values)
+    needed = proof.values.join(unsettled.select("node").distinct(), "node", "semi")
+    proof = proof._replace(values=materialize(in_few_files(needed, proof.values)))
     links = members.select("node", F.col("node").alias("other")).limit(0)
     open_before = inf
     for attempt in count(1):
         tries = unsettled.where("label <> lead").groupBy("node").agg(F.mode("pivot", True).alias("other"))
-        links = connected_components(links.union(_proven(tries, proof))).toDF("node", "other")
+        proven = _proven(in_few_files(tries, unsettled), proof)
+        links = connected_components(links.union(proven)).toDF("node", "other")
         unsettled = _relabelled(unsettled, links, attempt)
         rows, open_pairs = unsettled.agg(F.count("*"), F.sum(F.expr("if(label <> lead, double(size), 0)"))).first()
         if not rows:
@@ -71,10 +75,10 @@ def _relabelled(members: DataFrame, roots: DataFrame, attempt: int) -> DataFrame
     labelled = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("other", "node").alias("label"))
     pivot = F.max_by("node", _draw("node", attempt)).alias("pivot")
     classes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("size"), pivot)
-    return _in_mixed_buckets(labelled, classes, attempt)
+    return _in_mixed_buckets(labelled, classes, attempt, source=members)
 
 
-def _in_mixed_buckets(members: DataFrame, classes: DataFrame, attempt: int) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, classes: DataFrame, attempt: int, source: DataFrame) -> DataFrame:
     """The members of buckets with several classes, with the bucket's `size`, its `lead` class and a `pivot` from it."""
     standing = F.col("size") + _draw("pivot", attempt)
     buckets = classes.groupBy("bucket").agg(
@@ -82,7 +86,8 @@ def _in_mixed_buckets(members: DataFrame, classes: DataFrame, attempt: int) -> D
         F.max_by("label", standing).alias("lead"),
         F.max_by("pivot", standing).alias("pivot"),
     )
-    return materialize(lookup(members, materialize(buckets.where(F.count("*") > 1)), ["bucket"], "inner"))
+    mixed = materialize(in_few_files(buckets.where(F.count("*") > 1), source))
+    return materialize(in_few_files(lookup(members, mixed, ["bucket"], "inner"), source))
 
 
 def _draw(node: str, attempt: int) -> Column:
@@ -93,15 +98,16 @@ def _screened_pairs(members: DataFrame, screen: Comparison) -> DataFrame:
     """Send each member outside its bucket's lead class past the blocks of that bucket."""
     own_buckets = Window.partitionBy("node")
     smallest = F.slice(F.sort_array(F.collect_set("bucket").over(own_buckets)), 1, _CARRIED_BUCKETS)
-    described = members.join(screen.values, "node").withColumn("buckets", smallest)
+    described = members.join(screen.values, "node").withColumn("earlier", smallest)
+    described = described.withColumn("earlier", F.filter("earlier", lambda bucket: bucket < F.col("bucket")))
     blocks = F.ceil(F.col("size") / _BLOCK_SIZE)
     hosts = described.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).alias("host")
     guests = described.where("label <> lead").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     apart = F.expr("guest.label <> host.label AND (host.label = host.lead OR guest.node > host.node)")
-    met_before = F.expr("array_min(array_intersect(guest.buckets, host.buckets)) < host.bucket")
-    passes = apart & screen.holds(F.col("guest.value"), F.col("host.value")) & ~met_before.eqNullSafe(True)
+    met_before = F.arrays_overlap("guest.earlier", "host.earlier")
+    passes = apart & ~met_before & screen.holds(F.col("guest.value"), F.col("host.value"))
     met = guests.alias("guest").join(hosts, F.expr("guest.bucket = host.bucket AND guest.block = host.block") & passes)
-    return met.select("guest.node", F.col("host.node").alias("other")).distinct()
+    return in_few_files(met.select("guest.node", F.col("host.node").alias("other")).distinct(), members)
 
 
 def _proven(pairs: DataFrame, proof: Comparison) -> DataFrame:

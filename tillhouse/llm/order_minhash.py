@@ -1,8 +1,7 @@
 """Near-duplicate detection by Order MinHash (Marçais et al., 2019), verified by banded alignment."""
 
 from dataclasses import dataclass
-from functools import partial, reduce
-from operator import add
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -113,7 +112,8 @@ def _could_align(threshold: float, one: Column, other: Column) -> Column:
     """
     allowed = F.greatest(one.length, other.length) * (1 - threshold + _TOLERANCE)
     length_difference = F.abs(one.length - other.length)
-    flips = reduce(add, (F.bit_count(one.parity[at].bitwiseXOR(other.parity[at])) for at in range(_PARITY_LONGS)))
+    flips_per_long = F.zip_with(one.parity, other.parity, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    flips = F.aggregate(flips_per_long, F.lit(0), lambda total, count: total + count)
     return (length_difference <= allowed) & (flips + length_difference <= 2 * allowed)
 
 
