@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookups import lookup
 from tillhouse.operators.skew import in_few_files
-from tillhouse.scratch import materialize
+from tillhouse.scratch import keeps_only_result, materialize
 
 _BLOCK_SIZE = 256
 # With this few open pairs per member, trying further pivots would cost more than it saves.
@@ -34,10 +34,8 @@ class Comparison(NamedTuple):
 
 def split_off_copies(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From rows with a `node` and a `digest`: those with each digest's smallest node, and links from the rest to it."""
-    firsts = materialize(items.groupBy("digest").agg(F.min("node").alias("other")).where(F.count("*") > 1))
-    marked = materialize(lookup(items, firsts, ["digest"]))
-    is_copy = F.coalesce("other", "node") != F.col("node")
-    return marked.where(~is_copy).select(items.columns), marked.where(is_copy).select("node", "other")
+    both = _firsts_and_copies(items)
+    return both.where("other IS NULL").select(items.columns), both.where("other IS NOT NULL").select("node", "other")
 
 
 def similar_links(members: DataFrame, screen: Comparison, proof: Comparison) -> DataFrame:
@@ -65,12 +63,22 @@ def similar_links(members: DataFrame, screen: Comparison, proof: Comparison) ->
         open_before = open_pairs
 
 
-def document_classes(ids: DataFrame, links: DataFrame) -> DataFrame:
-    """Each distinct `node` of `ids` as `doc_id`, with the smallest id that it is connected to as `class_id`."""
-    classes = ids.select("node").distinct().join(connected_components(links), "node", "left")
+def document_classes(firsts: DataFrame, copies: DataFrame, links: DataFrame) -> DataFrame:
+    """Each `node` once as `doc_id`, with the smallest id that it is connected to as `class_id`."""
+    nodes = firsts.select("node").union(copies.select("node")).distinct()
+    classes = nodes.join(connected_components(copies.union(links)), "node", "left")
     return classes.select(F.col("node").alias("doc_id"), F.coalesce("root", "node").alias("class_id"))
 
 
+@keeps_only_result
+def _firsts_and_copies(items: DataFrame) -> DataFrame:
+    items = materialize(items)
+    alike = [F.first(name).alias(name) for name in items.columns if name not in ("node", "digest")]
+    firsts = materialize(in_few_files(items.groupBy("digest").agg(F.min("node").alias("node"), *alike), items))
+    linked = lookup(items.select("node", "digest"), firsts.selectExpr("digest", "node AS other"), ["digest"], "inner")
+    return in_few_files(firsts.unionByName(linked.where("node <> other"), allowMissingColumns=True), items)
+
+
 def _relabelled(members: DataFrame, roots: DataFrame, attempt: int) -> DataFrame:
     labelled = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("other", "node").alias("label"))
     pivot = F.max_by("node", _draw("node", attempt)).alias("pivot")

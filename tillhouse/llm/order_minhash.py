@@ -15,7 +15,7 @@ from tillhouse.llm.arrays import GOLDEN, occurrence_numbers, rows_as_lists, scra
 from tillhouse.llm.linking import Comparison, document_classes, similar_links, split_off_copies
 from tillhouse.llm.words import Words
 from tillhouse.llm.workers import computed_columns, map_texts
-from tillhouse.scratch import keeps_only_result, materialize
+from tillhouse.scratch import keeps_only_result
 
 _PARITY_LONGS = 64
 _POSITION_BITS = np.uint64(2**32 - 1)
@@ -75,13 +75,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, method: Orde
     if not 0 < threshold <= 1:
         raise ValueError("the threshold is above 0 and at most 1")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where("node IS NOT NULL")
-    sketches = materialize(map_texts(texts, partial(_describe, method=method), _SKETCH_SCHEMA))
-    distinct, copies = split_off_copies(sketches)
+    distinct, copies = split_off_copies(map_texts(texts, partial(_describe, method=method), _SKETCH_SCHEMA))
     members = distinct.select("node", F.explode("sketch").alias("bucket"))
     outlines = distinct.select("node", F.struct("length", "parity").alias("value"))
     screen = Comparison(outlines, partial(_could_align, threshold))
     proof = Comparison(texts.withColumnRenamed("text", "value"), partial(_aligns, docs.sparkSession, threshold))
-    return document_classes(sketches, copies.union(similar_links(members, screen, proof)))
+    return document_classes(distinct, copies, similar_links(members, screen, proof))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, method: OrderMinHash = OrderMinHash()) -> DataFrame:

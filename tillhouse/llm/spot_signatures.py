@@ -106,12 +106,12 @@ def similar_document_classes(docs: DataFrame, threshold: float = 0.8, method: Sp
     if not 0 < threshold <= 1:
         raise ValueError("the threshold is above 0 and at most 1")
     sets = docs.select(F.col("doc_id").cast("long").alias("node"), method.signatures("text").alias("value"))
-    sets = materialize(sets.where("node IS NOT NULL").withColumn("digest", F.md5(fingerprint(F.col("value")))))
+    sets = sets.where("node IS NOT NULL").withColumn("digest", F.md5(fingerprint(F.col("value"))))
     distinct, copies = split_off_copies(sets)
     sizes = distinct.select("node", F.size("value").alias("value"))
     screen = Comparison(sizes, lambda one, other: _sizes_allow(one, other, threshold))
     proof = Comparison(distinct.drop("digest"), lambda one, other: pruned_jaccard(one, other, threshold) >= threshold)
-    return document_classes(sets, copies.union(similar_links(_pruned_index(distinct, threshold), screen, proof)))
+    return document_classes(distinct, copies, similar_links(_pruned_index(distinct, threshold), screen, proof))
 
 
 def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
