@@ -107,7 +107,8 @@ def _screened_pairs(members: DataFrame, screen: Comparison) -> DataFrame:
     own_buckets = Window.partitionBy("node")
     smallest = F.slice(F.sort_array(F.collect_set("bucket").over(own_buckets)), 1, _CARRIED_BUCKETS)
     described = members.join(screen.values, "node").withColumn("earlier", smallest)
-    described = described.withColumn("earlier", F.filter("earlier", lambda bucket: bucket < F.col("bucket")))
+    earlier = F.filter("earlier", lambda bucket: bucket < F.col("bucket"))
+    described = materialize(in_few_files(described.withColumn("earlier", earlier), screen.values))
     blocks = F.ceil(F.col("size") / _BLOCK_SIZE)
     hosts = described.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).alias("host")
     guests = described.where("label <> lead").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
