@@ -22,11 +22,13 @@ _SVD_STEPS = 4
 _TIE = 1e-9
 
 
-def _byte_shape(byte: bytes) -> bytes:
-    return b"0" if byte.isdigit() else b"A" if byte.isupper() else b"a" if byte.islower() or byte > b"\x7f" else byte
+def _byte_kind(byte: bytes) -> int:
+    """Symbols are one kind, so that junk made of one of them resembles junk made of another."""
+    kinds = byte.isdigit(), byte.isupper(), byte.islower() or not byte.isascii(), byte in b".,:;?'\"()", True
+    return kinds.index(True)
 
 
-_SHAPES = np.frombuffer(b"".join(_byte_shape(bytes([byte])) for byte in range(256)), np.uint8).astype(np.uint64)
+_SHAPES = np.array([_byte_kind(bytes([byte])) for byte in range(256)], np.uint64)
 
 
 @dataclass(frozen=True)
