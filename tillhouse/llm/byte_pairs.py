@@ -84,7 +84,8 @@ class BytePairCodec:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache()
+        # The transducer's states need room beside it.
+        return WordCache(slot_bits=20, max_ids=4_000_000)
 
     @cached_property
     def _spellings(self) -> pa.Array:
