@@ -74,8 +74,9 @@ def document_classes(firsts: DataFrame, copies: DataFrame, links: DataFrame) ->
 def _firsts_and_copies(items: DataFrame) -> DataFrame:
     items = materialize(items)
     alike = [F.first(name).alias(name) for name in items.columns if name not in ("node", "digest")]
-    firsts = materialize(in_few_files(items.groupBy("digest").agg(F.min("node").alias("node"), *alike), items))
-    linked = lookup(items.select("node", "digest"), firsts.selectExpr("digest", "node AS other"), ["digest"], "inner")
+    firsts = items.groupBy("digest").agg(F.min("node").alias("node"), *alike)
+    repeated = items.groupBy("digest").agg(F.min("node").alias("other")).where(F.count("*") > 1)
+    linked = lookup(items.select("node", "digest"), materialize(in_few_files(repeated, items)), ["digest"], "inner")
     return in_few_files(firsts.unionByName(linked.where("node <> other"), allowMissingColumns=True), items)
 
 
