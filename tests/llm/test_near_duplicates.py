@@ -50,13 +50,26 @@ def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
     values = {node: 0 if node % 3 == 0 else 10 * (node // 6 + 1) + node % 6 for node in range(300)}
     described = table(spark, "node bigint, value bigint", values.items())
     members = described.select("node", F.explode(F.lit([1, 2])).alias("bucket"))
-    screen, proof = (linking.Comparison(described, lambda a, b, gap=gap: F.abs(a - b) <= gap) for gap in (3, 1))
+    screen = linking.Screen(lambda value: F.floor(value / 3), lambda a, b: F.abs(a - b) <= 1)
+    proof = linking.Comparison(described, lambda a, b: F.abs(a - b) <= 1)
     with settings(spark, NO_BROADCAST):
         links = rows_of(linking.similar_links(members, screen, proof))
     close = [(one, other) for one, other in combinations(values, 2) if abs(values[one] - values[other]) <= 1]
     assert smallest_connected(values, links) == smallest_connected(values, close)
 
 
+def test_copies_that_only_resemble_their_original_are_settled_without_pairing_them(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_screened_pairs", lambda *_: table(spark, "node bigint, other bigint", []))
+    # The smallest ids are a class of their own, and so the largest one after the first pivots.
+    strangers, original, nodes = range(20), 317, range(600)
+    buckets = {node: range(8) if node == original else Random(node).sample(range(8), 7) for node in nodes}
+    members = table(spark, "node bigint, bucket bigint", [(node, bucket) for node in nodes for bucket in buckets[node]])
+    values = dict.fromkeys(nodes, 1) | dict.fromkeys(strangers, 0) | {original: -1}
+    proof = linking.Comparison(table(spark, "node bigint, value bigint", values.items()), lambda a, b: a + b == 0)
+    links = linking.similar_links(members, linking.Screen(F.abs, lambda a, b: a == b), proof)
+    assert smallest_connected(nodes, rows_of(links)) == dict.fromkeys(nodes, 20) | dict.fromkeys(strangers, 0)
+
+
 def test_odd_rows(spark):
     long = prose(1, 60_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two Words"), (4, "Two Words"), (5, "two\twords"), (6, "two others")]

@@ -1,8 +1,9 @@
 """Joining items that share a bucket and prove similar into classes, without listing the pairs of a bucket.
 
 The classes are exactly those that testing every pair in every bucket would give. But a pair needs no test once its two
-ends are in one class, so each item is first tried against a single pivot, which settles a large group of near copies
-with one test per copy. Only pairs across classes are left. They meet in blocks, spread over the cluster, where a cheap
+ends are in one class, so each item is first tried against single pivots, which settles a large group of near copies
+with a test or two per copy. The first pivot is a bucket's smallest item, the second its most central, and any further
+ones are drawn. Only pairs across classes are left. They meet in blocks, spread over the cluster, where a cheap
 necessary condition decides which of them are worth fetching the contents for.
 """
 
@@ -32,22 +33,30 @@ class Comparison(NamedTuple):
     holds: Callable[[Column, Column], Column]
 
 
+class Screen(NamedTuple):
+    """How to make a small `outline` of a value, and a condition on two outlines that all similar values meet."""
+
+    outline: Callable[[Column], Column]
+    holds: Callable[[Column, Column], Column]
+
+
 def split_off_copies(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From rows with a `node` and a `digest`: those with each digest's smallest node, and links from the rest to it."""
     both = _firsts_and_copies(items)
     return both.where("other IS NULL").select(items.columns), both.where("other IS NOT NULL").select("node", "other")
 
 
-def similar_links(members: DataFrame, screen: Comparison, proof: Comparison) -> DataFrame:
+def similar_links(members: DataFrame, screen: Screen, proof: Comparison) -> DataFrame:
     """Links (`node`, `other`) that connect whatever shares a bucket in `members` (`node`, `bucket`) and passes `proof`.
 
-    `screen` has small values and must hold wherever `proof` does.
+    Only the values of nodes that share a bucket are stored and outlined.
     """
-    alone = members.withColumn("label", F.col("node"))
-    singletons = alone.withColumns({"size": F.lit(1), "pivot": F.col("node")})
-    unsettled = _in_mixed_buckets(alone, singletons, attempt=0, source=proof.values)
-    needed = proof.values.join(unsettled.select("node").distinct(), "node", "semi")
-    proof = proof._replace(values=materialize(in_few_files(needed, proof.values)))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("lead"))
+    sharing = _members_of(buckets.where("size > 1"), members, source=proof.values)
+    unsettled = sharing.withColumns({"label": F.col("node"), "pivot": F.col("lead")})
+    # Hashing each partition's ids spares sorting the far larger values.
+    needed = proof.values.join(sharing.select("node").distinct().hint("shuffle_hash"), "node", "semi")
+    proof = proof._replace(values=materialize(in_few_files(needed.distinct(), proof.values)))
     links = members.select("node", F.col("node").alias("other")).limit(0)
     open_before = inf
     for attempt in count(1):
@@ -59,7 +68,7 @@ def similar_links(members: DataFrame, screen: Comparison, proof: Comparison) ->
         if not rows:
             return links
         if open_pairs <= _FEW_PAIRS_PER_MEMBER * rows or open_pairs > open_before / 2:
-            return links.union(_proven(_screened_pairs(unsettled, screen), proof))
+            return links.union(_proven(_screened_pairs(unsettled, proof.values, screen), proof))
         open_before = open_pairs
 
 
@@ -81,35 +90,49 @@ def _firsts_and_copies(items: DataFrame) -> DataFrame:
 
 
 def _relabelled(members: DataFrame, roots: DataFrame, attempt: int) -> DataFrame:
-    labelled = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("other", "node").alias("label"))
-    pivot = F.max_by("node", _draw("node", attempt)).alias("pivot")
-    classes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("size"), pivot)
-    return _in_mixed_buckets(labelled, classes, attempt, source=members)
-
+    """The members of buckets that still hold several classes, with the bucket's `size`, `pivot` and its class, `lead`.
 
-def _in_mixed_buckets(members: DataFrame, classes: DataFrame, attempt: int, source: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, with the bucket's `size`, its `lead` class and a `pivot` from it."""
-    standing = F.col("size") + _draw("pivot", attempt)
+    After one attempt the largest class may be an accident, so the most central member of any class is the pivot. Later
+    ones are drawn from the largest class.
+    """
+    merit, size_counts = (_centrality(), 0) if attempt == 1 else (_draw(attempt), 1)
+    label = F.coalesce("other", "node").alias("label")
+    labelled = members.join(roots, "node", "left").select("bucket", "node", label, merit.alias("merit"))
+    classes = labelled.groupBy("bucket", "label").agg(
+        F.count("*").alias("size"),
+        (size_counts * F.count("*") + F.max("merit")).alias("standing"),
+        F.max_by("node", "merit").alias("pivot"),
+    )
     buckets = classes.groupBy("bucket").agg(
         F.sum("size").alias("size"),
-        F.max_by("label", standing).alias("lead"),
-        F.max_by("pivot", standing).alias("pivot"),
+        F.max_by("label", "standing").alias("lead"),
+        F.max_by("pivot", "standing").alias("pivot"),
     )
-    mixed = materialize(in_few_files(buckets.where(F.count("*") > 1), source))
-    return materialize(in_few_files(lookup(members, mixed, ["bucket"], "inner"), source))
+    return _members_of(buckets.where(F.count("*") > 1), labelled.drop("merit"), source=members)
+
+
+def _members_of(buckets: DataFrame, members: DataFrame, source: DataFrame) -> DataFrame:
+    stored = materialize(in_few_files(buckets, source))
+    return materialize(in_few_files(lookup(members, stored, ["bucket"], "inner"), source))
+
+
+def _centrality() -> Column:
+    """The company that a node has in all its buckets, with ties drawn. Near copies agree most with their original."""
+    return F.sum("size").over(Window.partitionBy("node")) + _draw(0)
 
 
-def _draw(node: str, attempt: int) -> Column:
-    return F.pmod(F.xxhash64(node, F.lit(attempt)), F.lit(2**40)) / 2**40
+def _draw(seed: int) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(2**40)) / 2**40
 
 
-def _screened_pairs(members: DataFrame, screen: Comparison) -> DataFrame:
+def _screened_pairs(members: DataFrame, values: DataFrame, screen: Screen) -> DataFrame:
     """Send each member outside its bucket's lead class past the blocks of that bucket."""
     own_buckets = Window.partitionBy("node")
     smallest = F.slice(F.sort_array(F.collect_set("bucket").over(own_buckets)), 1, _CARRIED_BUCKETS)
-    described = members.join(screen.values, "node").withColumn("earlier", smallest)
+    outlines = values.select("node", screen.outline(F.col("value")).alias("value"))
+    described = members.join(outlines, "node").withColumn("earlier", smallest)
     earlier = F.filter("earlier", lambda bucket: bucket < F.col("bucket"))
-    described = materialize(in_few_files(described.withColumn("earlier", earlier), screen.values))
+    described = materialize(in_few_files(described.withColumn("earlier", earlier), values))
     blocks = F.ceil(F.col("size") / _BLOCK_SIZE)
     hosts = described.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).alias("host")
     guests = described.where("label <> lead").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.alignment import within_edits
 from tillhouse.llm.arrays import GOLDEN, occurrence_numbers, rows_as_lists, scramble
-from tillhouse.llm.linking import Comparison, document_classes, similar_links, split_off_copies
+from tillhouse.llm.corpus import named
+from tillhouse.llm.linking import Comparison, Screen, document_classes, similar_links, split_off_copies
 from tillhouse.llm.words import Words
 from tillhouse.llm.workers import computed_columns, map_texts
 from tillhouse.scratch import keeps_only_result
 
 _PARITY_LONGS = 64
 _POSITION_BITS = np.uint64(2**32 - 1)
-_SKETCH_SCHEMA = "node long, digest binary, length long, parity array<long>, sketch array<long>"
+_SKETCH_SCHEMA = "node long, digest binary, sketch array<long>"
 # Keeps a similarity that equals the threshold from failing on the last digit of a double.
 _TOLERANCE = 1e-9
 
@@ -77,8 +78,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, method: Orde
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where("node IS NOT NULL")
     distinct, copies = split_off_copies(map_texts(texts, partial(_describe, method=method), _SKETCH_SCHEMA))
     members = distinct.select("node", F.explode("sketch").alias("bucket"))
-    outlines = distinct.select("node", F.struct("length", "parity").alias("value"))
-    screen = Comparison(outlines, partial(_could_align, threshold))
+    screen = Screen(partial(_outline, docs.sparkSession), partial(_could_align, threshold))
     proof = Comparison(texts.withColumnRenamed("text", "value"), partial(_aligns, docs.sparkSession, threshold))
     return document_classes(distinct, copies, similar_links(members, screen, proof))
 
@@ -91,18 +91,26 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, method: OrderM
 
 def _describe(docs: pa.RecordBatch, method: OrderMinHash) -> dict[str, object]:
     words = Words(pc.utf8_lower(docs["text"]))
-    bins = 64 * _PARITY_LONGS
-    labelled = scramble(words.hashes + occurrence_numbers(words.hashes, words.owners) * GOLDEN)
-    tallies = np.bincount(words.owners * bins + (labelled % bins).view(np.int64), minlength=len(docs) * bins)
     return {
         "node": docs["node"],
         "digest": [xxhash.xxh3_128_digest(text.tobytes()) for text in _hashes_per_text(words)],
-        "length": words.counts,
-        "parity": rows_as_lists(np.packbits(tallies.astype(np.uint8) & 1).view(np.int64).reshape(len(docs), -1)),
         "sketch": rows_as_lists(method.sketch(words).view(np.int64)),
     }
 
 
+def _outline(spark: SparkSession, text: Column) -> Column:
+    return F.struct(*named(computed_columns(spark, _tally_words, "length long, parity array<long>", text=text)))
+
+
+def _tally_words(docs: pa.RecordBatch) -> dict[str, object]:
+    words = Words(pc.utf8_lower(docs["text"]))
+    bins = 64 * _PARITY_LONGS
+    labelled = scramble(words.hashes + occurrence_numbers(words.hashes, words.owners) * GOLDEN)
+    tallies = np.bincount(words.owners * bins + (labelled % bins).view(np.int64), minlength=len(docs) * bins)
+    parity = np.packbits(tallies.astype(np.uint8) & 1).view(np.int64).reshape(len(docs), -1)
+    return {"length": words.counts, "parity": rows_as_lists(parity)}
+
+
 def _could_align(threshold: float, one: Column, other: Column) -> Column:
     """A lower bound on the edits. Each bit of `parity` tells if a text has an odd number of the words hashed to it.
 

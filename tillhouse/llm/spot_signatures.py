@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import or_empty
-from tillhouse.llm.linking import Comparison, document_classes, similar_links, split_off_copies
+from tillhouse.llm.linking import Comparison, Screen, document_classes, similar_links, split_off_copies
 from tillhouse.operators.lookups import lookup
 from tillhouse.scratch import keeps_only_result, materialize
 
@@ -108,8 +108,7 @@ def similar_document_classes(docs: DataFrame, threshold: float = 0.8, method: Sp
     sets = docs.select(F.col("doc_id").cast("long").alias("node"), method.signatures("text").alias("value"))
     sets = sets.where("node IS NOT NULL").withColumn("digest", F.md5(fingerprint(F.col("value"))))
     distinct, copies = split_off_copies(sets)
-    sizes = distinct.select("node", F.size("value").alias("value"))
-    screen = Comparison(sizes, lambda one, other: _sizes_allow(one, other, threshold))
+    screen = Screen(F.size, lambda one, other: _sizes_allow(one, other, threshold))
     proof = Comparison(distinct.drop("digest"), lambda one, other: pruned_jaccard(one, other, threshold) >= threshold)
     return document_classes(distinct, copies, similar_links(_pruned_index(distinct, threshold), screen, proof))
 
