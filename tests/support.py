@@ -3,11 +3,12 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.operators import skew
 from tillhouse.sources import catalog
 from tillhouse.sources.manifests import Manifest
 from tillhouse.sources.specs import TableSpec
@@ -118,6 +120,40 @@ def largest_share(result: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, bytes_over_all_cores: int) -> Iterator[None]:
+    """Make tables above this size count as large, in a session whose own shuffles are far too narrow for them."""
+    per_task = bytes_over_all_cores // spark.sparkContext.defaultParallelism
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        patch.setattr(skew, "_HELD_BYTES_PER_TASK", per_task, raising=False)
+        yield
+
+
+def widest_stage(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The most tasks that any stage of the work has."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(status.getStageInfo, stages) if info)
+
+
+def many_sales(spark: SparkSession, count: int) -> DataFrame:
+    """Staged sales of one unit at 2.50: a hundred of each product, one per day, in three stores by turns."""
+    return spark.range(count, numPartitions=2).selectExpr(
+        "id DIV 100 AS product_id",
+        "id % 3 AS store_id",
+        "CAST(DATE '2025-01-01' + CAST(id % 100 AS int) AS timestamp_ntz) AS sale_date",
+        "1 AS quantity",
+        "CAST(2.5 AS decimal(10,2)) AS price",
+    )
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for spec in catalog.INPUT_TABLES:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import holds, literal, one_if
+from tillhouse.operators.skew import spread_by
 
 
 def current_value(versions: DataFrame, key: str, name: str, value: Column | None = None) -> DataFrame:
@@ -27,7 +28,7 @@ def value_on_day(rows: DataFrame, day: str, versions: DataFrame, key: str, attri
     turns = _timeline(versions, key, attribute).withColumnRenamed("_day", day)
     so_far = Window.partitionBy(key).orderBy(day, F.col("_valid").isNull()).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.unionByName(turns, allowMissingColumns=True)
+        spread_by(rows.unionByName(turns, allowMissingColumns=True), [key])
         .withColumn(attribute, F.last("_valid", ignorenulls=True).over(so_far)["value"])
         .where(F.col("_valid").isNull())
         .drop("_valid")
