@@ -1,13 +1,13 @@
 """Looking ahead along each key's events, for series too long to sort in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import cut_into_ranges
-from tillhouse.operators.skew import hot_keys
+from tillhouse.operators.skew import hot_keys, spread_by, tasks_for
 
 
 @dataclass(frozen=True)
@@ -30,16 +30,26 @@ class Series:
         return events.groupBy(*self.keys, *self.order).agg(*self.merge_ties) if self.merge_ties else events
 
 
-def with_next(events: DataFrame, series: Series, name: str, value: Column) -> DataFrame:
+def with_next(
+    events: DataFrame,
+    series: Series,
+    name: str,
+    value: Column,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Add a column with the first non-null `value` among the later events of the same series.
 
     Ordinary series take one shuffle. Hot ones have their ties merged before any shuffle, and are cut into ranges.
+    Either way, more events make more tasks rather than larger ones.
+
+    `then` is a further step that treats each series by itself. It runs before the two kinds are put together, so a
+    grouping within series needn't shuffle the ordinary ones again.
     """
-    is_hot = hot_keys(events, series.keys)
+    is_hot = hot_keys(events, series.keys, tasks_for(events))
     if is_hot is None:
-        return _next_in_whole_series(events, series, name, value)
-    ordinary = _next_in_whole_series(events.where(~is_hot), series, name, value)
-    return ordinary.unionByName(_next_range_by_range(events.where(is_hot), series, name, value))
+        return then(_next_in_whole_series(events, series, name, value))
+    ordinary = then(_next_in_whole_series(events.where(~is_hot), series, name, value))
+    return ordinary.unionByName(then(_next_range_by_range(events.where(is_hot), series, name, value)))
 
 
 def group_runs(events: DataFrame, series: Series, condition: Column, ended_at: str) -> GroupedData:
@@ -52,7 +62,7 @@ def group_runs(events: DataFrame, series: Series, condition: Column, ended_at: s
 
 
 def _next_in_whole_series(events: DataFrame, series: Series, name: str, value: Column) -> DataFrame:
-    gathered = series.without_ties(events.repartition(*series.keys))
+    gathered = series.without_ties(spread_by(events, series.keys))
     return gathered.withColumn(name, _first_after(value, series.keys, series.order))
 
 
@@ -61,14 +71,15 @@ def _next_range_by_range(events: DataFrame, series: Series, name: str, value: Co
 
     No task then sees more of a series than one range of it, or one row per range.
     """
-    ranged = cut_into_ranges(series.without_ties(events), [*series.keys, *series.order]).withColumn("_value", value)
+    order = [*series.keys, *series.order]
+    ranged = cut_into_ranges(series.without_ties(events), order, tasks_for(events)).withColumn("_value", value)
     from_later_ranges = (
         ranged.groupBy(*series.keys, "_range")
         .agg(F.min_by("_value", F.when(F.col("_value").isNotNull(), F.col("_id"))).alias("_value"))
         .withColumn("_value", _first_after(F.col("_value"), series.keys, ["_range"]))
     )
     return (
-        ranged.unionByName(from_later_ranges, allowMissingColumns=True)
+        spread_by(ranged.unionByName(from_later_ranges, allowMissingColumns=True), [*series.keys, "_range"])
         .withColumn(name, _first_after(F.col("_value"), [*series.keys, "_range"], ["_id"]))
         .where(F.col("_id").isNotNull())
         .drop("_range", "_id", "_value")
