@@ -21,6 +21,7 @@ from tillhouse.plans import metrics
 from tillhouse.plans.common import sql
 from tillhouse.plans.common.trials import AS_OF, TRADING_SINCE, month_start, staged_before, trial
 from tillhouse.plans.dimensions import CLEANSED_PRODUCTS
+from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import (
     DIM_PRODUCT,
@@ -50,7 +51,7 @@ def warehouse_second_night(spark: SparkSession, data_dir: str, as_of: datetime =
     action = F.when(F.every(F.col("operation") == INSERT), "inserted").otherwise("updated").alias("action")
     actions = change_feed.read_changes(warehouse, first_night + 1).groupBy(*TRANSACTION).agg(action)
     fact = warehouse.read(FACT_SALES).select(*FACT_SALES.data_columns)
-    return lookup(fact, actions, TRANSACTION).fillna({"action": "unchanged"})
+    return lookup(fact, materialize(actions), TRANSACTION).fillna({"action": "unchanged"})
 
 
 # Given the fact rows `stored` and one of the `winners` per transaction: the winners that change anything.
